@@ -7,14 +7,32 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _plain_decimal(c: Column) -> Column:
+    """A double in plain decimal notation (no exponent), trailing zeros trimmed, '.0' kept.
+
+    The JVM switches to scientific notation below 1e-3 and from 1e7 on
+    (1.0E-4, 1.23456789E8); going through an exact decimal of the same digits
+    spells those values out instead.
+    """
+    digits = c.cast("string").try_cast("decimal(38,18)").cast("string")
+    trimmed = F.regexp_replace(digits, r"0+$", "")
+    return F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
+
+
 def as_text(c: Column | str, dtype: T.DataType | None = None) -> Column:
     """Value as text: integers as digits, doubles as the shortest round-trip decimal.
 
-    Spark renders doubles the way the JVM does (61.0, 27.4, -23.5), always with a
-    fractional part, which is the form the bronze tables promise. Strings pass
-    through untouched: no trimming or case change.
+    Doubles read as the JVM renders them (61.0, 27.4, -23.5, 0.0): the shortest
+    text that reads back to the same value, always with a fractional part.
+    Strings pass through untouched: no trimming or case change.
     """
     c = F.col(c) if isinstance(c, str) else c
     if isinstance(dtype, T.StringType):
         return c
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        magnitude = F.abs(c)
+        usual = (magnitude >= 1e-3) & (magnitude < 1e7) | (c == 0) | F.isnan(c) | (magnitude == float("inf"))
+        return F.when(c.isNull(), F.lit(None).cast("string")).when(usual, c.cast("string")).otherwise(
+            _plain_decimal(c)
+        )
     return c.cast("string")
