@@ -25,14 +25,24 @@ def _base(history: DataFrame) -> DataFrame:
     )
 
 
-def gold_trends(history: DataFrame, short: int = 7, long: int = 30) -> DataFrame:
-    """Moving means, trend, rain sums, monthly rain and anomalies over row frames."""
+def gold_trends(
+    history: DataFrame, short: int = 7, long: int = 30, carry: tuple[str, ...] = (), position: str | None = None
+) -> DataFrame:
+    """Moving means, trend, rain sums, monthly rain and anomalies over row frames.
+
+    `carry` names extra input columns to pass through; `position`, when given,
+    names an output column holding each row's 1-based place in its location's
+    order (the same order the frames use).
+    """
     by_loc = Window.partitionBy("codigo_ibge").orderBy(F.col("data").asc_nulls_first())
     w_short = by_loc.rowsBetween(-(short - 1), Window.currentRow)
     w_long = by_loc.rowsBetween(-(long - 1), Window.currentRow)
     w_month = Window.partitionBy("codigo_ibge", "ano", "mes")
 
-    base = _base(history)
+    base = history.select(*schemas.TRENDS_BASE_COLUMNS, *carry).withColumn(
+        "temp_media", (F.col("temp_max_c") + F.col("temp_min_c")) / 2
+    )
+    extra = [F.row_number().over(by_loc).alias(position)] if position else []
     t_short = F.avg("temp_media").over(w_short)
     t_long = F.avg("temp_media").over(w_long)
     rain_long = F.sum("chuva_mm").over(w_long)
@@ -44,9 +54,12 @@ def gold_trends(history: DataFrame, short: int = 7, long: int = 30) -> DataFrame
         rain_long.alias("chuva_30d"),
         F.sum("chuva_mm").over(w_month).alias("chuva_mes_total"),
         F.avg("radiacao_solar_mj_m2").over(w_short).alias("radiacao_7d"),
+        *extra,
     )
     return out.select(
         *schemas.TRENDS_BASE_COLUMNS,
+        *carry,
+        *([position] if position else []),
         "temp_media",
         "media_movel_7d_temp",
         "media_movel_30d_temp",
