@@ -30,7 +30,7 @@ def _norm(v):
     if isinstance(v, (int, float)):
         if isinstance(v, float) and math.isnan(v):
             return ("~null",)
-        return round(float(v), 6) + 0.0
+        return float(v) + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, (pd.Timestamp, dt.datetime, dt.date)):
@@ -38,11 +38,36 @@ def _norm(v):
     return v
 
 
-def rows(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
+def _key(v):
+    if isinstance(v, float):
+        return ("f", round(v, 3))
+    if isinstance(v, tuple):
+        return tuple(_key(x) for x in v)
+    return (type(v).__name__, v)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+class Rows(list):
+    """Normalised rows sorted on a rounded key; equality tolerates float rounding."""
+
+    def __eq__(self, other):
+        return len(self) == len(other) and all(_close(a, b) for a, b in zip(self, other))
+
+    __hash__ = None
+
+
+def rows(pdf: pd.DataFrame, columns: list[str]) -> Rows:
     out = []
     for rec in pdf[columns].itertuples(index=False, name=None):
         out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=repr)
+    return Rows(sorted(out, key=lambda r: repr(_key(r))))
 
 
 def assert_same(spark_df, folder: str, sql: str, ignore: tuple[str, ...] = ("ingested_at",)) -> None:
@@ -55,4 +80,4 @@ def assert_same(spark_df, folder: str, sql: str, ignore: tuple[str, ...] = ("ing
     right = rows(right_pdf, columns)
     assert len(left) == len(right), f"{len(left)} rows from Spark, {len(right)} from the statement"
     for a, b in zip(left, right):
-        assert a == b, f"first difference:\n spark {a}\n sql   {b}"
+        assert _close(a, b), f"first difference:\n spark {a}\n sql   {b}"
