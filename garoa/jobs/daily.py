@@ -126,6 +126,16 @@ def backfill_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.backfill_ranges(raw_daily(spark, folder))
 
 
+def wind_rose_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Days per compass sector of the dominant wind, per location and month."""
+    return reports.wind_rose_monthly(layers.silver_daily(raw_daily(spark, folder), fill_missing=False))
+
+
+def weather_code_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Days per WMO weather code, per location and month."""
+    return reports.weather_code_monthly(layers.silver_daily(raw_daily(spark, folder)))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the landed tables, stating what each job
 # returns. Tests run it against the same files and compare results. Columns
@@ -344,3 +354,26 @@ n AS (
 SELECT codigo_ibge, min(data) AS inicio, max(data) AS fim, CAST(count(*) AS INTEGER) AS dias
 FROM n GROUP BY codigo_ibge, isl
 """
+
+WIND_ROSE_MONTHLY_SQL = f"""
+SELECT codigo_ibge, ano, mes,
+       ['N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW'][
+         CAST(floor(((vento_direcao_dominante_graus + 22.5) % 360 + 360) % 360 / 45) AS INTEGER) + 1
+       ] AS setor,
+       count(*) AS dias, avg(vento_velocidade_max_kmh) AS vento_medio_kmh
+FROM (
+  SELECT CASE WHEN regexp_full_match(data, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN try_cast(data AS DATE) END AS d,
+         codigo_ibge, CAST(year(d) AS INTEGER) AS ano, CAST(month(d) AS INTEGER) AS mes,
+         vento_direcao_dominante_graus, vento_velocidade_max_kmh
+  FROM clima_diario_bruto
+)
+WHERE d IS NOT NULL AND vento_direcao_dominante_graus IS NOT NULL
+GROUP BY ALL
+"""
+
+WEATHER_CODE_MONTHLY_SQL = f"""
+SELECT codigo_ibge, ano, mes, codigo_tempo_wmo, count(*) AS dias
+FROM ({SILVER_DAILY_SQL}) WHERE data IS NOT NULL AND codigo_tempo_wmo IS NOT NULL
+GROUP BY ALL
+"""

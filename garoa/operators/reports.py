@@ -211,3 +211,34 @@ def temp_quantiles_approx(history: DataFrame, accuracy: int = 10000) -> DataFram
             F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p90"),
         )
     )
+
+
+# Compass sectors of 45 degrees, clockwise from north.
+WIND_SECTORS = ["N", "NE", "E", "SE", "S", "SW", "W", "NW"]
+
+
+def wind_rose_monthly(silver_nulls_kept: DataFrame) -> DataFrame:
+    """Days per location and month by compass sector of the dominant wind direction.
+
+    Reads silver rows that keep their nulls, so a missing direction is left out
+    instead of counting as north.
+    """
+    deg = F.col("vento_direcao_dominante_graus")
+    sector = F.floor(F.pmod(deg + 22.5, F.lit(360.0)) / 45).cast("int")
+    labels = F.array(*[F.lit(s) for s in WIND_SECTORS])
+    return (
+        _dated(silver_nulls_kept)
+        .where(deg.isNotNull())
+        .groupBy("codigo_ibge", "ano", "mes", F.element_at(labels, sector + 1).alias("setor"))
+        .agg(F.count("*").alias("dias"), F.avg("vento_velocidade_max_kmh").alias("vento_medio_kmh"))
+    )
+
+
+def weather_code_monthly(silver: DataFrame) -> DataFrame:
+    """Days per location and month for each WMO weather code reported (null codes left out)."""
+    return (
+        _dated(silver)
+        .where(F.col("codigo_tempo_wmo").isNotNull())
+        .groupBy("codigo_ibge", "ano", "mes", "codigo_tempo_wmo")
+        .agg(F.count("*").alias("dias"))
+    )

@@ -22,6 +22,8 @@ CASES = [
     ("duplicate_keys_report", daily.DUPLICATE_KEYS_REPORT_SQL),
     ("coverage_gaps", daily.COVERAGE_GAPS_SQL),
     ("backfill_ranges", daily.BACKFILL_RANGES_SQL),
+    ("wind_rose_monthly", daily.WIND_ROSE_MONTHLY_SQL),
+    ("weather_code_monthly", daily.WEATHER_CODE_MONTHLY_SQL),
 ]
 
 
