@@ -65,7 +65,7 @@ def requests_to_fetch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the landed tables, stating what each job
+# Expected-result SQL (DuckDB dialect) over the landed tables, stating what each job
 # returns.
 # ---------------------------------------------------------------------------
 

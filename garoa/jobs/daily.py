@@ -137,7 +137,7 @@ def weather_code_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the landed tables, stating what each job
+# Expected-result SQL (DuckDB dialect) over the landed tables, stating what each job
 # returns. Tests run it against the same files and compare results. Columns
 # stamped with the ingestion time are left out of the statements.
 # ---------------------------------------------------------------------------

@@ -78,7 +78,7 @@ def unmapped_states(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the landed tables, stating what each job
+# Expected-result SQL (DuckDB dialect) over the landed tables, stating what each job
 # returns. Columns stamped with the ingestion time are left out.
 # ---------------------------------------------------------------------------
 

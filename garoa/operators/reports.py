@@ -2,7 +2,7 @@
 
 Every report is a grouped aggregate with partial (map-side) aggregation, so a
 hot group is combined before the shuffle. Where a report needs a per-group
-reference value (the latest day, the top temperatures of a day) it is
+per-group value (the latest day, the top temperatures of a day) it is
 computed as a small aggregate and joined back, which adaptive execution turns
 into a broadcast join when the measured size allows and a skew-split
 sort-merge join otherwise.

@@ -1,4 +1,4 @@
-"""Collection-record jobs against their reference SQL."""
+"""Collection-record jobs against their expected-result SQL."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Daily jobs against their reference SQL, on the regular and the dirty data folders."""
+"""Daily jobs against their expected-result SQL, on the regular and the dirty data folders."""
 
 import pytest
 

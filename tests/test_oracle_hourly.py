@@ -1,4 +1,4 @@
-"""Hourly and location-list jobs against their reference SQL."""
+"""Hourly and location-list jobs against their expected-result SQL."""
 
 import pytest
 
