@@ -10,7 +10,7 @@ the result equals a full rebuild.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from garoa import schemas
@@ -31,19 +31,39 @@ def read_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
 
 
-def replace_partitions(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Stages `rows`, then overwrites only the (ano, mes) partitions they contain."""
+def stage(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Writes `rows` under the shared checkpoint root and reads them back (a lineage cut)."""
     staging = work_dir(spark, "staging")
     rows.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging).select(*rows.columns)
+    return spark.read.parquet(staging).select(*rows.columns)
+
+
+def replace_partitions(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Stages `rows`, then overwrites only the (ano, mes) partitions they contain."""
+    staged = stage(spark, rows)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         *PARTITIONS
     ).parquet(path)
 
 
+def _partition_predicate(parts: DataFrame) -> Column:
+    """A literal predicate on (ano, mes) selecting exactly the given partitions.
+
+    The partition list is planning metadata, at most one row per month of
+    history, so it is fetched to the driver and the scan is pruned statically
+    to those folders (the null partition holds rows without a day).
+    """
+    keys = {(r["ano"], r["mes"]) for r in parts.select(*PARTITIONS).distinct().collect()}
+    dated = sorted(a * 100 + m for a, m in keys if a is not None and m is not None)
+    predicate = (F.col("ano") * 100 + F.col("mes")).isin(dated) if dated else F.lit(False)
+    if any(a is None or m is None for a, m in keys):
+        predicate = predicate | F.col("ano").isNull() | F.col("mes").isNull()
+    return predicate
+
+
 def _in_partitions(table: DataFrame, parts: DataFrame) -> DataFrame:
-    """Rows of `table` in the given (ano, mes) partitions; a partition-column join prunes files."""
-    return table.join(parts, [table[c].eqNullSafe(parts[c]) for c in PARTITIONS], "left_semi")
+    """Rows of `table` in the given (ano, mes) partitions, read from those folders only."""
+    return table.where(_partition_predicate(parts))
 
 
 def update_extremes(
@@ -77,8 +97,12 @@ def update_trends(
         history_new.withColumn("__new", F.lit(True))
     )
     locations = history_new.select("codigo_ibge").distinct()
-    recomputed = trends.gold_trends(
-        flagged.join(locations, "codigo_ibge", "left_semi"), long=long, carry=("__new",), position="__rn"
+    recomputed = stage(
+        spark,
+        trends.gold_trends(
+            flagged.join(locations, "codigo_ibge", "left_semi"),
+            long=long, carry=("__new",), position="__rn",
+        ),
     )
     per_loc = Window.partitionBy("codigo_ibge")
     reach = recomputed.select(
