@@ -35,9 +35,10 @@ def hourly_temp_class_hours(gold_hourly: DataFrame) -> DataFrame:
 def daily_from_hourly(silver_hourly: DataFrame) -> DataFrame:
     """Daily temperature extremes, rain and humidity per location, derived from the hours.
 
-    Exact repeats (ingested_at aside) count once. Rows are reduced per hour
-    first, then per day, so `horas` counts distinct hours without a
-    COUNT(DISTINCT) expansion.
+    Exact repeats (ingested_at aside) count once: rows are first reduced to
+    their distinct contents, then grouped per day. Distinct hours are counted
+    with a per-day set of timestamps, bounded by the minutes of a day, so no
+    COUNT(DISTINCT) expansion or extra per-hour shuffle is needed.
     """
     cols = [c for c in schemas.SILVER_HOURLY_COLUMNS if c != "ingested_at"]
     distinct = (
@@ -45,22 +46,12 @@ def daily_from_hourly(silver_hourly: DataFrame) -> DataFrame:
         .select(*cols)
         .distinct()
     )
-    per_hour = distinct.groupBy("municipio", "uf", "data_hora").agg(
-        F.max("temperatura_c").alias("tmax"),
-        F.min("temperatura_c").alias("tmin"),
-        F.sum("precipitacao_mm").alias("prec"),
-        F.sum("umidade_relativa").alias("s_um"),
-        F.count("umidade_relativa").alias("n_um"),
-    )
-    return (
-        per_hour.groupBy("municipio", "uf", F.col("data_hora").cast("date").alias("data"))
-        .agg(
-            F.count("*").alias("horas"),
-            F.max("tmax").alias("temp_max"),
-            F.min("tmin").alias("temp_min"),
-            F.sum("prec").alias("precipitacao_total"),
-            (F.sum("s_um") / F.sum("n_um")).alias("umidade_media"),
-        )
+    return distinct.groupBy("municipio", "uf", F.col("data_hora").cast("date").alias("data")).agg(
+        F.size(F.collect_set("data_hora")).cast("bigint").alias("horas"),
+        F.max("temperatura_c").alias("temp_max"),
+        F.min("temperatura_c").alias("temp_min"),
+        F.sum("precipitacao_mm").alias("precipitacao_total"),
+        F.avg("umidade_relativa").alias("umidade_media"),
     )
 
 
