@@ -10,7 +10,7 @@ the result equals a full rebuild.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from garoa import schemas
@@ -104,18 +104,27 @@ def update_trends(
             long=long, carry=("__new",), position="__rn",
         ),
     )
-    per_loc = Window.partitionBy("codigo_ibge")
-    reach = recomputed.select(
-        "*",
-        F.min(F.when(F.col("__new"), F.col("__rn"))).over(per_loc).alias("__first"),
-        F.max(F.when(F.col("__new"), F.col("__rn"))).over(per_loc).alias("__last"),
-        F.max(F.col("__new").cast("int"))
-        .over(Window.partitionBy("codigo_ibge", "ano", "mes"))
-        .alias("__month_new"),
+    spans = recomputed.where(F.col("__new")).groupBy("codigo_ibge").agg(
+        F.min("__rn").alias("__first"), F.max("__rn").alias("__last")
     )
+    new_months = (
+        recomputed.where(F.col("__new"))
+        .select("codigo_ibge", *PARTITIONS)
+        .distinct()
+        .withColumn("__month_new", F.lit(True))
+    )
+    reach = recomputed.join(spans, "codigo_ibge").join(
+        new_months,
+        [
+            recomputed["codigo_ibge"] == new_months["codigo_ibge"],
+            recomputed["ano"].eqNullSafe(new_months["ano"]),
+            recomputed["mes"].eqNullSafe(new_months["mes"]),
+        ],
+        "left",
+    ).select(recomputed["*"], "__first", "__last", "__month_new")
     changed = reach.where(
         F.col("__rn").between(F.col("__first"), F.col("__last") + (long - 1))
-        | (F.col("__month_new") == 1)
+        | F.coalesce(F.col("__month_new"), F.lit(False))
     )
     months = changed.select(*PARTITIONS).distinct()
     fresh = _in_partitions(recomputed, months).select(*schemas.TRENDS_COLUMNS)

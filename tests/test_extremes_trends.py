@@ -102,3 +102,19 @@ def test_trends_single_shuffle(spark):
     out.collect()
     final = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("Exchange hashpartitioning") == 1
+
+
+def test_blocked_trends_equal_windowed_trends(spark, sf001):
+    from garoa.operators import dedup
+    from garoa.sources.tables import raw_daily
+
+    silver = dedup.silver_daily_latest(layers.silver_daily(raw_daily(spark, sf001)))
+    # Exact copies of one location's rows: interchangeable, so frames stay determined.
+    copies = silver.where(F.col("codigo_ibge") == F.lit(3500008)).where(F.col("dia") % 3 == 0)
+    history = layers.gold.gold_daily_history(silver.unionByName(copies).unionByName(copies))
+    plain = trends.gold_trends(history, max_location_rows=None)
+    blocked = trends.gold_trends(history, max_location_rows=0, block_rows=50, salt_buckets=4)
+    from tests.oracle import rows
+
+    cols = [c for c in plain.columns if c != "ingested_at"]
+    assert rows(blocked.select(*cols).toPandas(), cols) == rows(plain.select(*cols).toPandas(), cols)
