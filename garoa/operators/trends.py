@@ -38,7 +38,7 @@ def gold_trends(
     position: str | None = None,
     max_location_rows: int | None = HOT_LOCATION_ROWS,
     block_rows: int = 1_000_000,
-    salt_buckets: int = 256,
+    salt_buckets: int = 1024,
 ) -> DataFrame:
     """Moving means, trend, rain sums, monthly rain and anomalies over row frames.
 

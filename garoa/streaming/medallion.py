@@ -57,11 +57,25 @@ def table_schemas(spark: SparkSession) -> dict[str, T.StructType]:
     }
 
 
+# Files per micro-batch: a large backlog is committed in steps, so a restart
+# resumes after the last committed step instead of redoing everything.
+MAX_FILES_PER_TRIGGER = 2000
+
+
 def read_raw_stream(
-    spark: SparkSession, source: str, schema: T.StructType, glob: str = "*.parquet"
+    spark: SparkSession,
+    source: str,
+    schema: T.StructType,
+    glob: str = "*.parquet",
+    max_files: int = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """New raw files under `source` (date folders allowed) matching `glob`, as a stream."""
-    return spark.readStream.schema(schema).option("pathGlobFilter", glob).parquet(source)
+    return (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", glob)
+        .option("maxFilesPerTrigger", max_files)
+        .parquet(source)
+    )
 
 
 def run_available_now(
@@ -83,7 +97,7 @@ def run_available_now(
 
 
 def _read_table_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.readStream.schema(schema).parquet(path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER).parquet(path)
 
 
 def stream_bronze_daily(
