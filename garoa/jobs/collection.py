@@ -6,18 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from garoa import schemas
 from garoa.plans import outcomes, requests
-from garoa.sources import payloads
+from garoa.session import work_dir
+from garoa.sources import payloads, raw_files
 from garoa.sources.tables import ledger, locations, responses
 
 
+def _stage(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    path = work_dir(spark, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def raw_daily_from_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored daily responses turned into raw daily rows, as the collector lands them."""
-    return payloads.raw_daily_from_responses(responses(spark, folder), locations(spark, folder))
+    """Stored daily responses turned into raw daily rows and landed in `date=` folders.
+
+    Returns the rows with the response they came from.
+    """
+    rows = _stage(
+        spark,
+        payloads.raw_daily_from_responses(responses(spark, folder), locations(spark, folder)),
+        "rows-daily",
+    )
+    raw_files.publish_raw(payloads.landed_daily(rows), work_dir(spark, "raw") + "/diario", schemas.RAW_DAILY)
+    return rows
 
 
 def raw_hourly_from_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored hourly responses turned into raw hourly rows, with forecast fallback."""
-    return payloads.raw_hourly_from_responses(responses(spark, folder), locations(spark, folder))
+    """Stored hourly responses turned into raw hourly rows (forecast fallback) and landed.
+
+    Returns the rows with the response and location they came from; the landed
+    folders carry no location id, as the collector lands them.
+    """
+    rows = _stage(
+        spark,
+        payloads.raw_hourly_from_responses(responses(spark, folder), locations(spark, folder)),
+        "rows-hourly",
+    )
+    raw_files.publish_raw(payloads.landed_hourly(rows), work_dir(spark, "raw") + "/horario", schemas.RAW_HOURLY)
+    return rows
 
 
 def classify_responses(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from garoa.operators import bronze, coverage, dedup, extremes, quality, reports, trends
 from garoa.plans import layers
 from garoa.functions.states import STATE_CODES
+from garoa.session import work_dir
 from garoa.sources.tables import raw_daily
 
 
@@ -107,8 +108,9 @@ def temp_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_daily_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw daily rows that break the silver rules' assumptions, with the reasons."""
-    return quality.validate_daily_rows(raw_daily(spark, folder))
+    """Raw daily rows that break the silver rules' assumptions, written to a quarantine table."""
+    flagged = quality.validate_daily_rows(raw_daily(spark, folder))
+    return quality.write_quarantine(flagged, work_dir(spark, "quarantine-daily"))
 
 
 def duplicate_keys_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from garoa.operators import bronze, coverage, dedup, hourly, quality
 from garoa.plans import layers
 from garoa.functions.states import STATE_CODES
 from garoa.jobs import daily
+from garoa.session import work_dir
 from garoa.sources.tables import locations, raw_daily, raw_hourly
 
 
@@ -53,8 +54,9 @@ def daily_hourly_rain_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_hourly_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw hourly rows that break the silver rules' assumptions, with the reasons."""
-    return quality.validate_hourly_rows(raw_hourly(spark, folder))
+    """Raw hourly rows that break the silver rules' assumptions, written to a quarantine table."""
+    flagged = quality.validate_hourly_rows(raw_hourly(spark, folder))
+    return quality.write_quarantine(flagged, work_dir(spark, "quarantine-hourly"))
 
 
 def hourly_incomplete_days(spark: SparkSession, folder: str) -> DataFrame:
