@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from garoa import schemas
-from garoa.functions import day_period, rain_class, state_code, temp_class_daily, temp_class_hourly
+from garoa.functions import day_period, rain_class, temp_class_daily, temp_class_hourly
 from garoa.operators import bronze, gold, silver
 from garoa.plans import layers
 

@@ -4,7 +4,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from garoa import schemas
 from garoa.plans import layers
 from garoa.sources.tables import raw_daily, raw_hourly
 from garoa.streaming import medallion
