@@ -109,15 +109,15 @@ def extremes_leaderboard(extremes: DataFrame) -> DataFrame:
     window, so a dry day on which every location holds 'chuva_maior' is
     combined map-side instead of landing in one task.
     """
-    held = extremes.select("data", "tipo_extremo", "codigo_ibge", "municipio", "uf")
-    per_day = held.groupBy("data", "tipo_extremo", "codigo_ibge").agg(
-        F.max("municipio").alias("municipio"), F.max("uf").alias("uf")
-    )
+    from garoa.operators.reports import location_names
+
+    per_day = extremes.select("data", "tipo_extremo", "codigo_ibge").distinct()
     holders = per_day.groupBy("data", "tipo_extremo").agg(F.count("*").alias("holders"))
     joined = per_day.join(holders, ["data", "tipo_extremo"])
-    return joined.groupBy("codigo_ibge", "tipo_extremo").agg(
-        F.max("municipio").alias("municipio"),
-        F.max("uf").alias("uf"),
+    counts = joined.groupBy("codigo_ibge", "tipo_extremo").agg(
         F.count("*").alias("dias"),
         F.count(F.when(F.col("holders") == 1, True)).alias("dias_exclusivos"),
-    ).select("codigo_ibge", "municipio", "uf", "tipo_extremo", "dias", "dias_exclusivos")
+    )
+    return counts.join(location_names(extremes), "codigo_ibge").select(
+        "codigo_ibge", "municipio", "uf", "tipo_extremo", "dias", "dias_exclusivos"
+    )

@@ -18,14 +18,27 @@ def _dated(df: DataFrame) -> DataFrame:
     return df.where(F.col("data").isNotNull())
 
 
+def location_names(rows: DataFrame, key: str = "codigo_ibge", names: tuple[str, ...] = ("municipio", "uf")) -> DataFrame:
+    """One (name, state) per location, taken from the rows themselves.
+
+    Distinct (id, name, state) first, a hash aggregate that leaves about one
+    row per location; only that small set goes through the string `max`,
+    which cannot use a hash buffer and would otherwise sort every row.
+    """
+    return (
+        rows.select(key, *names)
+        .distinct()
+        .groupBy(key)
+        .agg(*[F.max(n).alias(n) for n in names])
+    )
+
+
 def monthly_city_climate(history: DataFrame) -> DataFrame:
     """Per location and month: mean and extreme temperatures, rain totals, rainy days."""
+    rows = _dated(history)
     return (
-        _dated(history)
-        .groupBy("codigo_ibge", "ano", "mes")
+        rows.groupBy("codigo_ibge", "ano", "mes")
         .agg(
-            F.max("municipio").alias("municipio"),
-            F.max("uf").alias("uf"),
             F.count("*").alias("dias"),
             F.avg("temp_max_c").alias("temp_max_media"),
             F.avg("temp_min_c").alias("temp_min_media"),
@@ -35,6 +48,7 @@ def monthly_city_climate(history: DataFrame) -> DataFrame:
             F.sum("precipitacao_total_mm").alias("precipitacao_total"),
             F.sum("teve_chuva").cast("bigint").alias("dias_com_chuva"),
         )
+        .join(location_names(rows), "codigo_ibge")
         .select(
             "codigo_ibge", "municipio", "uf", "ano", "mes", "dias",
             "temp_max_media", "temp_min_media", "temp_max_maior", "temp_min_menor",
