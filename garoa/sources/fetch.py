@@ -172,11 +172,14 @@ def fetch(
     sleep: Callable[[float], None] = time.sleep,
     recorded: DataFrame | None = None,
     partitions: int | None = None,
+    in_flight: int = 1,
 ) -> DataFrame:
     """Runs every request (codigo_ibge, latitude, longitude, data_pedida) and returns the attempt log.
 
-    `partitions` bounds concurrency against the service. With `recorded` (a
-    response log), each request replays that log's latest run for it.
+    Concurrency against the service is `partitions` tasks times `in_flight`
+    requests per task (requests wait on the network, so a task can keep several
+    open). With `recorded` (a response log), each request replays that log's
+    latest run for it.
     """
     reqs = requests.select("codigo_ibge", "latitude", "longitude", F.col("data_pedida").cast("string"))
     replay = recorded is not None
@@ -187,13 +190,17 @@ def fetch(
     live = transport or http_get
     columns = schemas.RESPONSES.names
 
+    def one(row: dict) -> list[dict]:
+        t = _Recorded(row.get("archive"), row.get("forecast")) if replay else live
+        return list(_walk(row, grain, policy, t, sleep, run_id, mode))
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for row in pdf.to_dict("records"):
-                t = _Recorded(row.get("archive"), row.get("forecast")) if replay else live
-                out.extend(_walk(row, grain, policy, t, sleep, run_id, mode))
-            yield pd.DataFrame(out, columns=columns)
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=max(1, in_flight)) as pool:
+            for pdf in batches:
+                out = [a for attempts in pool.map(one, pdf.to_dict("records")) for a in attempts]
+                yield pd.DataFrame(out, columns=columns)
 
     return reqs.mapInPandas(run, schema=schemas.RESPONSES)
 

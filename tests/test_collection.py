@@ -183,3 +183,16 @@ def test_missing_location_list_is_an_error(spark, scratch):
 
     with pytest.raises(FileNotFoundError):
         raw_files.scan_locations(spark, f"{scratch}/absent.csv")
+
+
+def test_in_flight_requests_give_the_same_log(spark):
+    script = {(-float(i), "archive"): [(503, "<html>busy</html>", None), (200, _daily_body("2024-03-01"), None)]
+              for i in range(1, 7)}
+    reqs = _requests(spark, [-float(i) for i in range(1, 7)])
+    one = fetching.fetch(reqs, "diario", fetching.DAILY, 7, transport=_transport(script), sleep=lambda s: None)
+    many = fetching.fetch(reqs, "diario", fetching.DAILY, 7, transport=_transport(script),
+                          sleep=lambda s: None, in_flight=4)
+    def key(r):
+        return (r.codigo_ibge, r.tentativa, r.status_http, r.resposta_id)
+
+    assert sorted(map(key, one.collect())) == sorted(map(key, many.collect()))
