@@ -84,21 +84,29 @@ def read_raw(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(root)
 
 
-def read_drifted(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
+def read_drifted(
+    spark: SparkSession, paths: list[str], schema: T.StructType, footer_readers: int = 16
+) -> DataFrame:
     """Stacks raw files whose physical types or column sets differ into one declared schema.
 
     Parquet cannot read an INT64 column as DOUBLE, so the paths are grouped
     by the schema of their footers, each group is read with its own schema,
     conformed (cast, missing columns as nulls) and the groups are stacked by
-    column name. Only footers are read on the driver; rows are read by tasks.
+    column name. Only footers are read on the driver, `footer_readers` at a
+    time; rows are read by tasks.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def footer(path: str) -> str:
+        return spark.read.parquet(path).schema.json()
+
     groups: dict[str, list[str]] = {}
-    for path in paths:
-        found = spark.read.parquet(path).schema
-        groups.setdefault(found.json(), []).append(path)
+    with ThreadPoolExecutor(max_workers=footer_readers) as pool:
+        for path, found in zip(paths, pool.map(footer, paths)):
+            groups.setdefault(found, []).append(path)
     frames = [
         conform(spark.read.schema(T.StructType.fromJson(json.loads(key))).parquet(*members), schema)
-        for key, members in groups.items()
+        for key, members in sorted(groups.items())
     ]
     out = frames[0]
     for frame in frames[1:]:
