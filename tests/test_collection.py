@@ -196,3 +196,24 @@ def test_in_flight_requests_give_the_same_log(spark):
         return (r.codigo_ibge, r.tentativa, r.status_http, r.resposta_id)
 
     assert sorted(map(key, one.collect())) == sorted(map(key, many.collect()))
+
+
+def test_drifted_files_stack_by_name(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    # Invented raw rows: one file stores the weather code as an integer, one lacks snowfall.
+    base = {c: [1.5] for c in schemas.DAILY_MEASURES}
+    base.update(data=["2024-03-01"], codigo_ibge=[1], nome=["a"], nome_uf=["Pará"], latitude=[-1.0],
+                longitude=[-2.0], date=["2024-03-01"])
+    as_int = dict(base, codigo_tempo_wmo=pa.array([61], pa.int64()))
+    without_snow = {k: v for k, v in base.items() if k != "neve_mm"}
+    for name, cols in (("a", as_int), ("b", base), ("c", without_snow)):
+        import os
+
+        os.makedirs(f"{scratch}/{name}", exist_ok=True)
+        pq.write_table(pa.table(cols), f"{scratch}/{name}/part-0.parquet")
+    out = raw_files.read_drifted(spark, [f"{scratch}/{n}" for n in "abc"], schemas.RAW_DAILY)
+    assert out.schema == schemas.RAW_DAILY
+    got = sorted((r.codigo_tempo_wmo, r.neve_mm) for r in out.collect())
+    assert got == [(1.5, None), (1.5, 1.5), (61.0, 1.5)]
