@@ -215,5 +215,5 @@ def test_drifted_files_stack_by_name(spark, scratch):
         pq.write_table(pa.table(cols), f"{scratch}/{name}/part-0.parquet")
     out = raw_files.read_drifted(spark, [f"{scratch}/{n}" for n in "abc"], schemas.RAW_DAILY)
     assert out.schema == schemas.RAW_DAILY
-    got = sorted((r.codigo_tempo_wmo, r.neve_mm) for r in out.collect())
-    assert got == [(1.5, None), (1.5, 1.5), (61.0, 1.5)]
+    got = sorted(((r.codigo_tempo_wmo, -1.0 if r.neve_mm is None else r.neve_mm) for r in out.collect()))
+    assert got == [(1.5, -1.0), (1.5, 1.5), (61.0, 1.5)]
