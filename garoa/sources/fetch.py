@@ -31,12 +31,21 @@ from garoa import schemas
 
 Transport = Callable[[str, dict, float], tuple]
 
-# Public endpoints of the weather service: historical archive and forecast.
-ARCHIVE_URL = "https://archive-api.open-meteo.com/v1/archive"
-FORECAST_URL = "https://api.open-meteo.com/v1/forecast"
 TIMEZONE = "America/Sao_Paulo"
 
 
+@dataclass(frozen=True)
+class Endpoints:
+    """Base URLs of the weather service's historical archive and its forecast.
+
+    Deployments point these at the service they use; the defaults are only
+    role names, which is all a recorded replay needs.
+    """
+
+    archive: str = "archive"
+    forecast: str = "forecast"
+
+
 @dataclass(frozen=True)
 class RetryPolicy:
     """How many attempts a request gets, the waits between them, and the timeout."""
@@ -105,8 +114,8 @@ def _as_list(value) -> list:
 class _Recorded:
     """Transport replaying the recorded answers of one request, attempt by attempt."""
 
-    def __init__(self, archive, forecast):
-        self.answers = {ARCHIVE_URL: _as_list(archive), FORECAST_URL: _as_list(forecast)}
+    def __init__(self, archive, forecast, endpoints: Endpoints):
+        self.answers = {endpoints.archive: _as_list(archive), endpoints.forecast: _as_list(forecast)}
 
     def __call__(self, url: str, params: dict, timeout: float) -> tuple:
         queue = self.answers.get(url, [])
@@ -124,6 +133,7 @@ def _walk(
     sleep: Callable[[float], None],
     run_id: int,
     mode: str,
+    endpoints: Endpoints,
 ) -> Iterator[dict]:
     """All attempts of one request, following the retry policy and the hourly fallback."""
     lat, lon, day = row["latitude"], row["longitude"], row["data_pedida"]
@@ -149,7 +159,7 @@ def _walk(
 
     last = None
     for n in range(1, policy.attempts + 1):
-        last = attempt("archive", ARCHIVE_URL, n, False)
+        last = attempt("archive", endpoints.archive, n, False)
         yield last
         if last["status_http"] == 200:
             break
@@ -159,7 +169,7 @@ def _walk(
         # The archive lags behind: an error status or an answer without hours
         # falls back to the forecast service with one past day. A timeout does not.
         if last["status_http"] != 200 or not _has_hours(last["corpo"]):
-            yield attempt("forecast", FORECAST_URL, 1, True)
+            yield attempt("forecast", endpoints.forecast, 1, True)
 
 
 def fetch(
@@ -173,6 +183,7 @@ def fetch(
     recorded: DataFrame | None = None,
     partitions: int | None = None,
     in_flight: int = 1,
+    endpoints: Endpoints = Endpoints(),
 ) -> DataFrame:
     """Runs every request (codigo_ibge, latitude, longitude, data_pedida) and returns the attempt log.
 
@@ -191,8 +202,8 @@ def fetch(
     columns = schemas.RESPONSES.names
 
     def one(row: dict) -> list[dict]:
-        t = _Recorded(row.get("archive"), row.get("forecast")) if replay else live
-        return list(_walk(row, grain, policy, t, sleep, run_id, mode))
+        t = _Recorded(row.get("archive"), row.get("forecast"), endpoints) if replay else live
+        return list(_walk(row, grain, policy, t, sleep, run_id, mode, endpoints))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from concurrent.futures import ThreadPoolExecutor
