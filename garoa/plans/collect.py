@@ -10,8 +10,6 @@ at any point leaves the ledger behind, so the next run redoes the same days.
 from __future__ import annotations
 
 import datetime as dt
-import time
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,15 +48,14 @@ def collect_grain(
     locations: DataFrame,
     landing_root: str,
     log_root: str,
-    transport: fetching.Transport | None = None,
-    sleep: Callable[[float], None] = time.sleep,
-    recorded: DataFrame | None = None,
-    partitions: int | None = None,
+    **fetch_options,
 ) -> DataFrame:
-    """Fetches one grain's requests, stores the log, publishes raw rows; returns the outcomes."""
-    log = fetching.fetch(
-        requests, grain, policy, run_id, mode, transport, sleep, recorded, partitions
-    )
+    """Fetches one grain's requests, stores the log, publishes raw rows; returns the outcomes.
+
+    `fetch_options` go to `sources.fetch.fetch`: transport, sleep, recorded,
+    partitions, in_flight, endpoints.
+    """
+    log = fetching.fetch(requests, grain, policy, run_id, mode, **fetch_options)
     store_log(log, log_root)
     stored = read_log(spark, log_root).where(
         (F.col("execucao_id") == run_id) & (F.col("grao") == grain)

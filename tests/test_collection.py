@@ -217,3 +217,24 @@ def test_drifted_files_stack_by_name(spark, scratch):
     assert out.schema == schemas.RAW_DAILY
     got = sorted(((r.codigo_tempo_wmo, -1.0 if r.neve_mm is None else r.neve_mm) for r in out.collect()))
     assert got == [(1.5, -1.0), (1.5, 1.5), (61.0, 1.5)]
+
+
+def test_collect_backfill_forwards_fetch_options(spark, scratch):
+    locs = spark.createDataFrame([(1, "c1", "Pará", -1.0, -48.0)], schemas.LOCATIONS)
+    service = fetching.Endpoints(archive="http://archive.invalid/v1", forecast="http://forecast.invalid/v1")
+    class Service:
+        """Invented service answering every day with full payloads."""
+
+        def __call__(self, url, params, timeout):
+            if "daily" in params:
+                return 200, _daily_body(params["start_date"]), None
+            day = params["start_date"]
+            return 200, _hourly_body([f"{day}T{h:02d}:00" for h in range(24)]), None
+
+    summary = collect.collect_backfill(
+        spark, locs, "2024-03-01", "2024-03-02", f"{scratch}/raw", f"{scratch}/log", run_id=7,
+        transport=Service(), sleep=lambda s: None, endpoints=service, partitions=2, in_flight=2,
+    )
+    assert summary.count() == 4 and summary.where(F.col("falhas") > 0).count() == 0
+    hourly = raw_files.read_raw(spark, f"{scratch}/raw/horario", schemas.RAW_HOURLY)
+    assert hourly.count() == 48
