@@ -14,6 +14,7 @@ from garoa.streaming.medallion import Layout
 
 DAILY_FILES = "clima_diario_bruto*.parquet"
 HOURLY_FILES = "clima_horario_bruto*.parquet"
+DATABASE = "garoa"
 
 
 def _read(spark: SparkSession, layout: Layout, layer: str, name: str, shape: str) -> DataFrame:
@@ -24,6 +25,7 @@ def bronze_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Raw daily files streamed into the all-text bronze daily table."""
     layout = Layout(work_dir(spark, "bronze-daily"))
     medallion.stream_bronze_daily(spark, folder, layout, DAILY_FILES)
+    medallion.register_daily_tables(spark, layout, DATABASE, medallion.table_schemas(spark), ("bronze",))
     return _read(spark, layout, "bronze", "clima_diario", "bronze_daily")
 
 
@@ -32,12 +34,17 @@ def silver_daily(spark: SparkSession, folder: str) -> DataFrame:
     layout = Layout(work_dir(spark, "silver-daily"))
     medallion.stream_bronze_daily(spark, folder, layout, DAILY_FILES)
     medallion.stream_silver_daily(spark, layout)
+    medallion.register_daily_tables(
+        spark, layout, DATABASE, medallion.table_schemas(spark), ("bronze", "silver")
+    )
     return _read(spark, layout, "silver", "clima_diario", "silver_daily")
 
 
 def daily_stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Raw daily files streamed through bronze, silver and gold history; returns gold history."""
-    layout = medallion.refresh_daily(spark, folder, work_dir(spark, "daily-stream"), DAILY_FILES)
+    layout = medallion.refresh_daily(
+        spark, folder, work_dir(spark, "daily-stream"), DAILY_FILES, database=DATABASE
+    )
     return _read(spark, layout, "gold", "clima_diario_historico", "gold_daily_history")
 
 
@@ -45,6 +52,7 @@ def bronze_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Raw hourly files streamed into the all-text bronze hourly table."""
     layout = Layout(work_dir(spark, "bronze-hourly"))
     medallion.stream_bronze_hourly(spark, folder, layout, HOURLY_FILES)
+    medallion.register_hourly_tables(spark, layout, DATABASE, medallion.table_schemas(spark), ("bronze",))
     return _read(spark, layout, "bronze", "clima_horario", "bronze_hourly")
 
 
@@ -53,12 +61,17 @@ def silver_hourly(spark: SparkSession, folder: str) -> DataFrame:
     layout = Layout(work_dir(spark, "silver-hourly"))
     medallion.stream_bronze_hourly(spark, folder, layout, HOURLY_FILES)
     medallion.stream_silver_hourly(spark, layout)
+    medallion.register_hourly_tables(
+        spark, layout, DATABASE, medallion.table_schemas(spark), ("bronze", "silver")
+    )
     return _read(spark, layout, "silver", "clima_horario", "silver_hourly")
 
 
 def hourly_stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Raw hourly files streamed through bronze and silver, then hourly analytics rebuilt."""
-    layout = medallion.refresh_hourly(spark, folder, work_dir(spark, "hourly-stream"), HOURLY_FILES)
+    layout = medallion.refresh_hourly(
+        spark, folder, work_dir(spark, "hourly-stream"), HOURLY_FILES, database=DATABASE
+    )
     return _read(spark, layout, "gold", "clima_horario_analitico", "gold_hourly")
 
 

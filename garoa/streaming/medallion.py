@@ -214,24 +214,35 @@ def rebuild_batch_tables(spark: SparkSession, layout: Layout) -> None:
     rebuild_gold_hourly(spark, layout)
 
 
-def register_daily_tables(spark, layout, database, shapes) -> None:
-    register_table(spark, f"{database}.bronze_clima_diario", layout.table("bronze", "clima_diario"),
-                   shapes["bronze_daily"], [], "Bronze: raw daily rows as text", "bronze")
-    register_table(spark, f"{database}.silver_clima_diario", layout.table("silver", "clima_diario"),
-                   shapes["silver_daily"], ["ano", "mes"], "Silver: typed, normalised daily rows", "silver")
-    register_table(spark, f"{database}.gold_clima_diario_historico",
-                   layout.table("gold", "clima_diario_historico"), shapes["gold_daily_history"],
-                   ["ano", "mes"], "Gold: daily history with classes", "gold")
-
-
-def register_hourly_tables(spark, layout, database, shapes) -> None:
-    register_table(spark, f"{database}.bronze_clima_horario", layout.table("bronze", "clima_horario"),
-                   shapes["bronze_hourly"], [], "Bronze: raw hourly rows as text", "bronze")
-    register_table(spark, f"{database}.silver_clima_horario", layout.table("silver", "clima_horario"),
-                   shapes["silver_hourly"], ["ano", "mes"], "Silver: typed, normalised hourly rows", "silver")
-    register_table(spark, f"{database}.gold_clima_horario_analitico",
-                   layout.table("gold", "clima_horario_analitico"), shapes["gold_hourly"],
-                   ["ano", "mes"], "Gold: hourly analytics", "gold")
+_LAYERS = ("bronze", "silver", "gold")
+
+
+def register_daily_tables(spark, layout: Layout, database: str, shapes, layers=_LAYERS) -> None:
+    """Registers the daily tables of `layout` in `database`, with comments and quality tags."""
+    entries = [
+        ("bronze", "clima_diario", "bronze_daily", [], "Bronze: raw daily rows as text"),
+        ("silver", "clima_diario", "silver_daily", ["ano", "mes"], "Silver: typed, normalised daily rows"),
+        ("gold", "clima_diario_historico", "gold_daily_history", ["ano", "mes"],
+         "Gold: daily history with derived measures and classes"),
+    ]
+    for layer, name, shape, parts, comment in entries:
+        if layer in layers:
+            register_table(spark, f"{database}.{layer}_{name}", layout.table(layer, name),
+                           shapes[shape], parts, comment, layer)
+
+
+def register_hourly_tables(spark, layout: Layout, database: str, shapes, layers=_LAYERS) -> None:
+    """Registers the hourly tables of `layout` in `database`, with comments and quality tags."""
+    entries = [
+        ("bronze", "clima_horario", "bronze_hourly", [], "Bronze: raw hourly rows as text"),
+        ("silver", "clima_horario", "silver_hourly", ["ano", "mes"], "Silver: typed, normalised hourly rows"),
+        ("gold", "clima_horario_analitico", "gold_hourly", ["ano", "mes"],
+         "Gold: hourly analytics with periods and classes"),
+    ]
+    for layer, name, shape, parts, comment in entries:
+        if layer in layers:
+            register_table(spark, f"{database}.{layer}_{name}", layout.table(layer, name),
+                           shapes[shape], parts, comment, layer)
 
 
 TABLES = [
