@@ -15,6 +15,7 @@ log through the same state machine (reprocessing, offline runs, tests).
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import time
 import urllib.error
 import urllib.parse
@@ -24,11 +25,21 @@ from dataclasses import dataclass
 
 import pandas as pd
 import xxhash
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from garoa import schemas
 
+# Executors run this module's request code; shipping it by value means a worker
+# needs only pandas and xxhash, not this package on its path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_VARIABLES = {
+    "diario": ("daily", ",".join(schemas.DAILY_API_NAMES)),
+    "horario": ("hourly", ",".join(schemas.HOURLY_API_NAMES)),
+}
+
 Transport = Callable[[str, dict, float], tuple]
 
 TIMEZONE = "America/Sao_Paulo"
@@ -62,6 +73,11 @@ HOURLY = RetryPolicy(attempts=1, waits=(), timeout=30.0)
 BACKFILL = RetryPolicy(attempts=3, waits=(1.0, 1.0), timeout=30.0)
 
 
+def no_wait(seconds: float) -> None:
+    """A sleep that returns at once: replays of recorded answers need no pacing."""
+    return None
+
+
 def http_get(url: str, params: dict, timeout: float) -> tuple:
     """GET `url?params`; returns (status, body, None), or (None, None, error text)."""
     full = f"{url}?{urllib.parse.urlencode(params)}"
@@ -75,9 +91,8 @@ def http_get(url: str, params: dict, timeout: float) -> tuple:
 
 
 def _params(grain: str, lat: float, lon: float, day: str, forecast: bool) -> dict:
-    key = "daily" if grain == "diario" else "hourly"
-    names = schemas.DAILY_API_NAMES if grain == "diario" else schemas.HOURLY_API_NAMES
-    params = {"latitude": lat, "longitude": lon, key: ",".join(names), "timezone": TIMEZONE}
+    key, names = _VARIABLES[grain]
+    params = {"latitude": lat, "longitude": lon, key: names, "timezone": TIMEZONE}
     if forecast:
         params["past_days"] = 1
     else:
