@@ -379,3 +379,27 @@ SELECT codigo_ibge, ano, mes, codigo_tempo_wmo, count(*) AS dias
 FROM ({SILVER_DAILY_SQL}) WHERE data IS NOT NULL AND codigo_tempo_wmo IS NOT NULL
 GROUP BY ALL
 """
+
+# Exact for locations without differing copies of a day; where copies of a day
+# differ, their order inside the frames is not determined.
+GOLD_TRENDS_SQL = f"""
+WITH b AS (
+  SELECT data, codigo_ibge, municipio, uf, latitude, longitude, temp_max_c, temp_min_c,
+         precipitacao_total_mm, chuva_mm, radiacao_solar_mj_m2, ano, mes, dia,
+         (temp_max_c + temp_min_c) / 2 AS temp_media
+  FROM ({GOLD_DAILY_HISTORY_SQL})
+)
+SELECT *,
+  avg(temp_media) OVER w7 AS media_movel_7d_temp,
+  avg(temp_media) OVER w30 AS media_movel_30d_temp,
+  avg(temp_media) OVER w7 - avg(temp_media) OVER w30 AS tendencia_temp,
+  sum(chuva_mm) OVER w7 AS chuva_7d,
+  sum(chuva_mm) OVER w30 AS chuva_30d,
+  sum(chuva_mm) OVER (PARTITION BY codigo_ibge, ano, mes) AS chuva_mes_total,
+  avg(radiacao_solar_mj_m2) OVER w7 AS radiacao_7d,
+  temp_media - avg(temp_media) OVER w30 AS anomalia_temp,
+  chuva_mm - sum(chuva_mm) OVER w30 / 30 AS anomalia_chuva
+FROM b
+WINDOW w7 AS (PARTITION BY codigo_ibge ORDER BY data NULLS FIRST ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+       w30 AS (PARTITION BY codigo_ibge ORDER BY data NULLS FIRST ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+"""
