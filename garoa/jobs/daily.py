@@ -102,6 +102,11 @@ def dry_spells(spark: SparkSession, folder: str) -> DataFrame:
     return reports.dry_spells(layers.gold_daily_history(raw_daily(spark, folder)))
 
 
+def wet_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest run of consecutive rainy days per location."""
+    return reports.wet_spells(layers.gold_daily_history(raw_daily(spark, folder)))
+
+
 def temp_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate p10/p50/p90 of the daily maximum per state and month."""
     return reports.temp_quantiles_approx(layers.gold_daily_history(raw_daily(spark, folder)))
@@ -282,26 +287,29 @@ SELECT codigo_ibge, data, municipio, uf, temp_max_c, temp_min_c, chuva_mm,
 FROM h WHERE data = (SELECT max(data) FROM h AS i WHERE i.codigo_ibge = h.codigo_ibge)
 """
 
-DRY_SPELLS_SQL = f"""
+_SPELLS_SQL = """
 WITH d AS (
   SELECT codigo_ibge, data, max(teve_chuva) AS wet
-  FROM ({GOLD_DAILY_HISTORY_SQL}) WHERE data IS NOT NULL GROUP BY ALL
+  FROM ({history}) WHERE data IS NOT NULL GROUP BY ALL
 ),
 dry AS (
   SELECT codigo_ibge, data,
          date_diff('day', DATE '1970-01-01', data)
            - row_number() OVER (PARTITION BY codigo_ibge ORDER BY data) AS isl
-  FROM d WHERE wet = 0
+  FROM d WHERE wet = {wet}
 ),
 s AS (
   SELECT codigo_ibge, min(data) AS inicio, max(data) AS fim, count(*) AS n
   FROM dry GROUP BY codigo_ibge, isl
 )
-SELECT codigo_ibge, CAST(max(n) AS INTEGER) AS maior_seca_dias,
+SELECT codigo_ibge, CAST(max(n) AS INTEGER) AS {length},
        arg_min(inicio, (-n, inicio)) AS inicio, arg_min(fim, (-n, inicio)) AS fim
 FROM s GROUP BY codigo_ibge
 """
 
+DRY_SPELLS_SQL = _SPELLS_SQL.format(history=GOLD_DAILY_HISTORY_SQL, wet=0, length="maior_seca_dias")
+WET_SPELLS_SQL = _SPELLS_SQL.format(history=GOLD_DAILY_HISTORY_SQL, wet=1, length="maior_chuva_dias")
+
 VALIDATE_DAILY_ROWS_SQL = f"""
 WITH r AS (
   SELECT *, count(*) OVER (PARTITION BY codigo_ibge, data) AS copies FROM clima_diario_bruto

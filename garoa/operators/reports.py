@@ -178,18 +178,20 @@ def latest_conditions(history: DataFrame) -> DataFrame:
     )
 
 
-def dry_spells(history: DataFrame) -> DataFrame:
-    """Longest run of consecutive present, dry calendar days per location.
-
-    Rows are first reduced to one per (location, day), so the window only
-    ever sorts a location's calendar. Consecutive dry days share
-    `day number - row number`, which labels each spell.
+def longest_spells(history: DataFrame, wet: bool = False, length_col: str = "maior_seca_dias") -> DataFrame:
+    """Longest run of consecutive present calendar days that are all dry (or all wet) per location.
+
+    A location's day is wet when any of its rows that day has the rain flag
+    set. Rows are first reduced to one per (location, day), so the window
+    only ever sorts a location's calendar. Consecutive chosen days share
+    `day number - row number`, which labels each spell; a missing day ends
+    one. Ties on length go to the earliest spell.
     """
     days = (
         _dated(history)
         .groupBy("codigo_ibge", "data")
         .agg(F.max(F.coalesce(F.col("teve_chuva"), F.lit(0))).alias("wet"))
-        .where(F.col("wet") != 1)
+        .where(F.col("wet") == (1 if wet else 0))
     )
     order = Window.partitionBy("codigo_ibge").orderBy("data")
     spells = (
@@ -202,12 +204,22 @@ def dry_spells(history: DataFrame) -> DataFrame:
     )
     return best.select(
         "codigo_ibge",
-        (-F.col("b.neg")).cast("int").alias("maior_seca_dias"),
+        (-F.col("b.neg")).cast("int").alias(length_col),
         F.col("b.inicio").alias("inicio"),
         F.col("b.fim").alias("fim"),
     )
 
 
+def dry_spells(history: DataFrame) -> DataFrame:
+    """Longest run of consecutive present, dry calendar days per location (a drought indicator)."""
+    return longest_spells(history, wet=False, length_col="maior_seca_dias")
+
+
+def wet_spells(history: DataFrame) -> DataFrame:
+    """Longest run of consecutive present, rainy calendar days per location (a flood-watch indicator)."""
+    return longest_spells(history, wet=True, length_col="maior_chuva_dias")
+
+
 def temp_quantiles_approx(history: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate p10, p50 and p90 of the daily maximum per state and month.
 
