@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from garoa import schemas
 from garoa.plans import outcomes
-from garoa.plans.requests import FEEDS, _days, pending_ranges, request_grid
+from garoa.plans.requests import FEEDS, day_range, pending_ranges, request_grid
 from garoa.sources import fetch as fetching
 from garoa.sources import payloads, raw_files
 
@@ -103,7 +103,7 @@ def collect_incremental(
             .select(
                 "codigo_ibge", "latitude", "longitude",
                 F.explode(
-                    F.transform(_days(F.col("inicio"), F.col("fim")), lambda d: d.cast("string"))
+                    F.transform(day_range(F.col("inicio"), F.col("fim")), lambda d: d.cast("string"))
                 ).alias("data_pedida"),
             )
         )

@@ -22,7 +22,7 @@ def _day(value: str | dt.date) -> Column:
     return F.lit(str(value)).cast("date")
 
 
-def _days(start: Column, end: Column) -> Column:
+def day_range(start: Column, end: Column) -> Column:
     """Inclusive days from start to end; empty (never reversed) when start is after end."""
     return F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<date>"))
 
@@ -37,7 +37,7 @@ def request_grid(
     return (
         locations.select(
             "codigo_ibge", "latitude", "longitude",
-            F.explode(_days(_day(start), _day(end))).alias("data"),
+            F.explode(day_range(_day(start), _day(end))).alias("data"),
         )
         .select(
             "codigo_ibge", "data", F.explode(F.array(*[F.lit(g) for g in grains])).alias("grao"),
@@ -82,7 +82,7 @@ def pending_dates(
 ) -> DataFrame:
     """One row per feed and day still to collect, through yesterday in São Paulo."""
     return pending_ranges(ledger, as_of, feeds).select(
-        "feed", F.explode(_days(F.col("inicio"), F.col("fim"))).alias("data")
+        "feed", F.explode(day_range(F.col("inicio"), F.col("fim"))).alias("data")
     )
 
 
@@ -118,7 +118,7 @@ def requests_to_fetch(
             "codigo_ibge", F.explode(F.array(*[F.lit(f) for f in feeds])).alias("grao")
         )
         .join(F.broadcast(ranges), F.col("grao") == F.col("feed"))
-        .select("grao", "codigo_ibge", F.explode(_days(F.col("inicio"), F.col("fim"))).alias("data"))
+        .select("grao", "codigo_ibge", F.explode(day_range(F.col("inicio"), F.col("fim"))).alias("data"))
     )
     answered = outcomes.where(F.col("outcome").isin("ok", "empty")).select(
         "grao", "codigo_ibge", parse_day("data_pedida").alias("data")
