@@ -83,26 +83,70 @@ def update_extremes(
 
 
 def update_trends(
-    spark: SparkSession, path: str, history_old: DataFrame, history_new: DataFrame, long: int = 30
+    spark: SparkSession,
+    path: str,
+    history_old: DataFrame,
+    history_new: DataFrame,
+    long: int = 30,
+    lookback_days: int = 62,
 ) -> None:
     """Brings the trends table up to date after `history_new` rows arrive.
 
-    Only locations with new rows are recomputed. A row can change if it lies
-    between the location's first new row and `long - 1` rows past its last
-    new row (row frames), or in a month that received new rows (monthly
-    totals). The partitions holding such rows are rewritten: recomputed rows
-    for the affected locations, stored rows for everyone else.
+    Only locations with new rows are recomputed, and only from a recent cut:
+    `lookback_days` before the month of the earliest new row. A location's
+    rows before the month of its own first new row cannot change (frames look
+    back, monthly totals of earlier months are untouched), so they keep their
+    stored values. Every recomputed row written has a complete frame: a
+    location is recomputed from the cut only when at least `long - 1` of its
+    rows lie between the cut and that month, otherwise (or when a new row has
+    no day, which sorts first) from its whole history.
+
+    A row can change if it lies between the location's first new row and
+    `long - 1` rows past its last new row (row frames), or in a month that
+    received new rows (monthly totals). The partitions holding such rows are
+    rewritten: recomputed rows for the affected locations from their first
+    new month, stored rows for everything else.
     """
+    import datetime as dt
+
+    month_key = F.col("ano") * 100 + F.col("mes")
     flagged = history_old.withColumn("__new", F.lit(False)).unionByName(
         history_new.withColumn("__new", F.lit(True))
     )
-    locations = history_new.select("codigo_ibge").distinct()
+    firsts = (
+        history_new.groupBy("codigo_ibge")
+        .agg(
+            F.min("data").alias("__d0"),
+            F.max(F.col("data").isNull().cast("int")).alias("__undated"),
+        )
+        .withColumn("__m0", F.when(F.col("__undated") == 0, F.trunc("__d0", "month")))
+        .withColumn("__m0_key", F.year("__m0") * 100 + F.month("__m0"))
+        .cache()
+    )
+    earliest = firsts.agg(F.min("__m0")).first()[0]
+    if earliest is None:
+        candidates = flagged.join(firsts.select("codigo_ibge"), "codigo_ibge", "left_semi")
+    else:
+        cut = earliest - dt.timedelta(days=lookback_days)
+        cut_key = cut.year * 100 + cut.month
+        recent = flagged.where((month_key >= cut_key) & (F.col("data") >= F.lit(cut)))
+        context = (
+            recent.join(firsts.select("codigo_ibge", "__m0"), "codigo_ibge")
+            .where(~F.col("__new") & (F.col("data") < F.col("__m0")))
+            .groupBy("codigo_ibge")
+            .agg(F.count("*").alias("__ctx"))
+        )
+        bounded = (
+            firsts.join(context, "codigo_ibge", "left")
+            .where(F.col("__m0").isNotNull() & (F.coalesce(F.col("__ctx"), F.lit(0)) >= long - 1))
+            .select("codigo_ibge")
+        )
+        whole = firsts.select("codigo_ibge").join(bounded, "codigo_ibge", "left_anti")
+        candidates = recent.join(bounded, "codigo_ibge", "left_semi").unionByName(
+            flagged.join(whole, "codigo_ibge", "left_semi")
+        )
     recomputed = stage(
-        spark,
-        trends.gold_trends(
-            flagged.join(locations, "codigo_ibge", "left_semi"),
-            long=long, carry=("__new",), position="__rn",
-        ),
+        spark, trends.gold_trends(candidates, long=long, carry=("__new",), position="__rn")
     )
     spans = recomputed.where(F.col("__new")).groupBy("codigo_ibge").agg(
         F.min("__rn").alias("__first"), F.max("__rn").alias("__last")
@@ -127,10 +171,21 @@ def update_trends(
         | F.coalesce(F.col("__month_new"), F.lit(False))
     )
     months = changed.select(*PARTITIONS).distinct()
-    fresh = _in_partitions(recomputed, months).select(*schemas.TRENDS_COLUMNS)
-    current = read_table(spark, path, schemas.TRENDS_COLUMNS)
-    kept = _in_partitions(current, months).join(locations, "codigo_ibge", "left_anti")
+    starts = firsts.select("codigo_ibge", "__m0_key")
+    # Recomputed rows count from the location's first new month (all months if a new row is undated).
+    from_start = F.col("__m0_key").isNull() | (month_key >= F.col("__m0_key"))
+    fresh = (
+        _in_partitions(recomputed, months)
+        .join(starts, "codigo_ibge")
+        .where(from_start)
+        .select(*schemas.TRENDS_COLUMNS)
+    )
+    current = _in_partitions(read_table(spark, path, schemas.TRENDS_COLUMNS), months)
+    kept = current.join(starts, "codigo_ibge", "left_anti").unionByName(
+        current.join(starts, "codigo_ibge").where(~from_start).select(*schemas.TRENDS_COLUMNS)
+    )
     replace_partitions(spark, kept.unionByName(fresh), path)
+    firsts.unpersist()
 
 
 def merge_into(

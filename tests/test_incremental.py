@@ -89,3 +89,23 @@ def test_hot_day_and_hot_key_stay_exact(spark):
     assert got == want
     ext = extremes.gold_extremes(silver).where(F.col("tipo_extremo") == "temp_max_maior")
     assert ext.where(F.col("data") == day).count() == 3001
+
+
+def test_late_rows_across_locations_and_sparse_context(spark, sf001, scratch):
+    raw = raw_daily(spark, sf001)
+    # Late rows: one location from September, another only from late November,
+    # and a third whose earlier history is thinned so the recent cut lacks context.
+    late_mask = ((F.col("codigo_ibge") == F.lit(3500008)) & (F.col("data") >= "2025-09-01")) | (
+        (F.col("codigo_ibge") == F.lit(1100004)) & (F.col("data") >= "2025-11-25")
+    ) | ((F.col("codigo_ibge") == F.lit(2100003)) & (F.col("data") >= "2025-10-10"))
+    thinned = (F.col("codigo_ibge") == F.lit(2100003)) & F.col("data").between("2025-06-01", "2025-10-09") & (
+        F.dayofmonth(F.col("data").cast("date")) % 5 != 0
+    )
+    source = raw.where(~thinned)
+    first, late = source.where(~late_mask), source.where(late_mask)
+    path = f"{scratch}/trends"
+    h_old, h_new = layers.gold_daily_history(first), layers.gold_daily_history(late)
+    incremental.write_table(trends.gold_trends(h_old), path)
+    incremental.update_trends(spark, path, h_old, h_new)
+    got = incremental.read_table(spark, path, schemas.TRENDS_COLUMNS)
+    assert _bag(got) == _bag(trends.gold_trends(layers.gold_daily_history(source)))
