@@ -74,12 +74,14 @@ def update_extremes(
     `silver_all` must already include the new rows. Each touched day is
     recomputed over all of its rows, ties included; other days keep theirs.
     """
-    touched = silver_new.where(F.col("data").isNotNull()).select(*PARTITIONS, "data").distinct()
-    recomputed = extremes.gold_extremes(silver_all.join(touched, [*PARTITIONS, "data"], "left_semi"))
+    touched = silver_new.where(F.col("data").isNotNull()).select(*PARTITIONS, "data").distinct().cache()
     months = touched.select(*PARTITIONS).distinct()
+    in_months = silver_all.where(_partition_predicate(months))
+    recomputed = extremes.gold_extremes(in_months.join(touched, [*PARTITIONS, "data"], "left_semi"))
     current = read_table(spark, path, schemas.EXTREMES_COLUMNS)
     kept = _in_partitions(current, months).join(touched.select("data"), "data", "left_anti")
     replace_partitions(spark, kept.select(*schemas.EXTREMES_COLUMNS).unionByName(recomputed), path)
+    touched.unpersist()
 
 
 def update_trends(
