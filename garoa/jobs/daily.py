@@ -107,6 +107,12 @@ def wet_spells(spark: SparkSession, folder: str) -> DataFrame:
     return reports.wet_spells(layers.gold_daily_history(raw_daily(spark, folder)))
 
 
+def gust_alerts_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Days with a gust of 60 km/h or more per location, with alert days in the last 30 days."""
+    silver = layers.silver_daily(raw_daily(spark, folder), fill_missing=False)
+    return reports.gust_alerts_daily(silver)
+
+
 def temp_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate p10/p50/p90 of the daily maximum per state and month."""
     return reports.temp_quantiles_approx(layers.gold_daily_history(raw_daily(spark, folder)))
@@ -411,3 +417,19 @@ FROM b
 WINDOW w7 AS (PARTITION BY codigo_ibge ORDER BY data NULLS FIRST ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
        w30 AS (PARTITION BY codigo_ibge ORDER BY data NULLS FIRST ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
 """
+
+GUST_ALERTS_DAILY_SQL = """
+WITH d AS (
+  SELECT codigo_ibge, CAST(data AS DATE) AS data, max(rajadas_vento_max_kmh) AS rajada_max_kmh
+  FROM clima_diario_bruto
+  WHERE regexp_full_match(data, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(data AS DATE) IS NOT NULL
+  GROUP BY ALL
+),
+f AS (
+  SELECT *, CASE WHEN rajada_max_kmh >= 60 THEN 1 ELSE 0 END AS alert FROM d
+)
+SELECT codigo_ibge, data, rajada_max_kmh,
+       CAST(sum(alert) OVER (PARTITION BY codigo_ibge ORDER BY data
+            RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW) AS BIGINT) AS alertas_30d
+FROM f QUALIFY alert = 1
+"""

@@ -268,3 +268,28 @@ def weather_code_monthly(silver: DataFrame) -> DataFrame:
         .groupBy("codigo_ibge", "ano", "mes", "codigo_tempo_wmo")
         .agg(F.count("*").alias("dias"))
     )
+
+
+def gust_alerts_daily(silver: DataFrame, threshold_kmh: float = 60.0, days: int = 30) -> DataFrame:
+    """Days on which a location's strongest gust reached `threshold_kmh`, with the alert
+    days of that location in the trailing `days` calendar days (the day included).
+
+    Rows are reduced to one per (location, day) first, so the calendar window
+    only sorts a location's days; missing gusts never raise an alert.
+    """
+    per_day = (
+        _dated(silver)
+        .groupBy("codigo_ibge", "data")
+        .agg(F.max("rajadas_vento_max_kmh").alias("rajada_max_kmh"))
+        .withColumn("__alert", (F.col("rajada_max_kmh") >= threshold_kmh).cast("int"))
+    )
+    trailing = (
+        Window.partitionBy("codigo_ibge")
+        .orderBy(F.unix_date("data"))
+        .rangeBetween(-(days - 1), Window.currentRow)
+    )
+    return (
+        per_day.withColumn("alertas_30d", F.sum("__alert").over(trailing).cast("bigint"))
+        .where(F.col("__alert") == 1)
+        .select("codigo_ibge", "data", "rajada_max_kmh", "alertas_30d")
+    )
