@@ -86,6 +86,11 @@ def state_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.state_daily_summary(layers.gold_daily_history(raw_daily(spark, folder)))
 
 
+def state_monthly_climate(spark: SparkSession, folder: str) -> DataFrame:
+    """State-level monthly summary of locations, temperatures, rain and rainy share."""
+    return reports.state_monthly_climate(layers.gold_daily_history(raw_daily(spark, folder)))
+
+
 def hottest_locations_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The five hottest locations of each day, ties sharing a rank."""
     latest = dedup.silver_daily_latest(layers.silver_daily(raw_daily(spark, folder)))
@@ -433,3 +438,12 @@ SELECT codigo_ibge, data, rajada_max_kmh,
             RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW) AS BIGINT) AS alertas_30d
 FROM f QUALIFY alert = 1
 """
+
+STATE_MONTHLY_CLIMATE_SQL = f"""
+SELECT uf, ano, mes, count(DISTINCT codigo_ibge) AS locais, count(*) AS linhas,
+       avg(temp_max_c) AS temp_max_media, max(temp_max_c) AS temp_max_maior,
+       min(temp_min_c) AS temp_min_menor, sum(chuva_mm) AS chuva_total,
+       sum(teve_chuva) / count(*) AS fracao_dias_chuva
+FROM ({GOLD_DAILY_HISTORY_SQL}) WHERE data IS NOT NULL
+GROUP BY uf, ano, mes
+"""

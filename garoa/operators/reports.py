@@ -293,3 +293,33 @@ def gust_alerts_daily(silver: DataFrame, threshold_kmh: float = 60.0, days: int
         .where(F.col("__alert") == 1)
         .select("codigo_ibge", "data", "rajada_max_kmh", "alertas_30d")
     )
+
+
+def state_monthly_climate(history: DataFrame) -> DataFrame:
+    """Per state and month: locations reporting, location-days, temperatures, rain and rainy share.
+
+    A null state is a group of its own. Locations are counted in two grouped
+    steps (location within state-month, then state-month), not COUNT(DISTINCT).
+    """
+    per_loc = (
+        _dated(history)
+        .groupBy("uf", "ano", "mes", "codigo_ibge")
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("temp_max_c").alias("s_tmax"),
+            F.count("temp_max_c").alias("n_tmax"),
+            F.max("temp_max_c").alias("tmax"),
+            F.min("temp_min_c").alias("tmin"),
+            F.sum("chuva_mm").alias("s_chuva"),
+            F.sum("teve_chuva").alias("wet"),
+        )
+    )
+    return per_loc.groupBy("uf", "ano", "mes").agg(
+        F.count("codigo_ibge").alias("locais"),
+        F.sum("n").alias("linhas"),
+        (F.sum("s_tmax") / F.sum("n_tmax")).alias("temp_max_media"),
+        F.max("tmax").alias("temp_max_maior"),
+        F.min("tmin").alias("temp_min_menor"),
+        F.sum("s_chuva").alias("chuva_total"),
+        (F.sum("wet") / F.sum("n")).alias("fracao_dias_chuva"),
+    )

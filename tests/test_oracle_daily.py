@@ -20,6 +20,7 @@ CASES = [
     ("dry_spells", daily.DRY_SPELLS_SQL),
     ("wet_spells", daily.WET_SPELLS_SQL),
     ("gust_alerts_daily", daily.GUST_ALERTS_DAILY_SQL),
+    ("state_monthly_climate", daily.STATE_MONTHLY_CLIMATE_SQL),
     ("validate_daily_rows", daily.VALIDATE_DAILY_ROWS_SQL),
     ("duplicate_keys_report", daily.DUPLICATE_KEYS_REPORT_SQL),
     ("coverage_gaps", daily.COVERAGE_GAPS_SQL),
