@@ -166,7 +166,21 @@ _STATE_CASE = (
     + " END"
 )
 
-SILVER_DAILY_SQL = f"""
+def _silver_daily_sql(fill: bool) -> str:
+    """Silver daily as a statement; `fill` turns missing measures into 0."""
+
+    def measure(name: str) -> str:
+        return f"coalesce({name}, 0) AS {name}" if fill else f"{name}"
+
+    measures = ",\n    ".join(
+        measure(c)
+        for c in (
+            "temp_max_c", "temp_min_c", "sensacao_termica_max_c", "sensacao_termica_min_c",
+            "precipitacao_total_mm", "chuva_mm", "neve_mm", "vento_velocidade_max_kmh",
+            "rajadas_vento_max_kmh", "vento_direcao_dominante_graus", "radiacao_solar_mj_m2",
+        )
+    )
+    return f"""
 SELECT data, codigo_ibge, municipio, uf, latitude, longitude,
        temp_max_c, temp_min_c, sensacao_termica_max_c, sensacao_termica_min_c,
        precipitacao_total_mm, chuva_mm, neve_mm, vento_velocidade_max_kmh,
@@ -179,20 +193,15 @@ FROM (
     CASE WHEN regexp_full_match(data, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
          THEN try_cast(data AS DATE) END AS data,
     codigo_ibge, upper(nome) AS municipio, {_STATE_CASE} AS uf, latitude, longitude,
-    coalesce(temp_max_c, 0) AS temp_max_c, coalesce(temp_min_c, 0) AS temp_min_c,
-    coalesce(sensacao_termica_max_c, 0) AS sensacao_termica_max_c,
-    coalesce(sensacao_termica_min_c, 0) AS sensacao_termica_min_c,
-    coalesce(precipitacao_total_mm, 0) AS precipitacao_total_mm,
-    coalesce(chuva_mm, 0) AS chuva_mm, coalesce(neve_mm, 0) AS neve_mm,
-    coalesce(vento_velocidade_max_kmh, 0) AS vento_velocidade_max_kmh,
-    coalesce(rajadas_vento_max_kmh, 0) AS rajadas_vento_max_kmh,
-    coalesce(vento_direcao_dominante_graus, 0) AS vento_direcao_dominante_graus,
-    coalesce(radiacao_solar_mj_m2, 0) AS radiacao_solar_mj_m2,
+    {measures},
     CAST(trunc(codigo_tempo_wmo) AS INTEGER) AS codigo_tempo_wmo
   FROM clima_diario_bruto
 )
 """
 
+
+SILVER_DAILY_SQL = _silver_daily_sql(fill=True)
+
 GOLD_DAILY_HISTORY_SQL = f"""
 SELECT *,
   temp_max_c - temp_min_c AS amplitude_termica_c,
@@ -447,3 +456,22 @@ SELECT uf, ano, mes, count(DISTINCT codigo_ibge) AS locais, count(*) AS linhas,
 FROM ({GOLD_DAILY_HISTORY_SQL}) WHERE data IS NOT NULL
 GROUP BY uf, ano, mes
 """
+
+# Silver with nulls kept, then the history derivations, null when their input is null.
+_SILVER_DAILY_NULLS_SQL = _silver_daily_sql(fill=False)
+
+GOLD_DAILY_HISTORY_NULLS_KEPT_SQL = f"""
+SELECT *,
+  temp_max_c - temp_min_c AS amplitude_termica_c,
+  (sensacao_termica_max_c + sensacao_termica_min_c) / 2 AS sensacao_termica_media_c,
+  CASE WHEN chuva_mm > 0 THEN 1 WHEN chuva_mm IS NOT NULL THEN 0 END AS teve_chuva,
+  CASE WHEN precipitacao_total_mm <= 5 THEN 'baixa'
+       WHEN precipitacao_total_mm <= 20 THEN 'moderada'
+       WHEN precipitacao_total_mm IS NOT NULL THEN 'alta' END AS classificacao_chuva,
+  CASE WHEN temp_max_c < 18 THEN 'frio'
+       WHEN temp_max_c BETWEEN 18 AND 30 THEN 'agradavel'
+       WHEN temp_max_c > 30 AND temp_max_c <= 35 THEN 'quente'
+       WHEN temp_max_c IS NOT NULL THEN 'muito_quente' END AS classificacao_temperatura,
+  radiacao_solar_mj_m2 * 0.2778 AS radiacao_solar_kwh_m2
+FROM ({_SILVER_DAILY_NULLS_SQL})
+"""

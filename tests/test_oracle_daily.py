@@ -8,6 +8,7 @@ from tests.oracle import assert_same
 CASES = [
     ("silver_daily", daily.SILVER_DAILY_SQL),
     ("gold_daily_history", daily.GOLD_DAILY_HISTORY_SQL),
+    ("gold_daily_history_nulls_kept", daily.GOLD_DAILY_HISTORY_NULLS_KEPT_SQL),
     ("gold_extremes", daily.GOLD_EXTREMES_SQL),
     ("state_extremes", daily.STATE_EXTREMES_SQL),
     ("monthly_extremes", daily.MONTHLY_EXTREMES_SQL),
