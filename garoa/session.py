@@ -7,7 +7,6 @@ measured, skewed shuffle partitions are split, and tiny partitions are merged.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,15 +51,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
-    if not root and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no shared storage to name; its own
-        # scratch folder is reachable by every task of that machine.
-        root = tempfile.mkdtemp(prefix="garoa-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        # Without the setting, the warehouse is the one folder that the session
+        # already expects every task to reach.
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
     return root.rstrip("/")
 
 
