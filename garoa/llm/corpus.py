@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from garoa.session import work_dir
 from garoa.sources.tables import table_path
@@ -22,14 +23,15 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "documents"))
 
 
-def settle(df: DataFrame, name: str) -> DataFrame:
+def settle(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """`df` written once to the shared working folder and read back.
 
     Cuts the lineage: later steps reread the table instead of computing it
-    again, and a lost executor costs only the tasks it was running.
+    again, and a lost executor costs only the tasks it was running. `by` names a
+    column of few values that later steps select by.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").parquet(path, partitionBy=by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -91,7 +93,7 @@ def _words_each(texts: pa.Array) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(starts)])[ends])
 
 
-@F.arrow_udf("bigint")
+@F.arrow_udf(LongType())
 def count_words(texts: pa.Array) -> pa.Array:
     """Runs of anything but ASCII white space; null texts have none."""
     counts = [np.zeros(0, np.int64), *(_words_each(part) for _, part in text_slices(texts))]

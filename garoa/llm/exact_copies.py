@@ -25,6 +25,8 @@ def common_digests(rows: DataFrame, counters: int = COUNTERS) -> DataFrame:
     merged = (
         rows.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("part"))
         .agg(F.expr(f"approx_top_k_accumulate(digest, {counters})").alias("sketch"))
+        # A key, because a combined sketch can't start from tasks without rows.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"))
     )
     return merged.select(F.expr(f"inline(approx_top_k_estimate(sketch, {counters}))")).select(

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from garoa.llm import corpus
 from garoa.llm.corpus import text_slices
@@ -78,7 +79,7 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
     return out.astype(np.int64)
 
 
-@F.arrow_udf("bigint")
+@F.arrow_udf(LongType())
 def _block_of(slot: pa.Array, blocks: pa.Array, source: pa.Array) -> pa.Array:
     slot, blocks, source = (x.to_numpy(zero_copy_only=False) for x in (slot, blocks, source))
     key = (source * 64 + slot // blocks).astype(np.uint64) * np.uint64(0xD1B54A32D192ED03)

@@ -16,6 +16,7 @@ from collections import Counter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from garoa.llm import corpus
 
@@ -87,7 +88,7 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
 _FOUND = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
-@F.arrow_udf("array<struct<kind: string, start: bigint, end: bigint>>")
+@F.arrow_udf(ArrayType(StructType().add("kind", StringType()).add("start", LongType()).add("end", LongType())))
 def secret_spans(texts: pa.Array) -> pa.Array:
     """Findings of each text by start, then kind; code points, end exclusive. Null and empty texts have none."""
     return pa.array(
