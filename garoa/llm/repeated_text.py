@@ -3,8 +3,9 @@
 A suffix array over a whole corpus can't be built in one place, so texts are cut
 into passages such that equal strings meet. For every string of `LENGTH` bytes,
 the smallest hash among its short substrings depends on the string alone.
-Neighbouring strings mostly share it, and they travel together as one passage,
-to the block that this hash names. Passages that are identical are settled at
+Neighbouring strings mostly share it, and make one passage. First the hashes alone
+are shuffled, to find those that several documents have; then only passages with
+such a hash travel, to the block that it names. Passages that are identical are settled at
 once: the smallest document keeps its copy.
 
 Within a block, the suffixes of the passages left, in document order, are sorted
@@ -17,25 +18,25 @@ exists there. This is the longest-previous-factor rule for factors of at least
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from garoa.llm import corpus
-from garoa.llm.corpus import text_bytes, text_slices
+from garoa.llm.corpus import text_bytes
 
 LENGTH = 50
 #: Bytes of the substrings whose smallest hash sorts strings into blocks.
 ANCHOR = 16
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Suffixes sorted at once.
 SORTED = 400_000
 
-PASSAGES = "block int, ids binary, ties binary, starts binary, counts binary, keys binary, texts binary"
-SPANS = "part int, ids binary, ties binary, starts binary, ends binary"
+ANCHORS = "part int, block int, keys binary, several binary"
+SHARED = "part int, block int, keys binary"
+PASSAGES = "part int, block int, ids binary, docs binary, starts binary, counts binary, keys binary, texts binary"
+SPANS = "part int, docs binary, starts binary, ends binary"
 
 
 def _eights(data: np.ndarray) -> np.ndarray:
@@ -83,65 +84,114 @@ def _smallest_owner(codes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return low[codes]
 
 
+def _sorted_texts(docs: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The documents of a part in a fixed order, with their bytes in a row and where each starts."""
+    docs = docs.sort_by([("id", "ascending"), ("tie", "ascending")]).combine_chunks()
+    texts = docs["text"].combine_chunks()
+    data, ends = text_bytes(texts if isinstance(texts, pa.Array) else pa.array([], pa.string()))
+    return docs, data, ends
+
+
+def _runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, number of strings, document and anchor of each run of strings with the same anchor."""
+    low = smallest_anchors(data)
+    doc = np.repeat(np.arange(len(ends) - 1, dtype=np.int32), np.diff(ends))[: len(low)]
+    whole = np.arange(len(low)) + LENGTH <= ends[doc + 1]
+    new = np.ones(len(low), bool)
+    new[1:] = (low[1:] != low[:-1]) | (doc[1:] != doc[:-1]) | (whole[1:] != whole[:-1])
+    starts = np.flatnonzero(new)
+    counts = np.diff(starts, append=len(low))
+    real = whole[starts]
+    starts, counts = starts[real], counts[real]
+    return starts, counts, doc[starts], low[starts]
+
+
+def _placed(anchors: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The block of each anchor, and what tells it apart there."""
+    return (anchors % np.uint64(blocks)).astype(np.int32), (anchors >> np.uint64(32)).astype(np.uint32)
+
+
+def _list_anchors(blocks: int):
+    """The anchors of a part, and whether several of its documents have them."""
+
+    def make(docs: pa.Table) -> pa.Table:
+        part = docs["part"][0].as_py()
+        docs, data, ends = _sorted_texts(docs)
+        _, _, doc, anchors = _runs(data, ends)
+        ids = docs["id"].to_numpy()[doc]
+        order = np.argsort(anchors, kind="stable")
+        known, first = np.unique(anchors[order], return_index=True)
+        several = np.minimum.reduceat(ids[order], first) < np.maximum.reduceat(ids[order], first) if len(known) else known
+        block, key = _placed(known, blocks)
+        order = np.argsort(block, kind="stable")
+        edges = np.searchsorted(block[order], np.arange(blocks + 1))
+        rows = [
+            {"part": part, "block": b, "keys": key[own].tobytes(), "several": several[own].astype(bool).tobytes()}
+            for b in np.flatnonzero(np.diff(edges)).tolist()
+            for own in [order[edges[b] : edges[b + 1]]]
+        ]
+        return pa.Table.from_pylist(rows, schema=_anchor_type)
+
+    return make
+
+
+def _find_shared(table: pa.Table) -> pa.Table:
+    """Of the anchors of one block, those that more than one document has, for each part."""
+    parts = [np.frombuffer(x, np.uint32) for x in table["keys"].to_pylist()]
+    several = np.concatenate([np.frombuffer(x, bool) for x in table["several"].to_pylist()])
+    _, code, found = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+    found[code[several]] = 2
+    shared = np.split(found[code] > 1, np.cumsum([len(x) for x in parts])[:-1])
+    keys = [own[hit].tobytes() for own, hit in zip(parts, shared)]
+    return pa.table({"part": table["part"], "block": table["block"], "keys": pa.array(keys, pa.binary())})
+
+
 def _cut(blocks: int):
-    """Texts as passages sorted into blocks; further copies inside the task travel without their text."""
-
-    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn = 0
-        for batch in batches:
-            for first, texts in text_slices(batch["text"]):
-                data, ends = text_bytes(texts)
-                low = smallest_anchors(data)
-                if not len(low):
-                    continue
-                doc = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(ends))[: len(low)]
-                whole = np.arange(len(low)) + LENGTH <= ends[doc + 1]
-                new = np.ones(len(low), bool)
-                new[1:] = (low[1:] != low[:-1]) | (doc[1:] != doc[:-1]) | (whole[1:] != whole[:-1])
-                starts = np.flatnonzero(new)
-                counts = np.diff(starts, append=len(low))
-                real = whole[starts]
-                starts, counts = starts[real], counts[real]
-                doc, key = doc[starts], low[starts]
-                order = np.argsort(key % np.uint64(blocks), kind="stable")
-                starts, counts, doc, key = starts[order], counts[order], doc[order], key[order]
-                sizes = counts + LENGTH - 1
-                passages = _gather(data, starts, sizes)
-                ids = batch["id"].slice(first, len(texts)).to_numpy()[doc]
-                ties = batch["tie"].slice(first, len(texts)).to_numpy()[doc]
-                at = (starts - ends[doc]).astype(np.int32)
-                codes = _pieces(passages, sizes).dictionary_encode().indices.to_numpy()
-                later = ids > _smallest_owner(codes, ids)
-                block = (key % np.uint64(blocks)).astype(np.int32)
-                key = (key >> np.uint64(32)).astype(np.uint32)
-                edges = np.searchsorted(block, np.arange(blocks + 1))
-                offsets = np.concatenate([[0], np.cumsum(sizes)])
-                stay = np.repeat(~later, sizes)
-                rows = []
-                for b in np.flatnonzero(np.diff(edges)).tolist():
-                    own = slice(edges[b], edges[b + 1])
-                    keep = ~later[own]
-                    text = slice(offsets[own.start], offsets[own.stop])
-                    rows.append(_row(b, [x[own][keep] for x in (ids, ties, at, counts, key)], passages[text][stay[text]]))
-                if later.any():
-                    turn += 1
-                    settled = [x[later] for x in (ids, ties, at, counts, key)]
-                    rows.append(_row((int(ids[0]) + turn) % blocks, settled, passages[:0]))
-                yield pa.RecordBatch.from_pylist(rows, schema=_passage_type)
+    """Passages of a part that others may have too; further copies inside the part travel without their text."""
+
+    def make(docs: pa.Table, shared: pa.Table) -> pa.Table:
+        if not docs.num_rows or not shared.num_rows:
+            return _passage_type.empty_table()
+        part = docs["part"][0].as_py()
+        docs, data, ends = _sorted_texts(docs)
+        starts, counts, doc, anchors = _runs(data, ends)
+        block, key = _placed(anchors, blocks)
+        full = block.astype(np.uint64) << np.uint64(32) | key
+        wanted = [
+            np.frombuffer(k, np.uint32) | np.uint64(b) << np.uint64(32)
+            for b, k in zip(shared["block"].to_pylist(), shared["keys"].to_pylist())
+        ]
+        own = np.flatnonzero(np.isin(full, np.concatenate(wanted)))
+        own = own[np.argsort(block[own], kind="stable")]
+        starts, counts, doc, block, key = (x[own] for x in (starts, counts, doc, block, key))
+        sizes = counts + LENGTH - 1
+        passages = _gather(data, starts, sizes)
+        ids = docs["id"].to_numpy()[doc]
+        codes = _pieces(passages, sizes).dictionary_encode().indices.to_numpy()
+        later = ids > _smallest_owner(codes, ids)
+        edges, offsets = np.searchsorted(block, np.arange(blocks + 1)), np.concatenate([[0], np.cumsum(sizes)])
+        values, stay, rows = (ids, doc, starts - ends[doc], counts, key), np.repeat(~later, sizes), []
+        for b in np.flatnonzero(np.diff(edges)).tolist():
+            inside = slice(edges[b], edges[b + 1])
+            text = slice(offsets[inside.start], offsets[inside.stop])
+            rows.append(_row(part, b, [x[inside][~later[inside]] for x in values], passages[text][stay[text]]))
+        if later.any():
+            rows.append(_row(part, part, [x[later] for x in values], passages[:0]))
+        return pa.Table.from_pylist(rows, schema=_passage_type)
 
     return make
 
 
-_names = ["ids", "ties", "starts", "counts", "keys"]
-_kinds = (np.int64, np.int64, np.int32, np.int32, np.uint32)
-_passage_type = pa.schema([("block", pa.int32())] + [(n, pa.binary()) for n in [*_names, "texts"]])
-_span_type = pa.schema([("part", pa.int32())] + [(n, pa.binary()) for n in ["ids", "ties", "starts", "ends"]])
+_names = ["ids", "docs", "starts", "counts", "keys"]
+_kinds = (np.int64, np.int32, np.int32, np.int32, np.uint32)
+_anchor_type = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("keys", pa.binary()), ("several", pa.binary())])
+_passage_type = pa.schema([("part", pa.int32()), ("block", pa.int32())] + [(n, pa.binary()) for n in [*_names, "texts"]])
+_span_type = pa.schema([("part", pa.int32())] + [(n, pa.binary()) for n in ["docs", "starts", "ends"]])
 
 
-def _row(block: int, values: list[np.ndarray], texts: np.ndarray) -> dict:
-    return {"block": block, "texts": texts.tobytes()} | {
-        n: v.astype(k).tobytes() for n, v, k in zip(_names, values, _kinds)
-    }
+def _row(part: int, block: int, values: list[np.ndarray], texts: np.ndarray) -> dict:
+    columns = {n: v.astype(k).tobytes() for n, v, k in zip(_names, values, _kinds)}
+    return {"part": part, "block": block, "texts": texts.tobytes()} | columns
 
 
 def matched_before(data: np.ndarray, suffixes: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -171,93 +221,71 @@ def matched_before(data: np.ndarray, suffixes: np.ndarray, owner: np.ndarray) ->
     return out
 
 
-def _compare(parts: int):
-    """Spans of one block of passages that an earlier document has, sorted into parts by document."""
+def _joined(rows: list[dict]) -> list[np.ndarray]:
+    """The values of all rows, and the part that each comes from."""
+    values = [np.concatenate([np.zeros(0, k), *(np.frombuffer(r[n], k) for r in rows)]) for n, k in zip(_names, _kinds)]
+    return [*values, np.repeat([r["part"] for r in rows], [len(r["docs"]) // 4 for r in rows]).astype(np.int32)]
 
-    def make(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        read = lambda name, kind, own: np.concatenate([np.zeros(0, kind), *(np.frombuffer(r[name], kind) for r in own)])
-        settled = [r for r in rows if not r["texts"]]
-        ids, ties, starts, counts, _ = (read(n, k, settled) for n, k in zip(_names, _kinds))
-        found = [(ids, ties, starts, starts + counts + LENGTH - 1)]
-        open_ = [r for r in rows if r["texts"]]
-        del rows
-        if open_:
-            ids, ties, starts, counts, keys = (read(n, k, open_) for n, k in zip(_names, _kinds))
-            data, sizes = read("texts", np.uint8, open_), counts + LENGTH - 1
-            del open_
-            codes = _pieces(data, sizes).dictionary_encode().indices.to_numpy()
-            later = ids > _smallest_owner(codes, ids)
-            found.append((ids[later], ties[later], starts[later], (starts + sizes)[later]))
-            # Passages left meet where they share an anchor; one without company has no earlier match.
-            offsets = np.cumsum(sizes, dtype=np.int64) - sizes
-            left = np.flatnonzero(~later)
-            _, group, members = np.unique(keys[left], return_inverse=True, return_counts=True)
-            left = left[members[group] > 1]
-            left = left[np.argsort(ids[left], kind="stable")]
-            n = counts[left].astype(np.int64)
-            inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            passage = np.repeat(left, n)
-            hit = matched_before(data, offsets[passage] + inside, ids[passage])
-            edge = np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8))
-            edge = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1) - 1
-            cuts = np.flatnonzero(hit[1:] & hit[:-1] & (passage[1:] != passage[:-1]))
-            begin, end = np.sort(np.concatenate([edge[0], cuts + 1])), np.sort(np.concatenate([edge[1], cuts]))
-            own = passage[begin]
-            found.append((ids[own], ties[own], starts[own] + inside[begin], starts[own] + inside[end] + LENGTH))
-        ids, ties, starts, ends = (np.concatenate(x) for x in zip(*found))
-        part = _part(ids, parts)
-        order = np.lexsort((starts, ids, part))
-        edges = np.searchsorted(part[order], np.arange(parts + 1))
-        out = []
-        for k in np.flatnonzero(np.diff(edges)).tolist():
-            own = order[edges[k] : edges[k + 1]]
-            out.append(
-                {
-                    "part": k, "ids": ids[own].tobytes(), "ties": ties[own].tobytes(),
-                    "starts": starts[own].astype(np.int32).tobytes(), "ends": ends[own].astype(np.int32).tobytes(),
-                }
-            )
-        return pa.Table.from_pylist(out, schema=_span_type)
-
-    return make
 
-
-def _part(ids: np.ndarray, parts: int) -> np.ndarray:
-    return (_mix(ids.view(np.uint64)) >> np.uint64(33)).astype(np.int64) % parts
+def _compare(table: pa.Table) -> pa.Table:
+    """Spans of one block of passages that an earlier document has, by part."""
+    rows = table.to_pylist()
+    _, docs, starts, counts, _, part = _joined([r for r in rows if not r["texts"]])
+    found = [(part, docs, starts, starts + counts + LENGTH - 1)]
+    rows = [r for r in rows if r["texts"]]
+    if rows:
+        ids, docs, starts, counts, keys, part = _joined(rows)
+        data, sizes = np.concatenate([np.frombuffer(r["texts"], np.uint8) for r in rows]), counts + LENGTH - 1
+        del rows
+        codes = _pieces(data, sizes).dictionary_encode().indices.to_numpy()
+        later = ids > _smallest_owner(codes, ids)
+        found.append((part[later], docs[later], starts[later], (starts + sizes)[later]))
+        # Other passages meet where they share an anchor; one without company has no earlier match.
+        offsets = np.cumsum(sizes, dtype=np.int64) - sizes
+        left = np.flatnonzero(~later)
+        _, group, members = np.unique(keys[left], return_inverse=True, return_counts=True)
+        left = left[members[group] > 1]
+        left = left[np.argsort(ids[left], kind="stable")]
+        n = counts[left].astype(np.int64)
+        inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        passage = np.repeat(left, n)
+        hit = matched_before(data, offsets[passage] + inside, ids[passage])
+        edge = np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8))
+        cuts = np.flatnonzero(hit[1:] & hit[:-1] & (passage[1:] != passage[:-1]))
+        begin = np.sort(np.concatenate([np.flatnonzero(edge == 1), cuts + 1]))
+        end = np.sort(np.concatenate([np.flatnonzero(edge == -1) - 1, cuts]))
+        own = passage[begin]
+        found.append((part[own], docs[own], starts[own] + inside[begin], starts[own] + inside[end] + LENGTH))
+    part, *values = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(part, kind="stable")
+    known, first = np.unique(part[order], return_index=True)
+    return pa.Table.from_pylist(
+        [
+            {"part": p} | {n: v[own].astype(np.int32).tobytes() for n, v in zip(("docs", "starts", "ends"), values)}
+            for p, own in zip(known.tolist(), np.split(order, first[1:]))
+        ],
+        schema=_span_type,
+    )
 
 
 def _remove(docs: pa.Table, spans: pa.Table) -> pa.Table:
     """Texts of one part without the bytes that any span covers."""
-    texts = docs["text"].combine_chunks()
-    texts = texts if isinstance(texts, pa.Array) else pa.array([], pa.string())
-    data, ends = text_bytes(texts)
-    known = np.stack([docs["id"].to_numpy(), docs["tie"].to_numpy()], 1)
+    docs, data, ends = _sorted_texts(docs)
     cover = np.zeros(len(data) + 1, np.int32)
-    read = lambda name, kind: np.concatenate(
-        [np.zeros(0, kind), *(np.frombuffer(x, kind) for x in spans[name].to_pylist())]
-    )
-    owners = np.stack([read("ids", np.int64), read("ties", np.int64)], 1)
-    if len(owners) and len(known):
-        _, code = np.unique(np.concatenate([known, owners]), axis=0, return_inverse=True)
-        code = code.ravel()
-        order = np.argsort(code[len(known) :], kind="stable")
-        owner = code[len(known) :][order]
-        starts, stops = read("starts", np.int32)[order], read("ends", np.int32)[order]
-        for row, own in enumerate(code[: len(known)].tolist()):  # rows that repeat have the same spans
-            a, b = np.searchsorted(owner, [own, own + 1])
-            np.add.at(cover, ends[row] + starts[a:b], 1)
-            np.add.at(cover, ends[row] + stops[a:b], -1)
+    for row in spans.to_pylist():
+        doc, start, end = (np.frombuffer(row[n], np.int32) for n in ("docs", "starts", "ends"))
+        np.add.at(cover, ends[doc] + start, 1)
+        np.add.at(cover, ends[doc] + end, -1)
     gone = np.cumsum(cover[:-1]) > 0
     opens = gone.copy()
     opens[1:] &= ~gone[:-1]
     first = ends[:-1][np.diff(ends) > 0]
     opens[first] = gone[first]
-    total = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[ends])
+    removed, runs = (np.diff(np.concatenate([[0], np.cumsum(x)])[ends]) for x in (gone, opens))
     kept = [data[a:b][~gone[a:b]].tobytes() for a, b in zip(ends, ends[1:])]
     return pa.table(
         {
-            "doc_id": docs["doc_id"], "n_bytes": np.diff(ends), "n_removed": total(gone), "n_spans": total(opens),
+            "doc_id": docs["doc_id"], "n_bytes": np.diff(ends), "n_removed": removed, "n_spans": runs,
             "kept": pa.array(kept, pa.binary()),
         }
     )
@@ -275,22 +303,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     share an id don't remove each other's text. Further columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(
-        "doc_id", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), F.xxhash64(text).alias("tie"), text.alias("text")
-    )
-    blocks = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
-    passages = rows.select("id", "tie", "text").mapInArrow(_cut(blocks), PASSAGES)
-    spans = passages.groupBy("block").applyInArrow(_compare(blocks), SPANS)
-    placed = rows.mapInArrow(_placed(blocks), "doc_id bigint, id bigint, tie bigint, text string, part int")
-    return placed.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(_remove, KEPT)
-
-
-def _placed(parts: int):
-    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("part", pa.array(_part(batch["id"].to_numpy(), parts), pa.int32()))
-
-    return make
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = 1 + size // BLOCK_BYTES
+    last = F.lit((1 << 63) - 1)
+    rows = docs.select("doc_id", F.coalesce("doc_id", last).alias("id"), F.xxhash64(text).alias("tie"), text.alias("text"))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+    # Each step below groups these rows in the same way, so Spark shuffles the texts once.
+    parts = rows.groupBy("part")
+    anchors = parts.applyInArrow(_list_anchors(blocks), ANCHORS).groupBy("block").applyInArrow(_find_shared, SHARED)
+    passages = parts.cogroup(anchors.groupBy("part")).applyInArrow(_cut(blocks), PASSAGES)
+    spans = passages.groupBy("block").applyInArrow(_compare, SPANS)
+    return parts.cogroup(spans.groupBy("part")).applyInArrow(_remove, KEPT)
 
 
 def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
