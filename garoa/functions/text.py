@@ -8,15 +8,22 @@ from pyspark.sql import types as T
 
 
 def _plain_decimal(c: Column) -> Column:
-    """A double in plain decimal notation (no exponent), trailing zeros trimmed, '.0' kept.
+    """A double in plain decimal notation (no exponent), with at least one digit after the point.
 
-    The JVM switches to scientific notation below 1e-3 and from 1e7 on
-    (1.0E-4, 1.23456789E8); going through an exact decimal of the same digits
-    spells those values out instead.
+    The JVM switches to scientific notation below 1e-3 and from 1e7 on (1.0E-4,
+    1.23456789E8). The same digits are written out around the point, so every
+    finite value reads back unchanged.
     """
-    digits = c.cast("string").try_cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(digits, r"0+$", "")
-    return F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
+    text = F.abs(c).cast("string")
+    digits = F.regexp_replace(F.replace(F.substring_index(text, "E", 1), F.lit("."), F.lit("")), "0+$", "")
+    shift = F.substring_index(text, "E", -1).cast("int") + 1  # digits before the point
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -shift), digits)
+    rest = F.substr(digits, shift + 1)
+    large = F.concat(
+        F.rpad(digits, shift, F.lit("0")), F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest)
+    )
+    plain = F.when(shift <= 0, small).otherwise(large)
+    return F.when(c < 0, F.concat(F.lit("-"), plain)).otherwise(plain)
 
 
 def as_text(c: Column | str, dtype: T.DataType | None = None) -> Column:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from garoa.jobs import daily, hourly
 from garoa.session import work_dir
 from garoa.streaming import medallion
 from garoa.streaming.medallion import Layout
@@ -75,13 +76,32 @@ def hourly_stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, layout, "gold", "clima_horario_analitico", "gold_hourly")
 
 
+def gold_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of national daily extremes, rebuilt, stored by month and registered."""
+    return _published(spark, daily.gold_extremes(spark, folder), "clima_extremos")
+
+
+def gold_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of rolling trends per location, rebuilt, stored by month and registered."""
+    return _published(spark, daily.gold_trends(spark, folder), "clima_tendencias")
+
+
+def gold_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of hourly analytics, rebuilt, stored by month and registered."""
+    return _published(spark, hourly.gold_hourly(spark, folder), "clima_horario_analitico")
+
+
+def _published(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    return medallion.publish_batch_table(spark, rows, Layout(work_dir(spark, name)), name, DATABASE)
+
+
 def refresh_batch_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Streams both feeds, then rebuilds extremes, trends and hourly analytics in order.
 
     Returns the row count of every table of the refreshed layout.
     """
     root = work_dir(spark, "medallion")
-    layout = medallion.refresh_daily(spark, folder, root, DAILY_FILES)
-    medallion.refresh_hourly(spark, folder, root, HOURLY_FILES)
-    medallion.rebuild_batch_tables(spark, layout)
+    layout = medallion.refresh_daily(spark, folder, root, DAILY_FILES, database=DATABASE)
+    medallion.refresh_hourly(spark, folder, root, HOURLY_FILES, database=DATABASE)
+    medallion.rebuild_batch_tables(spark, layout, DATABASE)
     return medallion.table_counts(spark, layout)

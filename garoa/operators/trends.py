@@ -1,10 +1,8 @@
 """Per-location rolling trends over the gold daily history.
 
 Row frames (`gold_trends`) follow the published definition: "7d" and "30d"
-count rows, so frames stretch across gaps. All row-frame windows share one
-partitioning (codigo_ibge), so the plan has a single shuffle; the monthly
-total partitions by (codigo_ibge, ano, mes), which that shuffle already
-satisfies.
+count rows, so frames stretch across gaps. Each location's rows are numbered
+month by month and windowed in blocks of these numbers, whatever their count.
 
 Calendar frames (`gold_trends_calendar`) count days instead. Rows are first
 pre-aggregated per (location, day), so repeated copies of a day never widen a
@@ -13,15 +11,13 @@ window task, and the day-level sums are joined back to the rows.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from garoa import schemas
 
-# A location holding more rows than this is windowed in blocks instead of one task.
-HOT_LOCATION_ROWS = 2_000_000
+# Consecutive rows of one location that are windowed together.
+BLOCK_ROWS = 10_000
 
 
 def _base(history: DataFrame) -> DataFrame:
@@ -30,58 +26,72 @@ def _base(history: DataFrame) -> DataFrame:
     )
 
 
+def _in_blocks(base: DataFrame, block_rows: int, reach: int) -> DataFrame:
+    """Rows with their place in the location's order, dealt into blocks of places.
+
+    `__p` counts from 1. Ranks within a month, plus the rows of earlier months,
+    give the place, so no task needs all rows of a location. The last `reach` rows
+    of a block also join the next one, with `__own` false, where frames look back on them.
+    """
+    month = ["codigo_ibge", "ano", "mes"]
+    in_month = Window.partitionBy(*month)
+    rows = base.select(
+        "*",
+        F.row_number().over(in_month.orderBy(F.col("data").asc_nulls_first())).alias("__nth"),
+        F.sum("chuva_mm").over(in_month).alias("chuva_mes_total"),
+    )
+    earlier = (
+        Window.partitionBy("codigo_ibge")
+        .orderBy(F.col("ano").asc_nulls_first(), F.col("mes").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = (
+        base.groupBy(*month)
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .select(*[F.col(c).alias(f"__{c}") for c in month], F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    )
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in month]
+    placed = rows.join(offsets, same).withColumn("__p", F.col("__before") + F.col("__nth"))
+    block = F.floor((F.col("__p") - 1) / block_rows)
+    last = F.pmod(F.col("__p") - 1, F.lit(block_rows)) >= block_rows - reach
+    return placed.withColumn(
+        "__block", F.explode(F.when(last, F.array(block, block + 1)).otherwise(F.array(block)))
+    ).withColumn("__own", F.col("__block") == block)
+
+
 def gold_trends(
     history: DataFrame,
     short: int = 7,
     long: int = 30,
     carry: tuple[str, ...] = (),
     position: str | None = None,
-    max_location_rows: int | None = HOT_LOCATION_ROWS,
-    block_rows: int = 1_000_000,
-    salt_buckets: int = 1024,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Moving means, trend, rain sums, monthly rain and anomalies over row frames.
 
     `carry` names extra input columns to pass through; `position`, when given,
     names an output column holding each row's 1-based place in its location's
-    order (the same order the frames use).
-
-    Row frames need each location's rows in one order, so the plain plan puts
-    a location in one window task. Its size is checked first with one small
-    aggregate: when some location holds more than `max_location_rows` rows
-    (for instance a flood of copies), the blocked plan is used instead, which
-    bounds every task by `block_rows` whatever the skew. `None` skips the check.
+    order (the same order the frames use). Rows without a location or without a
+    day are kept; the latter come first. `block_rows` must be at least `long`.
     """
-    if max_location_rows is not None:
-        biggest = history.groupBy("codigo_ibge").count().agg(F.max("count")).first()[0] or 0
-        if biggest > max_location_rows:
-            return _gold_trends_blocked(history, short, long, carry, position, block_rows, salt_buckets)
-    by_loc = Window.partitionBy("codigo_ibge").orderBy(F.col("data").asc_nulls_first())
-    w_short = by_loc.rowsBetween(-(short - 1), Window.currentRow)
-    w_long = by_loc.rowsBetween(-(long - 1), Window.currentRow)
-    w_month = Window.partitionBy("codigo_ibge", "ano", "mes")
-
     base = history.select(*schemas.TRENDS_BASE_COLUMNS, *carry).withColumn(
         "temp_media", (F.col("temp_max_c") + F.col("temp_min_c")) / 2
     )
-    extra = [F.row_number().over(by_loc).alias(position)] if position else []
-    t_short = F.avg("temp_media").over(w_short)
-    t_long = F.avg("temp_media").over(w_long)
-    rain_long = F.sum("chuva_mm").over(w_long)
-    out = base.select(
+    frame = Window.partitionBy("codigo_ibge", "__block").orderBy("__p")
+    w_short = frame.rowsBetween(-(short - 1), Window.currentRow)
+    w_long = frame.rowsBetween(-(long - 1), Window.currentRow)
+    out = _in_blocks(base, block_rows, long - 1).select(
         "*",
-        t_short.alias("media_movel_7d_temp"),
-        t_long.alias("media_movel_30d_temp"),
+        F.avg("temp_media").over(w_short).alias("media_movel_7d_temp"),
+        F.avg("temp_media").over(w_long).alias("media_movel_30d_temp"),
         F.sum("chuva_mm").over(w_short).alias("chuva_7d"),
-        rain_long.alias("chuva_30d"),
-        F.sum("chuva_mm").over(w_month).alias("chuva_mes_total"),
+        F.sum("chuva_mm").over(w_long).alias("chuva_30d"),
         F.avg("radiacao_solar_mj_m2").over(w_short).alias("radiacao_7d"),
-        *extra,
     )
-    return out.select(
+    return out.where("__own").select(
         *schemas.TRENDS_BASE_COLUMNS,
         *carry,
-        *([position] if position else []),
+        *([F.col("__p").cast("int").alias(position)] if position else []),
         "temp_media",
         "media_movel_7d_temp",
         "media_movel_30d_temp",
@@ -149,120 +159,3 @@ def gold_trends_calendar(history: DataFrame, short: int = 7, long: int = 30) ->
         (F.col("temp_media") - F.col("media_movel_30d_temp")).alias("anomalia_temp"),
         (F.col("chuva_mm") - F.col("chuva_30d") / F.lit(float(long))).alias("anomalia_chuva"),
     )
-
-
-def _with_metrics(base: DataFrame, frame: Window, short: int, long: int, extra: list) -> DataFrame:
-    w_short = frame.rowsBetween(-(short - 1), Window.currentRow)
-    w_long = frame.rowsBetween(-(long - 1), Window.currentRow)
-    return base.select(
-        "*",
-        F.avg("temp_media").over(w_short).alias("media_movel_7d_temp"),
-        F.avg("temp_media").over(w_long).alias("media_movel_30d_temp"),
-        F.sum("chuva_mm").over(w_short).alias("chuva_7d"),
-        F.sum("chuva_mm").over(w_long).alias("chuva_30d"),
-        F.avg("radiacao_solar_mj_m2").over(w_short).alias("radiacao_7d"),
-        *extra,
-    )
-
-
-def _gold_trends_blocked(
-    history: DataFrame,
-    short: int,
-    long: int,
-    carry: tuple[str, ...],
-    position: str | None,
-    block_rows: int,
-    salt_buckets: int,
-) -> DataFrame:
-    """The row-frame trends with every task bounded, for locations too large for one task.
-
-    1. Rows get a stable id and a salt and are staged under the shared
-       checkpoint folder, so every later step sees the same ids.
-    2. Counts per (location, day, salt) and a running sum over them (a window
-       over at most days x salts rows per location) give each salted group its
-       first position; a row's position adds its rank inside that group.
-    3. Positions are cut into blocks of `block_rows`; the last `long - 1` rows
-       of each block are copied into the next one as context, so every frame
-       is complete inside one block. Context copies are dropped afterwards.
-    4. The monthly rain total is a grouped sum joined back, not a window.
-    """
-    from garoa.session import work_dir
-
-    spark = history.sparkSession
-    base = history.select(*schemas.TRENDS_BASE_COLUMNS, *carry).withColumn(
-        "temp_media", (F.col("temp_max_c") + F.col("temp_min_c")) / 2
-    )
-    staged_path = work_dir(spark, f"trends-{uuid.uuid4().hex[:8]}")
-    (
-        base.withColumn("__id", F.monotonically_increasing_id())
-        .withColumn("__salt", F.pmod(F.xxhash64("__id"), F.lit(salt_buckets)))
-        .write.parquet(staged_path)
-    )
-    rows = spark.read.parquet(staged_path)
-
-    keys = ["codigo_ibge", "data", "__salt"]
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("__n"))
-    before = (
-        Window.partitionBy("codigo_ibge")
-        .orderBy(F.col("data").asc_nulls_first(), "__salt")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = counts.select(
-        F.col("codigo_ibge").alias("__k_loc"),
-        F.col("data").alias("__k_data"),
-        F.col("__salt").alias("__k_salt"),
-        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__base"),
-    )
-    placed = rows.join(
-        offsets,
-        [
-            rows["codigo_ibge"] == offsets["__k_loc"],
-            rows["data"].eqNullSafe(offsets["__k_data"]),
-            rows["__salt"] == offsets["__k_salt"],
-        ],
-    ).drop("__k_loc", "__k_data", "__k_salt")
-    inside = Window.partitionBy(*keys).orderBy("__id")
-    placed = placed.withColumn("__p", F.col("__base") + F.row_number().over(inside) - 1)
-
-    reach = long - 1
-    block = F.floor(F.col("__p") / block_rows)
-    own = placed.withColumn("__block", block).withColumn("__ctx", F.lit(False))
-    spill = (
-        placed.where(F.pmod(F.col("__p"), F.lit(block_rows)) >= block_rows - reach)
-        .withColumn("__block", block + 1)
-        .withColumn("__ctx", F.lit(True))
-    )
-    frame = Window.partitionBy("codigo_ibge", "__block").orderBy("__p")
-    extra = [(F.col("__p") + 1).cast("int").alias(position)] if position else []
-    windowed = _with_metrics(own.unionByName(spill), frame, short, long, extra).where(~F.col("__ctx"))
-
-    monthly = base.groupBy("codigo_ibge", "ano", "mes").agg(F.sum("chuva_mm").alias("chuva_mes_total"))
-    monthly = monthly.select(
-        F.col("codigo_ibge").alias("__m_loc"),
-        F.col("ano").alias("__m_ano"),
-        F.col("mes").alias("__m_mes"),
-        "chuva_mes_total",
-    )
-    out = windowed.join(
-        monthly,
-        [
-            windowed["codigo_ibge"] == monthly["__m_loc"],
-            windowed["ano"].eqNullSafe(monthly["__m_ano"]),
-            windowed["mes"].eqNullSafe(monthly["__m_mes"]),
-        ],
-    )
-    return out.select(
-        *schemas.TRENDS_BASE_COLUMNS,
-        *carry,
-        *([position] if position else []),
-        "temp_media",
-        "media_movel_7d_temp",
-        "media_movel_30d_temp",
-        (F.col("media_movel_7d_temp") - F.col("media_movel_30d_temp")).alias("tendencia_temp"),
-        "chuva_7d",
-        "chuva_30d",
-        "chuva_mes_total",
-        "radiacao_7d",
-        (F.col("temp_media") - F.col("media_movel_30d_temp")).alias("anomalia_temp"),
-        (F.col("chuva_mm") - F.col("chuva_30d") / F.lit(float(long))).alias("anomalia_chuva"),
-    )

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from garoa import schemas
 from garoa.operators import dedup, extremes, trends
 from garoa.session import work_dir
+from garoa.streaming.medallion import by_month
 
 PARTITIONS = ["ano", "mes"]
 
 
 def write_table(df: DataFrame, path: str) -> None:
     """Replaces the whole table at `path` with `df`, partitioned by (ano, mes)."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+    by_month(df).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
         *PARTITIONS
     ).parquet(path)
 
@@ -41,7 +42,7 @@ def stage(spark: SparkSession, rows: DataFrame) -> DataFrame:
 def replace_partitions(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Stages `rows`, then overwrites only the (ano, mes) partitions they contain."""
     staged = stage(spark, rows)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    by_month(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         *PARTITIONS
     ).parquet(path)
 
@@ -175,7 +176,8 @@ def update_trends(
     months = changed.select(*PARTITIONS).distinct()
     starts = firsts.select("codigo_ibge", "__m0_key")
     # Recomputed rows count from the location's first new month (all months if a new row is undated).
-    from_start = F.col("__m0_key").isNull() | (month_key >= F.col("__m0_key"))
+    # Rows without a day lie before any month.
+    from_start = F.col("__m0_key").isNull() | F.coalesce(month_key >= F.col("__m0_key"), F.lit(False))
     fresh = (
         _in_partitions(recomputed, months)
         .join(starts, "codigo_ibge")

@@ -49,8 +49,8 @@ TIMEZONE = "America/Sao_Paulo"
 class Endpoints:
     """Base URLs of the weather service's historical archive and its forecast.
 
-    Deployments point these at the service they use; the defaults are only
-    role names, which is all a recorded replay needs.
+    Deployments point these at the service they use; the defaults are only role
+    names, enough for a replay or an injected client. Live calls refuse them.
     """
 
     archive: str = "archive"
@@ -196,7 +196,7 @@ def fetch(
     transport: Transport | None = None,
     sleep: Callable[[float], None] = time.sleep,
     recorded: DataFrame | None = None,
-    partitions: int | None = None,
+    partitions: int = 8,
     in_flight: int = 1,
     endpoints: Endpoints = Endpoints(),
 ) -> DataFrame:
@@ -209,10 +209,12 @@ def fetch(
     """
     reqs = requests.select("codigo_ibge", "latitude", "longitude", F.col("data_pedida").cast("string"))
     replay = recorded is not None
+    urls = (endpoints.archive, endpoints.forecast)
+    if not replay and transport is None and not all(u.startswith(("http://", "https://")) for u in urls):
+        raise ValueError(f"live requests need the service's URLs in `endpoints`, not {urls}")
     if replay:
         reqs = reqs.join(_recorded_answers(recorded, grain), ["codigo_ibge", "data_pedida"], "left")
-    if partitions:
-        reqs = reqs.repartition(partitions)
+    reqs = reqs.repartition(partitions)
     live = transport or http_get
     columns = schemas.RESPONSES.names
 

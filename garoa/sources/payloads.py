@@ -86,7 +86,9 @@ def raw_daily_from_responses(responses: DataFrame, locations: DataFrame) -> Data
         "daily",
         DAILY_VARIABLES,
     )
-    exploded = shaped.where(F.col("__has_arrays") & ~F.col("__malformed")).select(
+    # Bodies without arrays or with unequal ones have no positions. A filter on
+    # that would be pushed below the parse and repeat it for each condition.
+    exploded = shaped.select(
         "resposta_id", "codigo_ibge", "data_pedida", "__p", F.explode(_positions(F.col("__n"))).alias("i")
     )
     measures = []
@@ -146,13 +148,14 @@ def hourly_shapes(responses: DataFrame) -> DataFrame:
 
 
 def chosen_hourly_answers(shapes: DataFrame) -> DataFrame:
-    """One chosen answer per hourly request: the best priority, then the latest attempt."""
-    best = F.max(F.struct("__priority", "tentativa", "resposta_id")).alias("__best")
+    """One chosen answer per hourly request with its parsed arrays: the best priority, then the latest attempt."""
+    answer = F.struct("__priority", "resposta_id", "endpoint", "__p", "__n")
+    best = F.max_by(answer, F.struct("__priority", "tentativa", "resposta_id")).alias("__best")
     return (
         shapes.groupBy(*HOURLY_REQUEST)
         .agg(best)
         .where(F.col("__best.__priority") > 0)
-        .select(F.col("__best.resposta_id").alias("resposta_id"))
+        .select("codigo_ibge", "data_pedida", "__best.*")
     )
 
 
@@ -163,9 +166,7 @@ def raw_hourly_from_responses(responses: DataFrame, locations: DataFrame) -> Dat
     body with unequal arrays yields nothing. Rows carry the list's name,
     state and coordinates but no location id, as the collector lands them.
     """
-    shapes = hourly_shapes(responses)
-    chosen = shapes.join(chosen_hourly_answers(shapes), "resposta_id", "left_semi")
-    exploded = chosen.where(~F.col("__malformed")).select(
+    exploded = chosen_hourly_answers(hourly_shapes(responses)).select(
         "resposta_id", "codigo_ibge", "endpoint", "data_pedida", "__p",
         F.explode(_positions(F.col("__n"))).alias("i"),
     )

@@ -191,8 +191,13 @@ def read_table(spark: SparkSession, layout: Layout, layer: str, name: str, schem
     return spark.read.schema(schema).parquet(layout.table(layer, name)).select(*schema.names)
 
 
+def by_month(df: DataFrame) -> DataFrame:
+    """Rows gathered by month, so that a month has few files; large months are split over several tasks."""
+    return df.hint("rebalance", "ano", "mes")
+
+
 def _overwrite(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+    by_month(df).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
         "ano", "mes"
     ).parquet(path)
 
@@ -204,14 +209,42 @@ def rebuild_gold_hourly(spark: SparkSession, layout: Layout) -> None:
     _overwrite(gold.gold_hourly(s), layout.table("gold", "clima_horario_analitico"))
 
 
-def rebuild_batch_tables(spark: SparkSession, layout: Layout) -> None:
-    """Rebuilds extremes and trends from the daily tables, then hourly analytics, in order."""
+def rebuild_batch_tables(spark: SparkSession, layout: Layout, database: str | None = None) -> None:
+    """Rebuilds extremes and trends from the daily tables, then hourly analytics, in order.
+
+    With `database`, the three tables are registered there with a comment and a quality tag.
+    """
     shapes = table_schemas(spark)
     s_day = read_table(spark, layout, "silver", "clima_diario", shapes["silver_daily"])
     history = read_table(spark, layout, "gold", "clima_diario_historico", shapes["gold_daily_history"])
     _overwrite(extremes.gold_extremes(s_day), layout.table("gold", "clima_extremos"))
     _overwrite(trends.gold_trends(history), layout.table("gold", "clima_tendencias"))
     rebuild_gold_hourly(spark, layout)
+    for name in BATCH_TABLES if database else ():
+        schema = spark.read.parquet(layout.table("gold", name)).schema
+        register_batch_table(spark, schema, layout, name, database)
+
+
+BATCH_TABLES = {
+    "clima_extremos": "Gold: holders of six national extremes per day",
+    "clima_tendencias": "Gold: rolling temperature, rain and radiation trends per location",
+    "clima_horario_analitico": "Gold: hourly analytics with periods and classes",
+}
+
+
+def publish_batch_table(spark: SparkSession, df: DataFrame, layout: Layout, name: str, database: str) -> DataFrame:
+    """Replaces a batch gold table with `df`, registers it, and returns it as stored."""
+    path = layout.table("gold", name)
+    _overwrite(df, path)
+    register_batch_table(spark, df.schema, layout, name, database)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def register_batch_table(
+    spark: SparkSession, schema: T.StructType, layout: Layout, name: str, database: str
+) -> None:
+    path, months = layout.table("gold", name), ["ano", "mes"]
+    register_table(spark, f"{database}.gold_{name}", path, schema, months, BATCH_TABLES[name], "gold")
 
 
 _LAYERS = ("bronze", "silver", "gold")

@@ -96,25 +96,32 @@ def test_calendar_frames_skip_gaps(spark):
     assert late.chuva_30d == 4 and late.anomalia_chuva == pytest.approx(2 - 4 / 30)
 
 
-def test_trends_single_shuffle(spark):
+def test_no_window_needs_a_whole_location(spark):
     hist = _history(spark, [(dt.date(2024, 1, d), float(d), float(d)) for d in range(1, 5)])
-    out = trends.gold_trends(hist)
-    out.collect()
-    final = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert final.count("Exchange hashpartitioning") == 1
+    plan = trends.gold_trends(hist)._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line and "__n#" not in line]
+    assert windows and all("__block#" in w or "mes#" in w.split("], [")[1] for w in windows)
 
 
-def test_blocked_trends_equal_windowed_trends(spark, sf001):
+def test_trends_do_not_depend_on_block_size(spark, sf001):
     from garoa.operators import dedup
     from garoa.sources.tables import raw_daily
+    from tests.oracle import rows
 
     silver = dedup.silver_daily_latest(layers.silver_daily(raw_daily(spark, sf001)))
     # Exact copies of one location's rows: interchangeable, so frames stay determined.
-    copies = silver.where(F.col("codigo_ibge") == F.lit(3500008)).where(F.col("dia") % 3 == 0)
-    history = layers.gold.gold_daily_history(silver.unionByName(copies).unionByName(copies))
-    plain = trends.gold_trends(history, max_location_rows=None)
-    blocked = trends.gold_trends(history, max_location_rows=0, block_rows=50, salt_buckets=4)
-    from tests.oracle import rows
-
-    cols = [c for c in plain.columns if c != "ingested_at"]
-    assert rows(blocked.select(*cols).toPandas(), cols) == rows(plain.select(*cols).toPandas(), cols)
+    some = silver.where(F.col("codigo_ibge") == F.lit(3500008))
+    copies = some.where(F.col("dia") % 3 == 0)
+    # Made up for the test: rows without a location, without a day, and in two sparse months.
+    unnamed = some.withColumn("codigo_ibge", F.lit(None).cast("bigint")).where("mes % 5 = 1 AND dia < 9")
+    undated = some.where("dia = 1 AND mes = 3").limit(1)
+    for c in ("data", "ano", "mes", "dia"):
+        undated = undated.withColumn(c, F.lit(None).cast(silver.schema[c].dataType))
+    odd = silver.unionByName(copies).unionByName(copies).unionByName(unnamed).unionByName(undated)
+    history = layers.gold.gold_daily_history(odd).cache()
+    whole = trends.gold_trends(history, block_rows=1_000_000)
+    blocked = trends.gold_trends(history, block_rows=50)
+    cols = [c for c in whole.columns if c != "ingested_at"]
+    found = rows(blocked.select(*cols).toPandas(), cols)
+    assert len(found) == history.count()
+    assert found == rows(whole.select(*cols).toPandas(), cols)

@@ -109,3 +109,52 @@ def test_bronze_keeps_every_row_and_drops_landing_day(spark):
     assert out.count() == 3 and "date" not in out.columns
     assert out.first().temp_max_c == "1.0"
     assert gold is not None
+
+
+def test_every_finite_double_reads_back_from_its_text(spark):
+    import random
+    import struct
+
+    from pyspark.sql import types as T
+
+    from garoa.functions.text import as_text
+
+    rng = random.Random(3)
+    values = [struct.unpack("d", rng.randbytes(8))[0] for _ in range(3000)]
+    values = [v for v in values if v == v and abs(v) != float("inf")]
+    values += [1e21, 1e-20, 5.684341886080802e-14, -1e7, 1.23456789e8, 5e-324, 1.7976931348623157e308, 0.0, 61.0]
+    frame = spark.createDataFrame([(v,) for v in values], "v double")
+    for row in frame.select("v", as_text("v", T.DoubleType()).alias("t")).collect():
+        assert float(row.t) == row.v and "E" not in row.t and "." in row.t
+
+
+def test_a_final_newline_is_no_part_of_a_day_or_hour(spark):
+    from garoa.functions.calendar import parse_day, valid_local_hour
+
+    row = spark.createDataFrame([("2024-01-01\n", "2024-01-01T05:00\n")], "d string, h string").select(
+        parse_day("d").alias("d"), valid_local_hour("h").alias("h")
+    ).first()
+    assert row.d is None and not row.h
+
+
+def test_live_fetch_needs_urls(spark):
+    import pytest
+
+    from garoa.sources import fetch
+
+    asked = spark.createDataFrame([(1, 0.0, 0.0, "2024-01-01")], "codigo_ibge long, latitude double, longitude double, data_pedida string")
+    with pytest.raises(ValueError, match="URLs"):
+        fetch.fetch(asked, "diario", fetch.DAILY, 1)
+    log = fetch.fetch(asked, "diario", fetch.DAILY, 1, transport=lambda *a: (200, "{}"))
+    assert log.rdd.getNumPartitions() == 8
+
+
+def test_each_body_is_parsed_once(spark, sf001):
+    from garoa.sources import payloads
+    from garoa.sources.tables import locations, responses
+
+    for build in (payloads.raw_daily_from_responses, payloads.raw_hourly_from_responses):
+        frame = build(responses(spark, sf001), locations(spark, sf001))
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("from_json") == 1
+        assert plan.count("FileScan parquet") == 2  # the response log and the location list
