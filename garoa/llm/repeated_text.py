@@ -84,7 +84,7 @@ def _smallest_owner(codes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return low[codes]
 
 
-def _sorted_texts(docs: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+def sorted_texts(docs: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
     """The documents of a part in a fixed order, with their bytes in a row and where each starts."""
     docs = docs.sort_by([("id", "ascending"), ("tie", "ascending")]).combine_chunks()
     texts = docs["text"].combine_chunks()
@@ -116,7 +116,7 @@ def _list_anchors(blocks: int):
 
     def make(docs: pa.Table) -> pa.Table:
         part = docs["part"][0].as_py()
-        docs, data, ends = _sorted_texts(docs)
+        docs, data, ends = sorted_texts(docs)
         _, _, doc, anchors = _runs(data, ends)
         ids = docs["id"].to_numpy()[doc]
         order = np.argsort(anchors, kind="stable")
@@ -153,7 +153,7 @@ def _cut(blocks: int):
         if not docs.num_rows or not shared.num_rows:
             return _passage_type.empty_table()
         part = docs["part"][0].as_py()
-        docs, data, ends = _sorted_texts(docs)
+        docs, data, ends = sorted_texts(docs)
         starts, counts, doc, anchors = _runs(data, ends)
         block, key = _placed(anchors, blocks)
         full = block.astype(np.uint64) << np.uint64(32) | key
@@ -270,7 +270,7 @@ def _compare(table: pa.Table) -> pa.Table:
 
 def _remove(docs: pa.Table, spans: pa.Table) -> pa.Table:
     """Texts of one part without the bytes that any span covers."""
-    docs, data, ends = _sorted_texts(docs)
+    docs, data, ends = sorted_texts(docs)
     cover = np.zeros(len(data) + 1, np.int32)
     for row in spans.to_pylist():
         doc, start, end = (np.frombuffer(row[n], np.int32) for n in ("docs", "starts", "ends"))
