@@ -199,8 +199,11 @@ class Mix:
 
         blocks = (
             self.rows.select("source_no", "source", "first", F.explode(cut("text", "first")).alias("piece"))
-            .groupBy("source_no", "source", "piece.block")
-            .agg(F.array_sort(F.collect_list(F.struct("first", "piece.text"))).alias("pieces"))
+            .groupBy("source_no", "piece.block")  # the keys of the join below, so blocks stay where they are
+            .agg(
+                F.any_value("source").alias("source"),
+                F.array_sort(F.collect_list(F.struct("first", "piece.text"))).alias("pieces"),
+            )
             .select("source_no", "source", "block", F.array_join("pieces.text", "\n").alias("text"))
         )
         return self.slots.join(blocks, ["source_no", "block"]).select("shard", "slot", "source", "text")
