@@ -14,7 +14,12 @@ def _plain_decimal(c: Column) -> Column:
     1.23456789E8). The same digits are written out around the point, so every
     finite value reads back unchanged.
     """
-    text = F.abs(c).cast("string")
+    # Through an array of one value, which computes the text once and keeps generated code small.
+    plain = F.get(F.transform(F.array(F.abs(c).cast("string")), _written_out), F.lit(0))
+    return F.when(c < 0, F.concat(F.lit("-"), plain)).otherwise(plain)
+
+
+def _written_out(text: Column) -> Column:
     digits = F.regexp_replace(F.replace(F.substring_index(text, "E", 1), F.lit("."), F.lit("")), "0+$", "")
     shift = F.substring_index(text, "E", -1).cast("int") + 1  # digits before the point
     small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -shift), digits)
@@ -22,8 +27,7 @@ def _plain_decimal(c: Column) -> Column:
     large = F.concat(
         F.rpad(digits, shift, F.lit("0")), F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest)
     )
-    plain = F.when(shift <= 0, small).otherwise(large)
-    return F.when(c < 0, F.concat(F.lit("-"), plain)).otherwise(plain)
+    return F.when(shift <= 0, small).otherwise(large)
 
 
 def as_text(c: Column | str, dtype: T.DataType | None = None) -> Column:

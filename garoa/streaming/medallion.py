@@ -245,6 +245,7 @@ def register_batch_table(
 ) -> None:
     path, months = layout.table("gold", name), ["ano", "mes"]
     register_table(spark, f"{database}.gold_{name}", path, schema, months, BATCH_TABLES[name], "gold")
+    spark.sql(f"MSCK REPAIR TABLE {database}.gold_{name}")  # finds the months that are already there
 
 
 _LAYERS = ("bronze", "silver", "gold")

@@ -72,3 +72,14 @@ def test_bronze_text_rendering(spark):
     assert out["e"] == "0.0001" and out["f"] == "123456789.0"
     assert out["codigo_ibge"] == "3500008" and out["nome"] == " São  Paulo "
     assert bronze.bronze_daily is not None
+
+
+def test_batch_gold_tables_are_replaced_and_registered(spark, data_root):
+    from garoa.jobs import streams
+
+    for _ in range(2):
+        stored = streams.gold_trends(spark, f"{data_root}/sf0.001").count()
+    assert stored and spark.table("garoa.gold_clima_tendencias").count() == stored
+    tags = spark.sql("SHOW TBLPROPERTIES garoa.gold_clima_tendencias").where("key = 'quality'").collect()
+    assert [t.value for t in tags] == ["gold"]
+    assert spark.catalog.getTable("garoa.gold_clima_tendencias").description
