@@ -23,6 +23,28 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "documents"))
 
 
+class Workspace:
+    """Inside `with`, it notes the tables that `settle` writes, so that `clear` can delete them."""
+
+    open: list[Workspace] = []
+
+    def __init__(self):
+        self.tables: list[str] = []
+
+    def __enter__(self) -> Workspace:
+        self.open.append(self)
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.open.remove(self)
+
+    def clear(self, spark: SparkSession) -> None:
+        """Deletes the noted tables. What was computed from them must be stored by now."""
+        while self.tables:
+            table = spark._jvm.org.apache.hadoop.fs.Path(self.tables.pop())
+            table.getFileSystem(spark._jsc.hadoopConfiguration()).delete(table, True)
+
+
 def settle(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """`df` written once to the shared working folder and read back.
 
@@ -31,6 +53,8 @@ def settle(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     column of few values that later steps select by.
     """
     path = work_dir(df.sparkSession, name)
+    for workspace in Workspace.open:
+        workspace.tables.append(path)
     df.write.option("compression", "zstd").parquet(path, partitionBy=by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
