@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from garoa.llm import chat_format, decontaminate, exact_copies, language_model, near_passages, recurrent
+from garoa.llm import chat_format, corpus, decontaminate, exact_copies, language_model, near_passages, recurrent
 from garoa.llm import mixing, repeated_text, secret_scan, simhash, toxicity
 
 SCHEMA = "doc_id long, text string, source string, kept int, at int, row string"
@@ -169,3 +169,17 @@ def test_the_recurrent_model_learns():
     for _ in range(12):
         recurrent.train(weights, symbols, ends, {k: np.full_like(v, 1e-4) for k, v in weights.items()})
     assert recurrent.log_likelihood(weights, symbols, ends).sum() > 0.95 * before
+
+
+def test_workspace_deletes_only_what_was_written_inside(spark):
+    kept = corpus.settle(spark.range(3), "kept")
+    workspace = corpus.Workspace()
+    with workspace:
+        inside = corpus.settle(spark.range(5), "inside")
+        assert inside.count() == 5
+    after = corpus.settle(spark.range(7), "after")
+    (file,) = {f.rsplit("/", 1)[0] for f in inside.inputFiles()}
+    workspace.clear(spark)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(file)
+    assert not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+    assert (kept.count(), after.count()) == (3, 7)
