@@ -1,7 +1,9 @@
 """Streaming jobs: the raw files of a data folder pushed through the medallion tables.
 
-Each job streams into a fresh set of tables under the session's shared
-checkpoint folder and returns the resulting table read back in batch.
+Each job streams into the tables under `root` and returns the resulting table
+read back in batch. Started again on the same root, it takes up only files that
+it has not read yet. Without a root it fills a fresh set of tables under the
+session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -22,17 +24,17 @@ def _read(spark: SparkSession, layout: Layout, layer: str, name: str, shape: str
     return medallion.read_table(spark, layout, layer, name, medallion.table_schemas(spark)[shape])
 
 
-def bronze_daily(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_daily(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Raw daily files streamed into the all-text bronze daily table."""
-    layout = Layout(work_dir(spark, "bronze-daily"))
+    layout = Layout(root or work_dir(spark, "bronze-daily"))
     medallion.stream_bronze_daily(spark, folder, layout, DAILY_FILES)
     medallion.register_daily_tables(spark, layout, DATABASE, medallion.table_schemas(spark), ("bronze",))
     return _read(spark, layout, "bronze", "clima_diario", "bronze_daily")
 
 
-def silver_daily(spark: SparkSession, folder: str) -> DataFrame:
+def silver_daily(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Raw daily files streamed through bronze into silver daily."""
-    layout = Layout(work_dir(spark, "silver-daily"))
+    layout = Layout(root or work_dir(spark, "silver-daily"))
     medallion.stream_bronze_daily(spark, folder, layout, DAILY_FILES)
     medallion.stream_silver_daily(spark, layout)
     medallion.register_daily_tables(
@@ -41,25 +43,25 @@ def silver_daily(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, layout, "silver", "clima_diario", "silver_daily")
 
 
-def daily_stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def daily_stream_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Raw daily files streamed through bronze, silver and gold history; returns gold history."""
     layout = medallion.refresh_daily(
-        spark, folder, work_dir(spark, "daily-stream"), DAILY_FILES, database=DATABASE
+        spark, folder, root or work_dir(spark, "daily-stream"), DAILY_FILES, database=DATABASE
     )
     return _read(spark, layout, "gold", "clima_diario_historico", "gold_daily_history")
 
 
-def bronze_hourly(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_hourly(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Raw hourly files streamed into the all-text bronze hourly table."""
-    layout = Layout(work_dir(spark, "bronze-hourly"))
+    layout = Layout(root or work_dir(spark, "bronze-hourly"))
     medallion.stream_bronze_hourly(spark, folder, layout, HOURLY_FILES)
     medallion.register_hourly_tables(spark, layout, DATABASE, medallion.table_schemas(spark), ("bronze",))
     return _read(spark, layout, "bronze", "clima_horario", "bronze_hourly")
 
 
-def silver_hourly(spark: SparkSession, folder: str) -> DataFrame:
+def silver_hourly(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Raw hourly files streamed through bronze into silver hourly."""
-    layout = Layout(work_dir(spark, "silver-hourly"))
+    layout = Layout(root or work_dir(spark, "silver-hourly"))
     medallion.stream_bronze_hourly(spark, folder, layout, HOURLY_FILES)
     medallion.stream_silver_hourly(spark, layout)
     medallion.register_hourly_tables(
@@ -68,10 +70,10 @@ def silver_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, layout, "silver", "clima_horario", "silver_hourly")
 
 
-def hourly_stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_stream_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Raw hourly files streamed through bronze and silver, then hourly analytics rebuilt."""
     layout = medallion.refresh_hourly(
-        spark, folder, work_dir(spark, "hourly-stream"), HOURLY_FILES, database=DATABASE
+        spark, folder, root or work_dir(spark, "hourly-stream"), HOURLY_FILES, database=DATABASE
     )
     return _read(spark, layout, "gold", "clima_horario_analitico", "gold_hourly")
 

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from garoa.jobs import streams
 from garoa.plans import layers
 from garoa.sources.tables import raw_daily, raw_hourly
 from garoa.streaming import medallion
@@ -83,3 +84,10 @@ def test_batch_gold_tables_are_replaced_and_registered(spark, data_root):
     tags = spark.sql("SHOW TBLPROPERTIES garoa.gold_clima_tendencias").where("key = 'quality'").collect()
     assert [t.value for t in tags] == ["gold"]
     assert spark.catalog.getTable("garoa.gold_clima_tendencias").description
+
+
+def test_a_job_started_again_on_its_root_reads_no_file_twice(spark, tmp_path):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    first = streams.silver_daily(spark, folder, str(tmp_path)).count()
+    assert first > 0
+    assert streams.silver_daily(spark, folder, str(tmp_path)).count() == first
