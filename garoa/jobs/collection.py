@@ -17,35 +17,50 @@ def _stage(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def raw_daily_from_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored daily responses turned into raw daily rows and landed in `date=` folders.
+def land_daily(spark: SparkSession, answers: DataFrame, places: DataFrame, root: str) -> DataFrame:
+    """Lands the daily rows of `answers` under `root/diario`, and each run's failures under `root/falhas`.
 
-    Returns the rows with the response they came from.
+    A response with arrays of unequal length gives no rows and counts as a
+    failure of its run and day. Returns the rows with the response they came from.
     """
-    rows = _stage(
-        spark,
-        payloads.raw_daily_from_responses(responses(spark, folder), locations(spark, folder)),
-        "rows-daily",
-    )
-    raw_files.publish_raw(payloads.landed_daily(rows), work_dir(spark, "raw") + "/diario", schemas.RAW_DAILY)
+    rows = _stage(spark, payloads.raw_daily_from_responses(answers, places), "rows-daily")
+    raw_files.publish_raw(payloads.landed_daily(rows), f"{root}/diario", schemas.RAW_DAILY)
+    decided = outcomes.classify_responses(answers.where("grao = 'diario'"))
+    outcomes.split_failures(decided).write.parquet(f"{root}/falhas")
     return rows
 
 
-def raw_hourly_from_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored hourly responses turned into raw hourly rows (forecast fallback) and landed.
+def land_hourly(spark: SparkSession, answers: DataFrame, places: DataFrame, root: str) -> DataFrame:
+    """Lands the hourly rows of `answers` (forecast fallback) under `root/horario`.
 
     Returns the rows with the response and location they came from; the landed
     folders carry no location id, as the collector lands them.
     """
-    rows = _stage(
-        spark,
-        payloads.raw_hourly_from_responses(responses(spark, folder), locations(spark, folder)),
-        "rows-hourly",
-    )
-    raw_files.publish_raw(payloads.landed_hourly(rows), work_dir(spark, "raw") + "/horario", schemas.RAW_HOURLY)
+    rows = _stage(spark, payloads.raw_hourly_from_responses(answers, places), "rows-hourly")
+    raw_files.publish_raw(payloads.landed_hourly(rows), f"{root}/horario", schemas.RAW_HOURLY)
     return rows
 
 
+def land_runs(
+    spark: SparkSession, answers: DataFrame, places: DataFrame, root: str, ledger_path: str
+) -> None:
+    """Lands the incremental runs in `answers`, and only then appends their latest planned days to the ledger."""
+    runs = answers.where("modo = 'incremental'")
+    land_daily(spark, runs, places, root)
+    land_hourly(spark, runs, places, root)
+    requests.latest_planned_days(runs).write.mode("append").parquet(ledger_path)
+
+
+def raw_daily_from_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored daily responses turned into raw daily rows and landed in `date=` folders."""
+    return land_daily(spark, responses(spark, folder), locations(spark, folder), work_dir(spark, "raw"))
+
+
+def raw_hourly_from_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored hourly responses turned into raw hourly rows (forecast fallback) and landed."""
+    return land_hourly(spark, responses(spark, folder), locations(spark, folder), work_dir(spark, "raw"))
+
+
 def classify_responses(spark: SparkSession, folder: str) -> DataFrame:
     """One outcome per collection request, with the attempts it took."""
     return outcomes.classify_responses(responses(spark, folder))
@@ -77,8 +92,11 @@ def pending_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def advance_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger after appending each incremental run's latest planned day."""
-    return requests.advance_ledger(ledger(spark, folder), responses(spark, folder))
+    """A copy of the ledger after landing each incremental run and appending its latest planned day."""
+    path = work_dir(spark, "ledger")
+    ledger(spark, folder).select(*schemas.LEDGER.names).write.parquet(path)
+    land_runs(spark, responses(spark, folder), locations(spark, folder), work_dir(spark, "raw"), path)
+    return spark.read.schema(schemas.LEDGER).parquet(path)
 
 
 def requests_to_fetch(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,7 +88,7 @@ def state_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_monthly_climate(spark: SparkSession, folder: str) -> DataFrame:
     """State-level monthly summary of locations, temperatures, rain and rainy share."""
-    return reports.state_monthly_climate(layers.gold_daily_history(raw_daily(spark, folder)))
+    return reports.state_monthly_climate(gold_daily_history_nulls_kept(spark, folder))
 
 
 def hottest_locations_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -448,15 +448,6 @@ SELECT codigo_ibge, data, rajada_max_kmh,
 FROM f QUALIFY alert = 1
 """
 
-STATE_MONTHLY_CLIMATE_SQL = f"""
-SELECT uf, ano, mes, count(DISTINCT codigo_ibge) AS locais, count(*) AS linhas,
-       avg(temp_max_c) AS temp_max_media, max(temp_max_c) AS temp_max_maior,
-       min(temp_min_c) AS temp_min_menor, sum(chuva_mm) AS chuva_total,
-       sum(teve_chuva) / count(*) AS fracao_dias_chuva
-FROM ({GOLD_DAILY_HISTORY_SQL}) WHERE data IS NOT NULL
-GROUP BY uf, ano, mes
-"""
-
 # Silver with nulls kept, then the history derivations, null when their input is null.
 _SILVER_DAILY_NULLS_SQL = _silver_daily_sql(fill=False)
 
@@ -475,3 +466,12 @@ SELECT *,
   radiacao_solar_mj_m2 * 0.2778 AS radiacao_solar_kwh_m2
 FROM ({_SILVER_DAILY_NULLS_SQL})
 """
+
+STATE_MONTHLY_CLIMATE_SQL = f"""
+SELECT uf, ano, mes, count(DISTINCT codigo_ibge) AS locais, count(*) AS linhas,
+       avg(temp_max_c) AS temp_max_media, max(temp_max_c) AS temp_max_maior,
+       min(temp_min_c) AS temp_min_menor, sum(chuva_mm) AS chuva_total,
+       sum(teve_chuva) / count(teve_chuva) AS fracao_dias_chuva
+FROM ({GOLD_DAILY_HISTORY_NULLS_KEPT_SQL}) WHERE data IS NOT NULL
+GROUP BY uf, ano, mes
+"""

@@ -105,19 +105,28 @@ def monthly_extremes(silver: DataFrame) -> DataFrame:
 def extremes_leaderboard(extremes: DataFrame) -> DataFrame:
     """Per location and label: days holding it, and days holding it alone.
 
-    Holder counts per (day, label) come from an aggregate joined back, not a
-    window, so a dry day on which every location holds 'chuva_maior' is
-    combined map-side instead of landing in one task.
+    A day held alone is one whose holders are a single location, which an
+    aggregate per (day, label) tells. So a dry day on which every location
+    holds 'chuva_maior' is combined map-side instead of landing in one task.
     """
-    from garoa.operators.reports import location_names
-
-    per_day = extremes.select("data", "tipo_extremo", "codigo_ibge").distinct()
-    holders = per_day.groupBy("data", "tipo_extremo").agg(F.count("*").alias("holders"))
-    joined = per_day.join(holders, ["data", "tipo_extremo"])
-    counts = joined.groupBy("codigo_ibge", "tipo_extremo").agg(
-        F.count("*").alias("dias"),
-        F.count(F.when(F.col("holders") == 1, True)).alias("dias_exclusivos"),
+    held = extremes.groupBy("data", "tipo_extremo", "codigo_ibge").agg(
+        F.max("municipio").alias("municipio"), F.max("uf").alias("uf")
     )
-    return counts.join(location_names(extremes), "codigo_ibge").select(
-        "codigo_ibge", "municipio", "uf", "tipo_extremo", "dias", "dias_exclusivos"
+    alone = (
+        held.groupBy("data", "tipo_extremo")
+        .agg(F.count("*").alias("holders"), F.max("codigo_ibge").alias("codigo_ibge"))
+        .where("holders = 1")
+        .select("tipo_extremo", "codigo_ibge", F.lit(0).alias("day"), F.lit(1).alias("alone"))
+    )
+    days = held.drop("data").withColumns({"day": F.lit(1), "alone": F.lit(0)})
+    return (
+        days.unionByName(alone, allowMissingColumns=True)
+        .groupBy("codigo_ibge", "tipo_extremo")
+        .agg(
+            F.max("municipio").alias("municipio"),
+            F.max("uf").alias("uf"),
+            F.sum("day").alias("dias"),
+            F.sum("alone").alias("dias_exclusivos"),
+        )
+        .select("codigo_ibge", "municipio", "uf", "tipo_extremo", "dias", "dias_exclusivos")
     )

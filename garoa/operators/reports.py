@@ -127,37 +127,26 @@ def top_k_with_ties(
     value_col: str,
     k: int,
     rank_col: str = "posicao",
-    salt_buckets: int = 32,
 ) -> DataFrame:
     """Rows ranked by `value_col` descending within each group, keeping ranks <= k.
 
     A row's rank is 1 plus the number of rows of its group with a strictly
     greater value, so ties share a rank and may give more than k rows.
 
-    Scales with hot groups: each group is first cut inside `salt_buckets`
-    sub-groups (a row in the global top k is in its sub-group's top k), the
-    survivors are reduced to distinct values with their counts, and ranks are
-    computed over those values only before being joined back.
+    Scales with hot groups: rows are reduced to distinct values with their
+    counts, each task passes on only its k greatest values per group, and the
+    few ranked values are joined back to the rows.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salt_buckets))
-    sub = Window.partitionBy(*group_cols, "__salt").orderBy(F.col(value_col).desc())
-    survivors = (
-        rows.where(F.col(value_col).isNotNull())
-        .withColumn("__salt", salt)
-        .withColumn("__r", F.rank().over(sub))
-        .where(F.col("__r") <= k)
-        .drop("__salt", "__r")
+    values = rows.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.count("*").alias("__n"))
+    by_value = Window.partitionBy(*group_cols).orderBy(F.col(value_col).desc())
+    above = F.sum("__n").over(by_value.rowsBetween(Window.unboundedPreceding, -1))
+    ranked = (
+        values.withColumn("__place", F.row_number().over(by_value))
+        .where(F.col("__place") <= k)
+        .select(*group_cols, value_col, (F.coalesce(above, F.lit(0)) + 1).cast("int").alias(rank_col))
+        .where(F.col(rank_col) <= k)
     )
-    values = survivors.groupBy(*group_cols, value_col).agg(F.count("*").alias("__n"))
-    by_value = Window.partitionBy(*group_cols).orderBy(F.col(value_col).desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    ranked = values.select(
-        *group_cols,
-        value_col,
-        (F.coalesce(F.sum("__n").over(by_value), F.lit(0)) + 1).cast("int").alias(rank_col),
-    ).where(F.col(rank_col) <= k)
-    return survivors.join(ranked, [*group_cols, value_col])
+    return rows.join(ranked, [*group_cols, value_col])
 
 
 def hottest_locations_daily(latest: DataFrame, k: int = 5) -> DataFrame:
@@ -298,8 +287,9 @@ def gust_alerts_daily(silver: DataFrame, threshold_kmh: float = 60.0, days: int
 def state_monthly_climate(history: DataFrame) -> DataFrame:
     """Per state and month: locations reporting, location-days, temperatures, rain and rainy share.
 
-    A null state is a group of its own. Locations are counted in two grouped
-    steps (location within state-month, then state-month), not COUNT(DISTINCT).
+    `history` keeps missing measures null: they count in no mean, extreme or
+    share. A null state is a group of its own. Locations are counted in two
+    grouped steps (location within state-month, then state-month), not COUNT(DISTINCT).
     """
     per_loc = (
         _dated(history)
@@ -312,14 +302,15 @@ def state_monthly_climate(history: DataFrame) -> DataFrame:
             F.min("temp_min_c").alias("tmin"),
             F.sum("chuva_mm").alias("s_chuva"),
             F.sum("teve_chuva").alias("wet"),
+            F.count("teve_chuva").alias("n_wet"),
         )
     )
     return per_loc.groupBy("uf", "ano", "mes").agg(
         F.count("codigo_ibge").alias("locais"),
         F.sum("n").alias("linhas"),
-        (F.sum("s_tmax") / F.sum("n_tmax")).alias("temp_max_media"),
+        F.try_divide(F.sum("s_tmax"), F.sum("n_tmax")).alias("temp_max_media"),
         F.max("tmax").alias("temp_max_maior"),
         F.min("tmin").alias("temp_min_menor"),
         F.sum("s_chuva").alias("chuva_total"),
-        (F.sum("wet") / F.sum("n")).alias("fracao_dias_chuva"),
+        F.try_divide(F.sum("wet"), F.sum("n_wet")).alias("fracao_dias_chuva"),
     )

@@ -1,7 +1,7 @@
 """Keeping the partitioned batch tables current when late rows arrive.
 
-Tables are Parquet folders partitioned by (ano, mes). An update computes the
-new contents of only the partitions the late rows can reach, writes them to
+Tables are Parquet folders partitioned by (ano, mes), that of extremes by day
+below these. An update computes the new contents of only the partitions the late rows can reach, writes them to
 a staging folder under the session's shared checkpoint root (which also
 cuts the lineage), and then replaces exactly those partitions with a dynamic
 partition overwrite. The rest of the table is never read or rewritten, and
@@ -16,18 +16,23 @@ from pyspark.sql import functions as F
 from garoa import schemas
 from garoa.operators import dedup, extremes, trends
 from garoa.session import work_dir
-from garoa.streaming.medallion import by_month
 
 PARTITIONS = ["ano", "mes"]
+DAY_PARTITIONS = [*PARTITIONS, "dia"]
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Replaces the whole table at `path` with `df`, partitioned by (ano, mes)."""
-    by_month(df).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-        *PARTITIONS
+def _overwrite(df: DataFrame, path: str, mode: str, by: list[str]) -> None:
+    """Rows are gathered by partition first, so that each has few files; large ones are split over several tasks."""
+    df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(
+        *by
     ).parquet(path)
 
 
+def write_table(df: DataFrame, path: str, by: list[str] = PARTITIONS) -> None:
+    """Replaces the whole table at `path` with `df`, partitioned by the columns `by`."""
+    _overwrite(df, path, "static", by)
+
+
 def read_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
 
@@ -39,12 +44,9 @@ def stage(spark: SparkSession, rows: DataFrame) -> DataFrame:
     return spark.read.parquet(staging).select(*rows.columns)
 
 
-def replace_partitions(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Stages `rows`, then overwrites only the (ano, mes) partitions they contain."""
-    staged = stage(spark, rows)
-    by_month(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        *PARTITIONS
-    ).parquet(path)
+def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, by: list[str] = PARTITIONS) -> None:
+    """Stages `rows`, then overwrites only the partitions they contain."""
+    _overwrite(stage(spark, rows), path, "dynamic", by)
 
 
 def _partition_predicate(parts: DataFrame) -> Column:
@@ -70,18 +72,17 @@ def _in_partitions(table: DataFrame, parts: DataFrame) -> DataFrame:
 def update_extremes(
     spark: SparkSession, path: str, silver_all: DataFrame, silver_new: DataFrame
 ) -> None:
-    """Recomputes the extremes of every day touched by `silver_new` and rewrites their months.
+    """Recomputes the extremes of every day touched by `silver_new` and rewrites only these days.
 
-    `silver_all` must already include the new rows. Each touched day is
-    recomputed over all of its rows, ties included; other days keep theirs.
+    The table at `path` must be partitioned by DAY_PARTITIONS, and `silver_all`
+    must already include the new rows. Each touched day is recomputed over all
+    of its rows, ties included; the files of other days stay as they are.
     """
     touched = silver_new.where(F.col("data").isNotNull()).select(*PARTITIONS, "data").distinct().cache()
     months = touched.select(*PARTITIONS).distinct()
     in_months = silver_all.where(_partition_predicate(months))
     recomputed = extremes.gold_extremes(in_months.join(touched, [*PARTITIONS, "data"], "left_semi"))
-    current = read_table(spark, path, schemas.EXTREMES_COLUMNS)
-    kept = _in_partitions(current, months).join(touched.select("data"), "data", "left_anti")
-    replace_partitions(spark, kept.select(*schemas.EXTREMES_COLUMNS).unionByName(recomputed), path)
+    replace_partitions(spark, recomputed, path, DAY_PARTITIONS)
     touched.unpersist()
 
 

@@ -86,8 +86,8 @@ def pending_dates(
     )
 
 
-def advance_ledger(ledger: DataFrame, responses: DataFrame) -> DataFrame:
-    """The ledger plus one row per (incremental run, grain): the latest day it requested.
+def latest_planned_days(responses: DataFrame) -> DataFrame:
+    """Ledger rows to append: per (incremental run, grain), the latest day it requested.
 
     Backfill runs add nothing, and a run advances its marker whether or not its
     requests succeeded (failed days are replayed from their outcomes instead).
@@ -95,13 +95,12 @@ def advance_ledger(ledger: DataFrame, responses: DataFrame) -> DataFrame:
     latest = F.coalesce(
         F.date_format(F.max(parse_day("data_pedida")), "yyyy-MM-dd"), F.max("data_pedida")
     )
-    appended = (
+    return (
         responses.where(F.col("modo") == "incremental")
         .groupBy("execucao_id", "grao")
         .agg(latest.alias("last_date"))
         .select(F.col("grao").alias("feed"), "last_date")
     )
-    return ledger.select("feed", "last_date").unionByName(appended)
 
 
 def requests_to_fetch(

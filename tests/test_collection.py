@@ -2,9 +2,11 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from garoa import schemas
+from garoa.jobs import collection
 from garoa.plans import collect, outcomes, requests
 from garoa.sources import fetch as fetching
 from garoa.sources import payloads, raw_files
@@ -238,3 +240,52 @@ def test_collect_backfill_forwards_fetch_options(spark, scratch):
     assert summary.count() == 4 and summary.where(F.col("falhas") > 0).count() == 0
     hourly = raw_files.read_raw(spark, f"{scratch}/raw/horario", schemas.RAW_HOURLY)
     assert hourly.count() == 48
+
+
+def _answers(spark, specs):
+    """Invented stored answers from (run, mode, day, body)."""
+    rows = [
+        dict(resposta_id=n, execucao_id=run, modo=mode, grao="diario", codigo_ibge=1, data_pedida=day,
+             endpoint="archive", tentativa=1, status_http=200, corpo=body)
+        for n, (run, mode, day, body) in enumerate(specs)
+    ]
+    schema = schemas.RESPONSES
+    return spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema)
+
+
+def _places(spark):
+    place = dict(codigo_ibge=1, nome="Alfa", nome_uf="Acre", latitude=-1.0, longitude=-48.0)
+    return spark.createDataFrame([tuple(place.get(c) for c in schemas.LOCATIONS.names)], schemas.LOCATIONS)
+
+
+def test_unequal_arrays_are_counted_as_failures_beside_the_landed_rows(spark, scratch):
+    day = "2024-03-01"
+    answers = _answers(spark, [
+        (1, "incremental", day, _daily_body(day)),
+        (2, "incremental", day, _daily_body(day, rain_sum=[1.0, 2.0])),
+    ])
+    root = f"{scratch}/landed-with-failures"
+    assert [r.resposta_id for r in collection.land_daily(spark, answers, _places(spark), root).collect()] == [0]
+    counts = spark.read.parquet(f"{root}/falhas").collect()
+    assert {(r.execucao_id, r.pedidos, r.falhas) for r in counts} == {(1, 1, 0), (2, 1, 1)}
+
+
+def test_ledger_advances_only_after_landing(spark, scratch, monkeypatch):
+    answers = _answers(spark, [
+        (1, "incremental", "2024-03-01", _daily_body("2024-03-01")),
+        (1, "incremental", "2024-03-02", None),
+        (2, "backfill", "2024-03-09", _daily_body("2024-03-09")),
+    ])
+    path = f"{scratch}/ledger-after-landing"
+    spark.createDataFrame([("diario", "2024-02-28")], schemas.LEDGER).write.parquet(path)
+
+    def refuse(*_):
+        raise OSError("no space")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(raw_files, "publish_raw", refuse)
+        with pytest.raises(OSError):
+            collection.land_runs(spark, answers, _places(spark), f"{scratch}/refused", path)
+    assert spark.read.parquet(path).count() == 1
+    collection.land_runs(spark, answers, _places(spark), f"{scratch}/landed", path)
+    assert sorted(r.last_date for r in spark.read.parquet(path).collect()) == ["2024-02-28", "2024-03-02"]

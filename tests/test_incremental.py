@@ -31,7 +31,7 @@ def test_late_rows_update_equals_rebuild(spark, sf001, scratch):
 
     e_path = f"{scratch}/extremes"
     s_old, s_new = layers.silver_daily(first), layers.silver_daily(late)
-    incremental.write_table(extremes.gold_extremes(s_old), e_path)
+    incremental.write_table(extremes.gold_extremes(s_old), e_path, incremental.DAY_PARTITIONS)
     incremental.update_extremes(spark, e_path, s_old.unionByName(s_new), s_new)
     got = incremental.read_table(spark, e_path, schemas.EXTREMES_COLUMNS)
     assert _bag(got) == _bag(extremes.gold_extremes(layers.silver_daily(raw)))
@@ -52,6 +52,20 @@ def _silver_rows(spark, specs):
     return spark.createDataFrame(out, schema)
 
 
+def test_extremes_update_leaves_files_of_other_days(spark, scratch):
+    days = [dt.date(2024, 3, 1), dt.date(2024, 3, 2)]
+    old = _silver_rows(spark, [(1, days[0], 10.0, 1), (1, days[1], 11.0, 1)])
+    late = _silver_rows(spark, [(2, days[1], 30.0, 5)])
+    path = f"{scratch}/extremes-by-day"
+    incremental.write_table(extremes.gold_extremes(old), path, incremental.DAY_PARTITIONS)
+    before = set(spark.read.parquet(path).inputFiles())
+    incremental.update_extremes(spark, path, old.unionByName(late), late)
+    after = set(spark.read.parquet(path).inputFiles())
+    assert {f for f in before if "dia=1/" in f} == before & after != set()
+    hottest = incremental.read_table(spark, path, schemas.EXTREMES_COLUMNS).where("tipo_extremo = 'temp_max_maior'")
+    assert sorted((r.dia, r.codigo_ibge) for r in hottest.collect()) == [(1, 1), (2, 2)]
+
+
 def test_merge_is_idempotent_and_keeps_one_row_per_key(spark, scratch):
     d1, d2, d3 = dt.date(2024, 3, 1), dt.date(2024, 3, 2), dt.date(2024, 4, 1)
     existing = _silver_rows(spark, [(1, d1, 10.0, 1), (1, d2, 11.0, 1), (2, d3, 12.0, 1)])

@@ -57,11 +57,9 @@ def test_hottest_matches_brute_force_rank(spark, data_root, folder):
     want = latest.select(
         "data", F.rank().over(w).cast("int").alias("posicao"), "codigo_ibge", "municipio", "uf", "temp_max_c"
     ).where("posicao <= 5")
-    # Both sides read the same deduplicated rows, so compare on the stable key and rank.
-    assert got.count() == want.count()
     assert sorted((r.data, r.codigo_ibge, r.posicao) for r in got.collect()) == sorted(
         (r.data, r.codigo_ibge, r.posicao) for r in want.collect()
-    ) or got.groupBy("data", "posicao").count().exceptAll(want.groupBy("data", "posicao").count()).count() == 0
+    )
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from garoa import schemas
 from garoa.functions import day_period, rain_class, temp_class_daily, temp_class_hourly
-from garoa.operators import bronze, gold, silver
+from garoa.operators import bronze, silver
 from garoa.plans import layers
 
 
@@ -108,7 +108,6 @@ def test_bronze_keeps_every_row_and_drops_landing_day(spark):
     out = bronze.bronze_daily(df, F.lit("2024-03-02 00:00:00"))
     assert out.count() == 3 and "date" not in out.columns
     assert out.first().temp_max_c == "1.0"
-    assert gold is not None
 
 
 def test_every_finite_double_reads_back_from_its_text(spark):

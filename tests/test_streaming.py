@@ -58,8 +58,6 @@ def test_hourly_chain_equals_batch(spark, odd, scratch):
 
 
 def test_bronze_text_rendering(spark):
-    from garoa.operators import bronze
-
     df = spark.createDataFrame(
         [("2024-03-01", 61.0, 27.4, -23.5, 0.0, 0.0001, 123456789.0, 3500008, " São  Paulo ")],
         "data string, a double, b double, c double, d double, e double, f double, codigo_ibge bigint, nome string",
@@ -72,7 +70,6 @@ def test_bronze_text_rendering(spark):
     assert out["a"] == "61.0" and out["b"] == "27.4" and out["c"] == "-23.5" and out["d"] == "0.0"
     assert out["e"] == "0.0001" and out["f"] == "123456789.0"
     assert out["codigo_ibge"] == "3500008" and out["nome"] == " São  Paulo "
-    assert bronze.bronze_daily is not None
 
 
 def test_batch_gold_tables_are_replaced_and_registered(spark, data_root):
