@@ -190,11 +190,15 @@ def _tagged(chain: Chain, words: list[str]) -> tuple[list[int], list[float]]:
     return at, chain.marginals(at, [weight[words[i]] for i in at], len(words)) if at else []
 
 
-def learn(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> Chain:
-    """Fits the chain on `text` and `toxic` of a bounded sample; rows without either are left out."""
-    rows = labelled.where("toxic IS NOT NULL AND text IS NOT NULL")
-    rows = rows.where(F.length("text") <= sample_chars // 100)
-    chars = rows.agg(F.sum(F.length("text"))).first()[0] or 1
+def learn(docs: DataFrame, labels: DataFrame, sample_chars: int = SAMPLE_CHARS) -> Chain:
+    """Fits the chain on a bounded sample of `docs`, with `toxic` of the same `doc_id` in `labels`.
+
+    Rows without a text or a label are left out. Lengths are taken before the
+    join, so that only the texts of the sample are shuffled.
+    """
+    texts = docs.select("doc_id", "text", F.length("text").alias("chars")).where(F.col("chars") <= sample_chars // 100)
+    rows = texts.join(labels.select("doc_id", "toxic").where("toxic IS NOT NULL"), "doc_id")
+    chars = rows.agg(F.sum("chars")).first()[0] or 1
     part = int(min(1.0, sample_chars / chars) * 1_000_000)
     sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < part).select("text", "toxic").collect()
     sample.sort()
@@ -248,8 +252,7 @@ def held_out() -> Column:
 
 
 def learn_from_labels(spark: SparkSession, docs: DataFrame, folder: str) -> Chain:
-    labels = spark.read.parquet(table_path(folder, "labels")).select("doc_id", "toxic")
-    return learn(docs.where(~held_out()).select("doc_id", "text").join(labels, "doc_id"))
+    return learn(docs.where(~held_out()), spark.read.parquet(table_path(folder, "labels")))
 
 
 def drop_toxic(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> DataFrame:
