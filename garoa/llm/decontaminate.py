@@ -28,6 +28,8 @@ from garoa.sources.tables import table_path
 WINDOW = 8
 #: Words in a window that must stand for themselves.
 PLAIN_WORDS = 4
+#: The same in a question shorter than a window, of which every word must agree.
+PLAIN_IN_SHORT = 2
 #: Share of a question's windows that a document must have.
 SHARE = 0.5
 TABLE_BITS = 25
@@ -59,10 +61,31 @@ _HIT = pa.struct(
 )
 
 
-def windows(size: int = WINDOW, table: bytes = b""):
+_STEP = 0x9E3779B97F4A7C15
+
+
+def _window_hashes(words: np.ndarray):
+    """A function that hashes the words from each of `begin` up to each of `end`, however many they are."""
+    up, down = (np.full(len(words) + 1, x, np.uint64) for x in (_STEP, pow(_STEP, -1, 1 << 64)))
+    up[0] = down[0] = 1
+    up, down = np.multiply.accumulate(up), np.multiply.accumulate(down)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[:-1], dtype=np.uint64)])
+
+    def hashed(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        value = (sums[end] - sums[begin]) * down[begin]
+        value ^= value >> np.uint64(32)
+        return value * np.uint64(0xD6E8FEB86659FD93)
+
+    return hashed
+
+
+def windows(size: int = WINDOW, table: bytes = b"", short: tuple[int, ...] = ()):
     """A column function: the template windows of a text, only those in the bit `table` if there is one.
 
-    Texts shorter than a window have one window of all their words.
+    A window has `size` words, or as many more as it takes to have enough plain
+    words. Without a table, texts are questions: those shorter than a window have
+    one of all their words, and `of` counts the windows that a copy can have. With
+    a table they are documents, with further windows of each length in `short`.
     """
 
     def of_slice(texts: pa.Array) -> list[list[dict]]:
@@ -70,41 +93,36 @@ def windows(size: int = WINDOW, table: bytes = b""):
         coded = words.dictionary_encode()
         known = [w.encode() for w in coded.dictionary.to_pylist()]
         template = [template_word(w) for w in known]
-        hashed = np.array([xxhash.xxh64_intdigest(w) for w, _ in template], np.uint64)
-        slot = np.array([open_ for _, open_ in template], bool)
         codes = coded.indices.to_numpy()
+        slot = np.array([open_ for _, open_ in template], bool)
+        templates = _window_hashes(np.array([xxhash.xxh64_intdigest(w) for w, _ in template], np.uint64)[codes])
+        bits = np.frombuffer(table, np.uint8)
         ends = np.cumsum(counts)
-        starts = ends - counts
-        total = len(codes)
-        hashed, open_at = hashed[codes], np.concatenate([[0], np.cumsum(slot[codes])])
-        value = np.zeros(total, np.uint64)
-        left = np.repeat(ends, counts) - np.arange(total)
-        for i in range(size):
-            value = value * np.uint64(0x9E3779B97F4A7C15)
-            value[: max(0, total - i)] += np.where(left[: max(0, total - i)] > i, hashed[i:], np.uint64(0))
-        value ^= value >> np.uint64(32)
-        value *= np.uint64(0xD6E8FEB86659FD93)
-        length = np.minimum(left, size)
-        ok = (left >= size) | (np.arange(total) == np.repeat(starts, counts))
-        begin = np.arange(total)
-        plain = length - (open_at[begin + length] - open_at[begin])
-        ok &= plain >= np.minimum(PLAIN_WORDS, (length + 1) // 2)
-        if table:
-            place = value >> np.uint64(64 - TABLE_BITS)
-            bits = np.frombuffer(table, np.uint8)
-            ok &= (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        begin, owner = np.arange(len(codes)), np.repeat(np.arange(len(texts)), counts)
+        starts, stop = (ends - counts)[owner], ends[owner]
+        plain = np.concatenate([[0], np.cumsum(~slot[codes])])
+        grown = np.maximum(begin + size, np.searchsorted(plain, plain[:-1] + min(PLAIN_WORDS, (size + 1) // 2)))
+        of = np.zeros(len(texts), int)
         out: list[list[dict]] = [[] for _ in range(len(texts))]
-        hits = np.flatnonzero(ok)
-        for doc, at in zip(np.searchsorted(ends, hits, "right").tolist(), hits.tolist()):
-            inside = codes[at : at + length[at]]
-            out[doc].append(
-                {
-                    "window": int(value[at].view(np.int64)),
-                    "at": at - int(starts[doc]),
-                    "of": max(1, int(counts[doc]) - size + 1),
-                    "fillers": [known[c].strip(MARKS).decode() for c in inside if slot[c]],
-                }
-            )
+
+        def add(end: np.ndarray, ok: np.ndarray) -> None:
+            at = np.flatnonzero(ok)
+            value = templates(at, end[at])
+            if table:
+                place = value >> np.uint64(64 - TABLE_BITS)
+                hit = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                at, value = at[hit], value[hit]
+            for a, b, window in zip(at.tolist(), end[at].tolist(), value.view(np.int64).tolist()):
+                fillers = [known[c].strip(MARKS).decode() for c in codes[a:b] if slot[c]]
+                out[owner[a]].append({"window": window, "at": a - int(starts[a]), "of": int(of[owner[a]]), "fillers": fillers})
+
+        for length in (size, *short) if table else (np.minimum(counts, size)[owner],):
+            end = np.where(length < size, begin + length, grown)
+            ok = end <= stop
+            if not table:
+                of = np.bincount(owner[ok], minlength=len(texts))
+            end = np.minimum(end, stop)
+            add(end, ok & (plain[end] - plain[begin] >= np.minimum(PLAIN_IN_SHORT, length)))
         return out
 
     @F.arrow_udf("array<struct<window: bigint, at: bigint, of: bigint, fillers: array<string>>>")
@@ -141,7 +159,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, share:
     )
     asked = corpus.settle(asked.distinct(), "questions")
     table = bit_table(asked)
-    seen = docs.select("doc_id", F.explode(windows(size, table)("text")).alias("w")).select(
+    words = benchmark.select(corpus.count_words("text").alias("n"))
+    short = tuple(r.n for r in words.where(F.col("n").between(1, size - 1)).distinct().collect())
+    seen = docs.select("doc_id", F.explode(windows(size, table, short)("text")).alias("w")).select(
         "doc_id", "w.window", F.col("w.at").alias("doc_at"), F.col("w.fillers").alias("told")
     )
     pairs = F.arrays_zip("asked", "told")

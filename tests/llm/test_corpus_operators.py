@@ -96,6 +96,18 @@ def test_changed_numbers_and_names_are_still_a_leak(spark):
     assert all(r["share"] < 1 or r.doc_id == 1 for r in found)
 
 
+def test_short_questions_and_those_full_of_numbers_are_found(spark):
+    short = "What is 17 plus 25 minus 8?"
+    full = "Ann has 12 kg and Bob 30 kg, Eva 7 kg, Tom 9 kg and Ida 5 kg: how much is it?"
+    rows = [(1, f"we ask: {short} and then go on with other things"), (2, f"so {full} then"), (3, "What is it then? 17 plus 25")]
+    rows += [(4, rows[0][1].replace("17", "40")), (5, rows[1][1].replace("12", "31").replace("Eva", "Mia"))]
+    found = decontaminate.find_leaks(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame([(8, short), (9, full)], "item_id long, text string"),
+    ).collect()
+    assert {(r.doc_id, r.item_id, r["share"], r.changed) for r in found} == {(1, 8, 1, 0), (2, 9, 1, 0), (4, 8, 1, 1), (5, 9, 1, 2)}
+
+
 def test_mix_meets_targets_and_repeats_itself(docs):
     rows = mixing.Mix(docs, block_words=8).taken().collect()
     assert sorted(map(str, rows)) == sorted(map(str, mixing.Mix(docs, block_words=8).taken().collect()))
