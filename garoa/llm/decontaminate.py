@@ -6,6 +6,9 @@ those of the benchmark. Along each alignment of a document with a question, what
 stands in the placeholders is compared: a value of the question must stand for
 one value in the document throughout, as it does in a re-parameterised copy.
 
+Windows are also compared word for word in lower case, because a name is only
+known by its capital: a copy in other case has the same words, but another template.
+
 Before the join, a bit table of fixed size says for each window of a document
 whether the benchmark may have it. It only saves work: however full it gets, no
 shared window is lost.
@@ -80,10 +83,11 @@ def _window_hashes(words: np.ndarray):
 
 
 def windows(size: int = WINDOW, table: bytes = b"", short: tuple[int, ...] = ()):
-    """A column function: the template windows of a text, only those in the bit `table` if there is one.
+    """A column function: the windows of a text, only those in the bit `table` if there is one.
 
-    A window has `size` words, or as many more as it takes to have enough plain
-    words. Without a table, texts are questions: those shorter than a window have
+    Each is there as a template and, without fillers, with its words as they are but
+    for case. A template has `size` words, or as many more as it takes to have enough
+    plain words. Without a table, texts are questions: those shorter than a window have
     one of all their words, and `of` counts the windows that a copy can have. With
     a table they are documents, with further windows of each length in `short`.
     """
@@ -95,7 +99,11 @@ def windows(size: int = WINDOW, table: bytes = b"", short: tuple[int, ...] = ())
         template = [template_word(w) for w in known]
         codes = coded.indices.to_numpy()
         slot = np.array([open_ for _, open_ in template], bool)
-        templates = _window_hashes(np.array([xxhash.xxh64_intdigest(w) for w, _ in template], np.uint64)[codes])
+        told = [w if not open_ else k.strip(MARKS).decode().lower().encode() for k, (w, open_) in zip(known, template)]
+        templates, as_told = (
+            _window_hashes(np.array([xxhash.xxh64_intdigest(w) for w in form], np.uint64)[codes])
+            for form in ([w for w, _ in template], told)
+        )
         bits = np.frombuffer(table, np.uint8)
         ends = np.cumsum(counts)
         begin, owner = np.arange(len(codes)), np.repeat(np.arange(len(texts)), counts)
@@ -105,24 +113,27 @@ def windows(size: int = WINDOW, table: bytes = b"", short: tuple[int, ...] = ())
         of = np.zeros(len(texts), int)
         out: list[list[dict]] = [[] for _ in range(len(texts))]
 
-        def add(end: np.ndarray, ok: np.ndarray) -> None:
+        def add(hashed, end: np.ndarray, ok: np.ndarray) -> None:
             at = np.flatnonzero(ok)
-            value = templates(at, end[at])
+            value = hashed(at, end[at])
             if table:
                 place = value >> np.uint64(64 - TABLE_BITS)
                 hit = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
                 at, value = at[hit], value[hit]
             for a, b, window in zip(at.tolist(), end[at].tolist(), value.view(np.int64).tolist()):
-                fillers = [known[c].strip(MARKS).decode() for c in codes[a:b] if slot[c]]
+                fillers = [known[c].strip(MARKS).decode() for c in codes[a:b] if slot[c] and hashed is templates]
                 out[owner[a]].append({"window": window, "at": a - int(starts[a]), "of": int(of[owner[a]]), "fillers": fillers})
 
         for length in (size, *short) if table else (np.minimum(counts, size)[owner],):
-            end = np.where(length < size, begin + length, grown)
-            ok = end <= stop
+            end, whole = np.where(length < size, begin + length, grown), begin + length
+            ok, fits = end <= stop, whole <= stop
             if not table:
-                of = np.bincount(owner[ok], minlength=len(texts))
-            end = np.minimum(end, stop)
-            add(end, ok & (plain[end] - plain[begin] >= np.minimum(PLAIN_IN_SHORT, length)))
+                fits &= ok | ~np.isin(owner, owner[ok])
+                of = np.bincount(owner[fits], minlength=len(texts))
+            end, whole = np.minimum(end, stop), np.minimum(whole, stop)
+            add(templates, end, ok & (plain[end] - plain[begin] >= np.minimum(PLAIN_IN_SHORT, length)))
+            # Without placeholders, both forms of a window are the same.
+            add(as_told, whole, fits & (plain[whole] - plain[begin] < length))
         return out
 
     @F.arrow_udf("array<struct<window: bigint, at: bigint, of: bigint, fillers: array<string>>>")

@@ -108,6 +108,16 @@ def test_short_questions_and_those_full_of_numbers_are_found(spark):
     assert {(r.doc_id, r.item_id, r["share"], r.changed) for r in found} == {(1, 8, 1, 0), (2, 9, 1, 0), (4, 8, 1, 1), (5, 9, 1, 2)}
 
 
+def test_questions_in_other_case_are_found(spark):
+    asked = ["Did Ann meet Bob in Rome or did Eva see Tom in Oslo with Ida and Max", "Who is Ann?", "Ann 12 Bob 15 Eva 18 Tom 21 Ida 24"]
+    rows = [(n, f"so {change(a)} then") for n, (change, a) in enumerate((c, a) for c in (str.lower, str.upper, str.title, str) for a in asked)]
+    found = decontaminate.find_leaks(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame([*enumerate(asked), (3, None), (4, "")], "item_id long, text string"),
+    ).collect()
+    assert sorted((r.doc_id, r.item_id, r["share"]) for r in found) == [(n, n % 3, 1) for n in range(12)]
+
+
 def test_mix_meets_targets_and_repeats_itself(docs):
     rows = mixing.Mix(docs, block_words=8).taken().collect()
     assert sorted(map(str, rows)) == sorted(map(str, mixing.Mix(docs, block_words=8).taken().collect()))
