@@ -28,9 +28,13 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 #: Kinds in the order in which findings at one place are listed; `named` are those of the lexer.
 KINDS = ("assign", "access", "hex", "named")
 
+_TYPE = r"""(?>&?(?:'\w+[ \t]+)?[A-Za-z_]+\d{0,3}(?:(?:\.|::)[A-Za-z_]+\d{0,3})*(?:[\[<][\w \t.,|&\[\]<>?"']*[\]>])?\??)"""
+#: A name and its value, with the type between them skipped. A value that is itself a name starts the next pair.
 PAIR = re.compile(
-    r"""(?<![\w.$-])(?P<name>[A-Za-z_][\w.-]*)["'\]]{0,2}[ \t]*(?::=|=>|=(?!=)|:)[ \t]*"""
-    r"""(?P<value>"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|\$?\{?[\w./+=-]+\}?)"""
+    r"""(?<![\w.$-])(?P<name>[A-Za-z_][\w.-]*)["'\]]{0,2}[ \t]*"""
+    rf"""(?P<sign>:[ \t]*{_TYPE}(?:[ \t]*\|[ \t]*{_TYPE})*[ \t]*=(?!=)|:=|=>|=(?!=)|:)[ \t]*"""
+    r"""(?:(?P<more>(?:[A-Za-z_][\w.-]*=)*+)(?P<quoted>"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*')"""
+    r"""|(?=(?P<next>[A-Za-z_][\w.-]*)["'\]]{0,2}(?:[ \t]*:|[ \t]+=(?!=)))|(?P<bare>\$?\{?[\w./+=-]+\}?))"""
 )
 #: How much a word of a name says that its value is secret.
 SENSITIVE = {
@@ -59,19 +63,26 @@ def named_literals(text: str) -> list[tuple[int, int]]:
     """Spans of the literals that reach a name which says that they are secret."""
     literals: dict[str, list[tuple[int, int]]] = {}
     found = set()
-    for pair in PAIR.finditer(text):
-        name, value, start = pair["name"], pair["value"], pair.start("value")
-        bare = value.strip("${}")
-        if value[0] in "\"'":
-            spans = [(start + 1, start + len(value) - 1)]
-        elif bare in literals:
-            spans = literals[bare]
+    pairs, names = [*PAIR.finditer(text)], []
+    for pair, after in zip(pairs, [*pairs[1:], None]):
+        names.append(pair["name"])
+        if pair["quoted"]:
+            names += pair["more"].split("=")[:-1]
+            spans = [(pair.start("quoted") + 1, pair.end("quoted") - 1)]
         else:
-            spans = [(start, start + len(value))] if value[0] != "$" else []
-        literals[name] = spans
-        weight = name_score(name)
+            kind = "next" if pair["next"] else "bare"
+            start, end = pair.span(kind)
+            if pair["sign"] != ":" and after and after.start() == start and after["sign"] == "=":
+                continue  # a = b = "...": both names get what comes last
+            if (bare := pair[kind].strip("${}")) in literals:
+                spans = literals[bare]
+            else:
+                spans = [(start, end)] if text[start] != "$" else []
+        literals |= dict.fromkeys(names, spans)
+        weight = max(map(name_score, names))
         if weight:
             found |= {s for s in spans if weight * literal_score(text[slice(*s)]) >= THRESHOLD}
+        names = []
     return sorted(found)
 
 

@@ -155,6 +155,19 @@ def test_secrets_follow_constants():
     assert secret_scan.find_secrets("") == [] and secret_scan.find_secrets("password = changeme")[0][1] == 0
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        'db_password: str = "{}"', 'password: string = "{}"', "let db_password: Option<&'static str> = \"{}\"", 'a = db_pwd = "{}"',
+        'db_pwd = a = "{}"', 'a=db_pwd=b="{}"', 'db_password: str | None = "{}"', "token: {}", "db_pwd = {}", 'x: Dict[str, int] = "{}"\npwd = x',
+    ],
+)
+def test_secrets_behind_types_and_further_names(line):
+    # Made up for the test: no real credentials.
+    text = line.format("q9Zt7LpW2v")
+    assert [text[a:b] for a, kind, b in secret_scan.find_secrets(text) if kind == 3] == ["q9Zt7LpW2v"]
+
+
 def test_toxic_words_are_learned_from_document_labels(spark):
     rng = random.Random(1)
     # Made up for the test: "blurgh" stands for an insult.
