@@ -291,6 +291,28 @@ def _remove(docs: pa.Table, spans: pa.Table) -> pa.Table:
     )
 
 
+def dealt(docs: DataFrame, part_bytes: int) -> tuple[DataFrame, int]:
+    """The texts with the `part` each is in, and the number of parts, of about `part_bytes`.
+
+    Rows go by id and text, so those that share an id, or have none, are spread too.
+    Only where equal rows alone would fill a part are they numbered; the numbers are
+    stored, so that each step finds a row in the same part.
+    """
+    text = F.coalesce("text", F.lit(""))
+    last = F.lit((1 << 63) - 1)
+    rows = docs.select("doc_id", F.coalesce("doc_id", last).alias("id"), F.xxhash64(text).alias("tie"), text.alias("text"))
+    equal = rows.groupBy("id", "tie").agg(F.sum(F.octet_length("text")).alias("size"), F.count("*").alias("n"))
+    # A row takes some room even without text.
+    most = F.max(F.when(F.col("n") > 1, F.col("size") + 64 * F.col("n")))
+    found = equal.agg(F.sum("size").alias("size"), most.alias("most")).first()
+    parts, by = 1 + (found["size"] or 0) // part_bytes, ["id", "tie"]
+    if (found.most or 0) > part_bytes:
+        rows = corpus.settle(rows.withColumn("number", F.monotonically_increasing_id()), "numbered")
+        by.append("number")
+    part = F.pmod(F.xxhash64(*by), F.lit(parts)).cast("int")
+    return rows.select("doc_id", "id", "tie", "text", part.alias("part")), parts
+
+
 KEPT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
 
 
@@ -302,12 +324,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     cross documents. Null texts are empty; rows without an id come last; rows that
     share an id don't remove each other's text. Further columns are ignored.
     """
-    text = F.coalesce("text", F.lit(""))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + size // BLOCK_BYTES
-    last = F.lit((1 << 63) - 1)
-    rows = docs.select("doc_id", F.coalesce("doc_id", last).alias("id"), F.xxhash64(text).alias("tie"), text.alias("text"))
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+    rows, blocks = dealt(docs, BLOCK_BYTES)
     # Each step below groups these rows in the same way, so Spark shuffles the texts once.
     parts = rows.groupBy("part")
     anchors = parts.applyInArrow(_list_anchors(blocks), ANCHORS).groupBy("block").applyInArrow(_find_shared, SHARED)

@@ -54,6 +54,13 @@ def test_repeats_match_a_byte_by_byte_search(docs):
     assert all(bytes(r.kept) == expected[r.doc_id] for r in found)
 
 
+def test_rows_without_an_id_or_with_one_id_are_spread(spark):
+    rows = [(None, f"text {n} " + "x" * 90) for n in range(300)] + [(7, "y" * 100)] * 300 + [(8, None)] * 300
+    rows, parts = repeated_text.dealt(spark.createDataFrame(rows, "doc_id long, text string"), 3000)
+    sizes = [r["count"] for r in rows.groupBy("part").count().collect()]
+    assert parts == 20 and sum(sizes) == 900 and max(sizes) < 100
+
+
 def test_near_passages_find_the_shared_one(docs):
     found = near_passages.find_near_passages(docs).collect()
     assert {(r.doc_id, r.start, r.end, r.other_id, r.other_start) for r in found if r.doc_id == 4} == {(4, 60, 130, 3, 0)}
