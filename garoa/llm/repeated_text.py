@@ -9,11 +9,9 @@ such a hash travel, to the block that it names. Passages that are identical are
 once: the smallest document keeps its copy.
 
 Within a block, the suffixes of the passages left, in document order, are sorted
-by their first `LENGTH` bytes. Equal neighbours in this order have a common
-prefix of at least that length, and since ties stay in document order, the
-previous smaller document among them is an earlier match; no next smaller one
-exists there. This is the longest-previous-factor rule for factors of at least
-`LENGTH` bytes: each suffix with such a match marks its bytes for removal.
+by their first `LENGTH` bytes. Among equal ones the smallest document has the
+earlier match, and each suffix with such a match marks its bytes for removal. How
+long a match is beyond `LENGTH` bytes is not computed, as removal doesn't need it.
 """
 
 from __future__ import annotations
