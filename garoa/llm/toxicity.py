@@ -15,7 +15,6 @@ splitting it into words.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +33,10 @@ FEATURES = 5_000
 PREFIXES = (4, 5)
 MARKS = ".,;:!?\"'()[]{}*#&|-%"
 THRESHOLD = 0.7
+#: Tokens that the training sees as one sequence, and such sequences worked on at once.
+STRETCH, BATCH = 32, 4096
+#: Cells that remember which runs of words earlier training texts have.
+SEEN_CELLS = 1 << 25
 
 
 def features(word: str) -> list[str]:
@@ -88,91 +91,154 @@ class Chain:
         return 1 / (1 + math.exp(-(self.slope * math.log(expected + 1e-3) + self.offset)))
 
 
-def _unlike(texts: list[str]) -> list[int]:
-    """Places of texts of which at least half is new. The words of a text that has many copies prove nothing."""
-    seen: set[int] = set()
+def _coded(texts: list[str]) -> tuple[list[str], list[np.ndarray]]:
+    """The different words of all texts, in lower case, and the numbers of each text's words."""
+    words, parts, counts = {}, [], []
+    for _, part in text_slices(pa.array(texts, pa.string())):
+        own, each = split_words(part)
+        own = own.dictionary_encode()
+        number = [words.setdefault(w.lower(), len(words)) for w in own.dictionary.to_pylist()]
+        parts.append(np.array(number, np.int32)[own.indices.to_numpy()])
+        counts.append(each)
+    if not parts:
+        return [], []
+    return list(words), np.split(np.concatenate(parts), np.cumsum(np.concatenate(counts))[:-1])
+
+
+def _unlike(texts: list[np.ndarray]) -> list[int]:
+    """Places of texts of which at least half is new. The words of a text that has many copies prove nothing.
+
+    Runs of three words are remembered in cells of a fixed number, which a few may share.
+    """
+    seen = np.zeros(SEEN_CELLS, bool)
     kept = []
-    for place, text in enumerate(texts):
-        words = text.lower().split()
-        own = {hash(run) for run in zip(words, words[1:], words[2:])}
-        if 2 * len(own & seen) <= len(own):
+    for place, words in enumerate(texts):
+        first, second, third = words[:-2].astype(np.uint64), words[1:-1].astype(np.uint64), words[2:].astype(np.uint64)
+        run = (first * np.uint64(0x9E3779B97F4A7C15) ^ second) * np.uint64(0xBF58476D1CE4E5B9) ^ third
+        own = np.unique((run * np.uint64(0x94D049BB133111EB) >> np.uint64(32)) % np.uint64(SEEN_CELLS))
+        if 2 * seen[own].sum() <= len(own):
             kept.append(place)
-            seen |= own
+            seen[own] = True
     return kept
 
 
-def _labelled_tokens(texts: list[str], toxic: list[int]) -> tuple[dict[str, float], list[list[str]]]:
-    """Features tied to toxic documents beyond chance, and the words of each text."""
-    words = [t.lower().split() for t in texts]
-    known = {w: features(w) for w in {w for ws in words for w in ws}}
-    seen, bad = Counter(), Counter()
-    for ws, label in zip(words, toxic):
-        own = {f for w in set(ws) for f in known[w]}
-        seen.update(own)
-        if label:
-            bad.update(own)
-    share = sum(toxic) / max(1, len(toxic))
-    least = math.log(len(seen) + 1) + 2
-    found = {}
-    for feature, n in bad.items():
-        rate = n / seen[feature]
-        if rate > 0.9 and share < 1:
-            surprise = n * math.log(rate / share) - (seen[feature] - n) * 3
+def _telling(words: list[str], texts: list[np.ndarray], toxic: np.ndarray) -> dict[str, list[int]]:
+    """Features tied to toxic documents beyond chance, each with the numbers of the words that have it."""
+    number: dict[str, int] = {}
+    own = np.full((len(words), 1 + len(PREFIXES)), -1, np.int32)
+    for place, word in enumerate(words):
+        for nth, f in enumerate(features(word)):
+            own[place, nth] = number.setdefault(f, len(number))
+    seen, bad = np.zeros(len(number), np.int64), np.zeros(len(number), np.int64)
+    for text, label in zip(texts, toxic):
+        found = np.unique(own[np.unique(text)])
+        found = found[found >= 0]
+        seen[found] += 1
+        bad[found] += label
+    share, least = toxic.mean() if len(toxic) else 1.0, math.log(len(number) + 1) + 2
+    names, found = list(number), {}
+    for f in np.flatnonzero(bad > 0.9 * seen):
+        if share < 1:
+            surprise = bad[f] * math.log(bad[f] / seen[f] / share) - (seen[f] - bad[f]) * 3
             if surprise > least:
-                found[feature] = surprise
-    return dict(sorted(found.items(), key=lambda x: (-x[1], x[0]))[:FEATURES]), words
+                found[names[f]] = surprise
+    kept = {f: [] for f in sorted(found, key=lambda f: (-found[f], f))[:FEATURES]}
+    for place, word in enumerate(words):
+        for f in features(word):
+            if f in kept:
+                kept[f].append(place)
+    return kept
+
+
+def _stretches(own: list[list[int]], texts: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens to learn from in rows of `STRETCH`: place and feature of each hint, labels, and how often each row stands.
+
+    Rows without any hint are all alike, so the first row stands for all of them.
+    """
+    hinted = np.array([bool(h) for h in own] or [False])
+    rows, blank, places, hints, gold = 1, 0, [], [], [np.zeros((1, STRETCH), bool)]
+    for text, label in zip(texts, toxic):
+        at = np.flatnonzero(hinted[text])
+        words = text[at]
+        if not label:  # in clean texts only the number of other words matters, and not beyond a few rows
+            at = np.arange(len(at))
+            length = len(at) + STRETCH * min(4, len(text) // STRETCH)
+        else:
+            length = len(text)
+        filled, row = np.unique(at // STRETCH, return_inverse=True)
+        blank += -(-length // STRETCH) - len(filled)
+        told = np.zeros((len(filled), STRETCH), bool)
+        told[row, at % STRETCH] = label
+        for place, word in zip((rows + row) * STRETCH + at % STRETCH, words):
+            places += [place] * len(own[word])
+            hints += own[word]
+        gold.append(told)
+        rows += len(filled)
+    times = np.ones(rows)
+    times[0] = blank
+    return np.array(places, np.int64), np.array(hints, np.int64), np.concatenate(gold), times
+
+
+def _expected(weights: np.ndarray, bias: float, moves: np.ndarray, hints: tuple[np.ndarray, np.ndarray], rows: int):
+    """Forward and backward sums: each token's chance of being toxic, and the expected moves of each row."""
+    at, feature = hints
+    gain = np.exp(bias + np.bincount(at, weights[feature], rows * STRETCH).clip(-30, 30)).reshape(rows, STRETCH)
+    emit, move = np.stack([np.ones_like(gain), gain], 2), np.exp(moves)
+    forward, backward = np.empty_like(emit), np.ones_like(emit)
+    forward[:, 0] = emit[:, 0] / emit[:, 0].sum(1, keepdims=True)
+    for t in range(1, STRETCH):
+        forward[:, t] = forward[:, t - 1] @ move * emit[:, t]
+        forward[:, t] /= forward[:, t].sum(1, keepdims=True)
+    for t in range(STRETCH - 2, -1, -1):
+        backward[:, t] = (backward[:, t + 1] * emit[:, t + 1]) @ move.T
+        backward[:, t] /= backward[:, t].sum(1, keepdims=True)
+    each = forward * backward
+    pair = forward[:, :-1, :, None] * move * (emit * backward)[:, 1:, None, :]
+    return each[:, :, 1] / each.sum(2), (pair / pair.sum((2, 3), keepdims=True)).sum(1)
 
 
 def fit(texts: list[str], toxic: list[int], turns: int = 80) -> Chain:
-    """The chain that explains the token labels best, by gradient ascent with a small penalty on weights."""
-    kept = _unlike(texts)
-    texts, toxic = [texts[i] for i in kept], [toxic[i] for i in kept]
-    found, words = _labelled_tokens(texts, toxic)
-    number = {f: i for i, f in enumerate(found)}
-    size = 32
-    own = {w: [number[f] for f in features(w) if f in number] for w in {w for ws in words for w in ws}}
-    tokens, owners = [], []
-    for ws, label in zip(words, toxic):
-        hits = [own[w] for w in ws]
-        if not label:
-            hits = [h for h in hits if h] + [[]] * (size * min(4, len(ws) // size))
-        hits += [[]] * (-len(hits) % size)
-        tokens += hits
-        owners += [label] * len(hits)
+    """The chain that explains the token labels best, by gradient ascent with a small penalty on weights.
+
+    Sums run over batches of a fixed number of tokens, so memory follows the
+    characters of the texts, not their number.
+    """
+    words, coded = _coded(texts)
+    kept = _unlike(coded)
+    coded, toxic = [coded[i] for i in kept], np.array([toxic[i] for i in kept], np.int64)
+    found = _telling(words, coded, toxic)
+    own: list[list[int]] = [[] for _ in words]
+    for number, holders in enumerate(found.values()):
+        for word in holders:
+            own[word].append(number)
     chain = Chain({}, -8.0, np.zeros((2, 2)), 1.0, 0.0)
-    if number:
-        gold = np.array([bool(h and o) for h, o in zip(tokens, owners)], int).reshape(-1, size)
-        token = np.repeat(np.arange(len(tokens)), [len(h) for h in tokens])
-        feature = np.array([f for h in tokens for f in h], int)
-        weights, bias, moves = np.zeros(len(number)), -4.0, np.zeros((2, 2))
-        told = np.bincount(feature, gold.ravel()[token], len(number))
-        steps = np.array([[((gold[:, :-1] == a) & (gold[:, 1:] == b)).sum() for b in (0, 1)] for a in (0, 1)])
+    if found:
+        at, feature, gold, times = _stretches(own, coded, toxic)
+        batches = []
+        for start in range(0, len(gold), BATCH):
+            inside = slice(*np.searchsorted(at, [start * STRETCH, (start + BATCH) * STRETCH]))
+            batches.append(((at[inside] - start * STRETCH, feature[inside]), gold[start : start + BATCH], times[start : start + BATCH]))
+        weights, bias, moves = np.zeros(len(found)), -4.0, np.zeros((2, 2))
+        told = np.bincount(feature, gold.ravel()[at], len(found))
+        seen = np.maximum(1, np.bincount(feature, minlength=len(found)))
+        before, after = gold[:, :-1], gold[:, 1:]
+        steps = np.array([[(((before == a) & (after == b)).sum(1) * times).sum() for b in (0, 1)] for a in (0, 1)])
         for _ in range(turns):
-            gain = np.exp(bias + np.bincount(token, weights[feature], len(tokens)).clip(-30, 30)).reshape(gold.shape)
-            emit = np.stack([np.ones_like(gain), gain], 2)
-            move = np.exp(moves)
-            forward, backward = np.empty_like(emit), np.ones_like(emit)
-            forward[:, 0] = emit[:, 0] / emit[:, 0].sum(1, keepdims=True)
-            for t in range(1, size):
-                forward[:, t] = forward[:, t - 1] @ move * emit[:, t]
-                forward[:, t] /= forward[:, t].sum(1, keepdims=True)
-            for t in range(size - 2, -1, -1):
-                backward[:, t] = (backward[:, t + 1] * emit[:, t + 1]) @ move.T
-                backward[:, t] /= backward[:, t].sum(1, keepdims=True)
-            each = forward * backward
-            each /= each.sum(2, keepdims=True)
-            pair = forward[:, :-1, :, None] * move * (emit * backward)[:, 1:, None, :]
-            pair /= pair.sum((2, 3), keepdims=True)
-            expected = np.bincount(feature, each[:, :, 1].ravel()[token], len(number))
-            seen = np.maximum(1, np.bincount(feature, minlength=len(number)))
+            expected, total, moved = np.zeros(len(found)), 0.0, np.zeros((2, 2))
+            for hints, labels, often in batches:
+                chance, pair = _expected(weights, bias, moves, hints, len(labels))
+                expected += np.bincount(hints[1], chance.ravel()[hints[0]], len(found))
+                total += (chance.sum(1) * often).sum()
+                moved += (pair * often[:, None, None]).sum(0)
             weights += 4 * ((told - expected) / seen - 0.002 * weights)
-            bias += 4 * ((gold.sum() - each[:, :, 1].sum()) / max(1, gold.sum()) - 0.001 * bias)
-            moves += 0.5 * ((steps - pair.sum((0, 1))) / np.maximum(1, steps.sum(1, keepdims=True)) - 0.01 * moves)
+            bias += 4 * ((gold.sum() - total) / max(1, gold.sum()) - 0.001 * bias)
+            moves += 0.5 * ((steps - moved) / np.maximum(1, steps.sum(1, keepdims=True)) - 0.01 * moves)
         chain = Chain(dict(zip(found, weights.tolist())), float(bias), moves, 1.0, 0.0)
 
     # The share of toxic documents among the labelled ones sets the level for texts without any toxic token.
-    mass = np.log(np.array([sum(_tagged(chain, ws)[1]) for ws in words] or [0.0]) + 1e-3)
-    label = np.array(toxic or [0], float)
+    weight = np.array([chain.weight(w) for w in words])
+    mass = np.log(np.array([_toxic_mass(chain, weight[ws]) for ws in coded] or [0.0]) + 1e-3)
+    label = toxic.astype(float) if len(toxic) else np.zeros(1)
     slope, offset = 1.0, 0.0
     for _ in range(400):
         guess = 1 / (1 + np.exp(-(slope * mass + offset)))
@@ -184,25 +250,33 @@ def fit(texts: list[str], toxic: list[int], turns: int = 80) -> Chain:
     return Chain(chain.weights, chain.bias, chain.moves, float(max(slope, 0.0)), float(offset))
 
 
-def _tagged(chain: Chain, words: list[str]) -> tuple[list[int], list[float]]:
-    weight = {w: chain.weight(w) for w in set(words)}
-    at = [i for i, w in enumerate(words) if weight[w]]
-    return at, chain.marginals(at, [weight[words[i]] for i in at], len(words)) if at else []
+def _toxic_mass(chain: Chain, weight: np.ndarray) -> float:
+    """The expected number of toxic words in a text whose words carry these weights."""
+    at = np.flatnonzero(weight)
+    return sum(chain.marginals(at.tolist(), weight[at].tolist(), len(weight))) if len(at) else 0.0
 
 
 def learn(docs: DataFrame, labels: DataFrame, sample_chars: int = SAMPLE_CHARS) -> Chain:
     """Fits the chain on a bounded sample of `docs`, with `toxic` of the same `doc_id` in `labels`.
 
-    Rows without a text or a label are left out. Lengths are taken before the
-    join, so that only the texts of the sample are shuffled.
+    The sample takes whole texts in the order of a hash until `sample_chars`
+    characters are reached; only a text that does not fit into the rest is passed
+    over. Rows without a text or a label are left out. Lengths are taken before
+    the join, so that only the texts of the sample are shuffled.
     """
-    texts = docs.select("doc_id", "text", F.length("text").alias("chars")).where(F.col("chars") <= sample_chars // 100)
+    texts = docs.select("doc_id", "text", F.length("text").alias("chars")).where(F.col("chars") <= sample_chars)
     rows = texts.join(labels.select("doc_id", "toxic").where("toxic IS NOT NULL"), "doc_id")
     chars = rows.agg(F.sum("chars")).first()[0] or 1
     part = int(min(1.0, sample_chars / chars) * 1_000_000)
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < part).select("text", "toxic").collect()
-    sample.sort()
-    return fit([r.text for r in sample], [int(r.toxic) for r in sample])
+    order = F.xxhash64("text")
+    picked = rows.where(F.pmod(order, F.lit(1_000_000)) < part).orderBy(order, "text", "toxic").select("text", "toxic")
+    sample, toxic, left = [], [], sample_chars
+    for text, label in picked.toLocalIterator():
+        if len(text) <= left:
+            sample.append(text)
+            toxic.append(int(label))
+            left -= len(text)
+    return fit(sample, toxic)
 
 
 def toxicity(chain: Chain):
