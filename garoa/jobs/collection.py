@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from garoa import schemas
+from garoa.operators import archive, identity
 from garoa.plans import outcomes, requests
 from garoa.session import work_dir
 from garoa.sources import payloads, raw_files
-from garoa.sources.tables import ledger, locations, responses
+from garoa.sources.tables import ledger, locations, raw_daily, raw_hourly, responses
 
 
 def _stage(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
@@ -108,6 +109,31 @@ def requests_to_fetch(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def archive_lag_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Per collection run, how many days the archive service was behind."""
+    return archive.archive_lag(responses(spark, folder))
+
+
+def forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean error of forecast hours against later archive values, by days ahead."""
+    return archive.forecast_accuracy(responses(spark, folder))
+
+
+def hourly_best_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """One best series per location from all stored hourly answers."""
+    return archive.best_answers(responses(spark, folder))
+
+
+def landing_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Location-days that were answered usefully but are missing from the raw tables."""
+    return identity.landing_audit(
+        outcomes.classify_responses(responses(spark, folder)),
+        locations(spark, folder),
+        raw_daily(spark, folder),
+        raw_hourly(spark, folder),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB dialect) over the landed tables, stating what each job
 # returns.
@@ -275,3 +301,68 @@ a AS (SELECT DISTINCT grao, codigo_ibge, CAST(data_pedida AS DATE) AS data
 SELECT * FROM g WHERE NOT EXISTS (
   SELECT 1 FROM a WHERE a.grao = g.grao AND a.codigo_ibge = g.codigo_ibge AND a.data = g.data)
 """
+
+_ANY_MEASURE_SQL = " OR ".join(f"coalesce(len(list_filter(a_{v}, lambda x: x IS NOT NULL)) > 0, false)" for v in _HOURLY_VARS)
+
+ARCHIVE_LAG_DAYS_SQL = f"""
+WITH d AS (
+  SELECT codigo_ibge, recebido_em, try_cast(data_pedida AS DATE) AS dia FROM ({_HOURLY_PARSED_SQL})
+  WHERE endpoint = 'archive' AND status_http = 200 AND NOT malformed AND ({_ANY_MEASURE_SQL})
+    AND regexp_full_match(data_pedida, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+),
+r AS (
+  SELECT execucao_id, max(recebido_em) AS fim, count(DISTINCT codigo_ibge) AS locais,
+         CAST(make_timestamp(epoch_us(min(recebido_em))) - INTERVAL 3 HOUR AS DATE) AS dia_execucao
+  FROM respostas_api WHERE grao = 'horario' GROUP BY execucao_id
+),
+q AS (SELECT DISTINCT execucao_id, codigo_ibge FROM respostas_api WHERE grao = 'horario'),
+l AS (
+  SELECT execucao_id, codigo_ibge, max(d.dia) AS dia
+  FROM r JOIN q USING (execucao_id) JOIN d USING (codigo_ibge) WHERE d.recebido_em <= r.fim GROUP BY ALL
+)
+SELECT execucao_id, dia_execucao, locais,
+       (SELECT max(dia) FROM d WHERE d.recebido_em <= r.fim) AS ultimo_dia,
+       dia_execucao - (SELECT max(dia) FROM d WHERE d.recebido_em <= r.fim) AS dias_atraso,
+       (SELECT avg(r.dia_execucao - l.dia) FROM l WHERE l.execucao_id = r.execucao_id) AS atraso_medio
+FROM r
+"""
+
+_HOURLY_POSITIONS_SQL = f"""
+SELECT * EXCLUDE (i), a_time[i] AS data_hora, {", ".join(f"a_{api}[i] AS {col}" for api, col in schemas.HOURLY_API_NAMES.items())}
+FROM (SELECT *, unnest(range(n)) + 1 AS i FROM ({_HOURLY_PARSED_SQL}) WHERE status_http = 200 AND NOT malformed)
+"""
+
+FORECAST_ACCURACY_SQL = f"""
+WITH p AS (SELECT * FROM ({_HOURLY_POSITIONS_SQL}) WHERE temperatura_c IS NOT NULL AND precipitacao_mm IS NOT NULL),
+a AS (
+  SELECT codigo_ibge, data_hora, arg_max(temperatura_c, (recebido_em, resposta_id)) AS t,
+         arg_max(precipitacao_mm, (recebido_em, resposta_id)) AS c
+  FROM p WHERE endpoint = 'archive' GROUP BY ALL
+)
+SELECT CAST(left(data_hora, 10) AS DATE) - CAST(make_timestamp(epoch_us(recebido_em)) - INTERVAL 3 HOUR AS DATE) AS horizonte,
+       count(*) AS horas, avg(temperatura_c) AS temp_prevista, avg(t) AS temp_arquivo, avg(abs(temperatura_c - t)) AS temp_erro_abs,
+       avg(precipitacao_mm) AS chuva_prevista, avg(c) AS chuva_arquivo, avg(abs(precipitacao_mm - c)) AS chuva_erro_abs
+FROM p JOIN a USING (codigo_ibge, data_hora) WHERE endpoint = 'forecast' GROUP BY 1
+"""
+
+HOURLY_BEST_ANSWERS_SQL = f"""
+SELECT codigo_ibge, data_hora, {", ".join(schemas.HOURLY_MEASURES)}, endpoint, resposta_id,
+       NOT (endpoint = 'archive' AND coalesce({", ".join(schemas.HOURLY_MEASURES)}) IS NOT NULL) AS provisorio
+FROM ({_HOURLY_POSITIONS_SQL}) WHERE starts_with(data_hora, data_pedida)
+QUALIFY row_number() OVER (
+  PARTITION BY codigo_ibge, data_hora
+  ORDER BY coalesce({", ".join(schemas.HOURLY_MEASURES)}) IS NOT NULL DESC, endpoint, recebido_em DESC, resposta_id DESC) = 1
+"""
+
+LANDING_AUDIT_SQL = f"""
+WITH a AS (
+  SELECT grao, codigo_ibge, data_pedida, max(execucao_id) AS ultima_execucao
+  FROM ({CLASSIFY_RESPONSES_SQL}) WHERE outcome = 'ok' GROUP BY ALL
+)
+SELECT * FROM a WHERE grao = 'diario' AND NOT EXISTS (
+  SELECT 1 FROM clima_diario_bruto d WHERE d.codigo_ibge = a.codigo_ibge AND d.date = a.data_pedida)
+UNION ALL
+SELECT * FROM a WHERE grao = 'horario' AND NOT EXISTS (
+  SELECT 1 FROM clima_horario_bruto h JOIN municipios m ON h.municipio = m.nome AND h.uf IS NOT DISTINCT FROM m.nome_uf
+  WHERE m.codigo_ibge = a.codigo_ibge AND h.date = a.data_pedida)
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from garoa.operators import bronze, coverage, dedup, extremes, quality, reports, trends
+from garoa.operators import bronze, coverage, dedup, extremes, forecast, quality, reports, trends, yearly
 from garoa.plans import layers
 from garoa.functions.states import STATE_CODES
 from garoa.session import work_dir
@@ -154,6 +154,19 @@ def weather_code_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return reports.weather_code_monthly(layers.silver_daily(raw_daily(spark, folder)))
 
 
+def next_day_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    """Each location's maximum temperature forecast one day ahead, beside the observed one."""
+    days = forecast.with_history(forecast.daily_maxima(raw_daily(spark, folder)))
+    path = work_dir(spark, "daily-maxima")
+    days.write.parquet(path)
+    return forecast.next_day_temperature(spark.read.schema(days.schema).parquet(path))
+
+
+def year_on_year_climate(spark: SparkSession, folder: str) -> DataFrame:
+    """Each location's months beside the same months a year earlier."""
+    return yearly.year_on_year(raw_daily(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB dialect) over the landed tables, stating what each job
 # returns. Tests run it against the same files and compare results. Columns
@@ -475,3 +488,26 @@ SELECT uf, ano, mes, count(DISTINCT codigo_ibge) AS locais, count(*) AS linhas,
 FROM ({GOLD_DAILY_HISTORY_NULLS_KEPT_SQL}) WHERE data IS NOT NULL
 GROUP BY uf, ano, mes
 """
+
+YEAR_ON_YEAR_CLIMATE_SQL = """
+WITH d AS (
+  SELECT codigo_ibge, try_cast(data AS DATE) AS dia, max(temp_max_c) AS t, max(chuva_mm) AS c
+  FROM clima_diario_bruto WHERE regexp_full_match(data, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+  GROUP BY ALL HAVING dia IS NOT NULL AND t IS NOT NULL AND c IS NOT NULL
+)
+SELECT a.codigo_ibge, CAST(year(a.dia) AS INTEGER) AS ano, CAST(month(a.dia) AS INTEGER) AS mes, count(*) AS dias,
+       avg(a.t) AS temp_max_media, avg(b.t) AS temp_max_media_anterior, sum(a.c) AS chuva_total, sum(b.c) AS chuva_total_anterior
+FROM d a JOIN d b ON a.codigo_ibge = b.codigo_ibge AND year(a.dia) = year(b.dia) + 1
+  AND month(a.dia) = month(b.dia) AND day(a.dia) = day(b.dia)
+GROUP BY ALL
+"""
+
+#: What the forecast is measured against: observed values and those of the day before.
+NEXT_DAY_OBSERVED_SQL = """
+WITH d AS (
+  SELECT codigo_ibge, CAST(data AS DATE) AS data, max(temp_max_c) AS observado FROM clima_diario_bruto
+  WHERE temp_max_c IS NOT NULL GROUP BY ALL
+)
+SELECT a.*, b.observado AS persistencia FROM d a JOIN d b ON a.codigo_ibge = b.codigo_ibge AND a.data = b.data + 1
+WHERE a.data >= DATE '2025-09-01'
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from garoa.operators import bronze, coverage, dedup, hourly, quality
+from garoa.operators import bronze, coverage, dedup, hourly, identity, quality, rain
 from garoa.plans import layers
 from garoa.functions.states import STATE_CODES
 from garoa.jobs import daily
@@ -79,6 +79,16 @@ def unmapped_states(spark: SparkSession, folder: str) -> DataFrame:
     return quality.unmapped_states(locations(spark, folder))
 
 
+
+def rain_events_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Each location's rain events with start, end, total and peak."""
+    return rain.rain_events(raw_hourly(spark, folder))
+
+
+def hourly_location_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw hourly row with the id of the one listed location that fits its name and state."""
+    return identity.hourly_location_ids(raw_hourly(spark, folder), locations(spark, folder))
+
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB dialect) over the landed tables, stating what each job
 # returns. Columns stamped with the ingestion time are left out.
@@ -194,3 +204,25 @@ UNMAPPED_STATES_SQL = f"""
 SELECT nome_uf, count(*) AS locais FROM municipios
 WHERE ({daily._STATE_CASE}) IS NULL GROUP BY nome_uf
 """
+
+RAIN_EVENTS_HOURLY_SQL = """
+WITH h AS (
+  SELECT municipio, uf, try_strptime(data_hora, '%Y-%m-%dT%H:%M') AS hora, max(precipitacao_mm) AS mm
+  FROM clima_horario_bruto
+  WHERE precipitacao_mm > 0 AND regexp_full_match(data_hora, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}')
+  GROUP BY ALL
+),
+g AS (SELECT *, coalesce(hora - lag(hora) OVER w > INTERVAL 6 HOUR, true) AS novo FROM h WHERE hora IS NOT NULL
+      WINDOW w AS (PARTITION BY municipio, uf ORDER BY hora)),
+e AS (SELECT *, sum(CAST(novo AS INTEGER)) OVER (PARTITION BY municipio, uf ORDER BY hora) AS evento FROM g)
+SELECT municipio, uf, min(hora) AS inicio, max(hora) AS fim, count(*) AS horas_com_chuva,
+       sum(mm) AS precipitacao_total, max(mm) AS pico_mm
+FROM e GROUP BY municipio, uf, evento
+"""
+
+HOURLY_LOCATION_IDS_SQL = """
+WITH n AS (SELECT nome, nome_uf, count(*) AS n, min(codigo_ibge) AS id FROM municipios GROUP BY ALL)
+SELECT CASE WHEN n = 1 THEN id END AS codigo_ibge, coalesce(n, 0) AS candidatos, data_hora, municipio, uf,
+       temperatura_c, umidade_relativa, precipitacao_mm, velocidade_vento_ms
+FROM clima_horario_bruto LEFT JOIN n ON municipio = nome AND uf IS NOT DISTINCT FROM nome_uf
+"""

@@ -10,8 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from garoa import schemas
 from garoa.jobs import daily, hourly
+from garoa.plans.replay import last_landings
 from garoa.session import work_dir
+from garoa.sources import payloads, raw_files
+from garoa.sources.tables import locations, raw_daily, raw_hourly, responses
 from garoa.streaming import medallion
 from garoa.streaming.medallion import Layout
 
@@ -107,3 +111,31 @@ def refresh_batch_tables(spark: SparkSession, folder: str) -> DataFrame:
     medallion.refresh_hourly(spark, folder, root, HOURLY_FILES, database=DATABASE)
     medallion.rebuild_batch_tables(spark, layout, DATABASE)
     return medallion.table_counts(spark, layout)
+
+
+def replay_collection_to_gold(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Every stored daily run landed again, and the gold history built from what is left of them.
+
+    A run replaces the landing days for which it has rows. So the rows of each day's
+    last such run are picked in one plan and landed once, under `root/diario`.
+    """
+    root = root or work_dir(spark, "replay")
+    answers = responses(spark, folder)
+    rows = work_dir(spark, "replayed-rows")
+    payloads.raw_daily_from_responses(answers, locations(spark, folder)).write.parquet(rows)
+    raw_files.publish_raw(
+        payloads.landed_daily(last_landings(spark.read.parquet(rows), answers)), f"{root}/diario", schemas.RAW_DAILY
+    )
+    layout = medallion.refresh_daily(spark, f"{root}/diario", work_dir(spark, "replayed-tables"), database=DATABASE)
+    return _read(spark, layout, "gold", "clima_diario_historico", "gold_daily_history")
+
+
+def rebuild_lakehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """All eight tables rebuilt from the landed rows and registered, with what the catalog then says of each.
+
+    The tables are built in a new place, and the catalog moves to them when they are
+    complete, so readers never meet half a table.
+    """
+    layout = Layout(work_dir(spark, "lakehouse"))
+    medallion.rebuild_everything(spark, raw_daily(spark, folder), raw_hourly(spark, folder), layout, DATABASE)
+    return medallion.catalog_report(spark, DATABASE)

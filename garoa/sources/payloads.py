@@ -65,12 +65,12 @@ def with_shape(df: DataFrame, member: str, variables: list[str], body: str = "co
     )
 
 
-def _positions(n: Column) -> Column:
+def positions(n: Column) -> Column:
     """0 .. n-1, or an empty array when n is 0 (never a reversed sequence)."""
     return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
 
 
-def _at(member_col: str, i: Column) -> Column:
+def item_at(member_col: str, i: Column) -> Column:
     return F.try_element_at(F.col(f"__p.{member_col}"), i + 1)
 
 
@@ -89,17 +89,17 @@ def raw_daily_from_responses(responses: DataFrame, locations: DataFrame) -> Data
     # Bodies without arrays or with unequal ones have no positions. A filter on
     # that would be pushed below the parse and repeat it for each condition.
     exploded = shaped.select(
-        "resposta_id", "codigo_ibge", "data_pedida", "__p", F.explode(_positions(F.col("__n"))).alias("i")
+        "resposta_id", "codigo_ibge", "data_pedida", "__p", F.explode(positions(F.col("__n"))).alias("i")
     )
     measures = []
     for api, column in schemas.DAILY_API_NAMES.items():
-        value = _at(api, F.col("i"))
+        value = item_at(api, F.col("i"))
         if column == "codigo_tempo_wmo":
             value = value.try_cast("int")
         measures.append(value.alias(column))
     rows = exploded.select(
         "resposta_id",
-        _at("time", F.col("i")).alias("data"),
+        item_at("time", F.col("i")).alias("data"),
         *measures,
         "codigo_ibge",
         F.col("data_pedida").alias("date"),
@@ -168,14 +168,14 @@ def raw_hourly_from_responses(responses: DataFrame, locations: DataFrame) -> Dat
     """
     exploded = chosen_hourly_answers(hourly_shapes(responses)).select(
         "resposta_id", "codigo_ibge", "endpoint", "data_pedida", "__p",
-        F.explode(_positions(F.col("__n"))).alias("i"),
+        F.explode(positions(F.col("__n"))).alias("i"),
     )
     rows = exploded.select(
         "resposta_id",
         "codigo_ibge",
         "endpoint",
-        _at("time", F.col("i")).alias("data_hora"),
-        *[_at(api, F.col("i")).alias(column) for api, column in schemas.HOURLY_API_NAMES.items()],
+        item_at("time", F.col("i")).alias("data_hora"),
+        *[item_at(api, F.col("i")).alias(column) for api, column in schemas.HOURLY_API_NAMES.items()],
         F.col("data_pedida").alias("date"),
     ).where((F.col("endpoint") == "archive") | F.col("data_hora").startswith(F.col("date")))
     names = locations.select(

@@ -15,11 +15,14 @@ the streamed tables afterwards; their windows cannot run on a stream.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from garoa import schemas
+from garoa.functions.calendar import parse_day, parse_local_hour, valid_local_hour
 from garoa.operators import bronze, extremes, gold, silver, trends
 from garoa.streaming.catalog import register_table
 
@@ -225,6 +228,25 @@ def rebuild_batch_tables(spark: SparkSession, layout: Layout, database: str | No
         register_batch_table(spark, schema, layout, name, database)
 
 
+def rebuild_everything(spark: SparkSession, daily: DataFrame, hourly: DataFrame, layout: Layout, database: str) -> None:
+    """Builds all eight tables from raw rows in batch and, once they are complete, registers them.
+
+    Unlike folders that streams write, these can be registered with their partition columns.
+    """
+    shapes = table_schemas(spark)
+    bronze.bronze_daily(daily).write.mode("overwrite").parquet(layout.table("bronze", "clima_diario"))
+    bronze.bronze_hourly(hourly).write.mode("overwrite").parquet(layout.table("bronze", "clima_horario"))
+    b_day = read_table(spark, layout, "bronze", "clima_diario", shapes["bronze_daily"])
+    b_hour = read_table(spark, layout, "bronze", "clima_horario", shapes["bronze_hourly"])
+    _overwrite(silver.silver_daily(b_day), layout.table("silver", "clima_diario"))
+    _overwrite(silver.silver_hourly(b_hour), layout.table("silver", "clima_horario"))
+    s_day = read_table(spark, layout, "silver", "clima_diario", shapes["silver_daily"])
+    _overwrite(gold.gold_daily_history(s_day), layout.table("gold", "clima_diario_historico"))
+    rebuild_batch_tables(spark, layout, database)
+    register_daily_tables(spark, layout, database, shapes)
+    register_hourly_tables(spark, layout, database, shapes, ("bronze", "silver"))
+
+
 BATCH_TABLES = {
     "clima_extremos": "Gold: holders of six national extremes per day",
     "clima_tendencias": "Gold: rolling temperature, rain and radiation trends per location",
@@ -291,10 +313,31 @@ TABLES = [
 ]
 
 
+def catalog_report(spark: SparkSession, database: str) -> DataFrame:
+    """What the catalog and the stored rows say of each table: quality tag, partition columns, rows and days."""
+    reports = []
+    for layer, name in TABLES:
+        table = f"{database}.{layer}_{name}"
+        months = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+        if months:
+            spark.sql(f"MSCK REPAIR TABLE {table}")  # finds the months that are there
+        (quality,) = [r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect() if r.key == "quality"]
+        rows = spark.table(table)
+        day = F.col("data" if "data" in rows.columns else "data_hora")
+        if layer == "bronze":  # kept as text, valid or not
+            day = parse_day(day) if "data" in rows.columns else F.when(valid_local_hour(day), parse_local_hour(day))
+        reports.append(
+            rows.agg(F.count("*").alias("linhas"), F.min(day).cast("date").alias("primeiro_dia"), F.max(day).cast("date").alias("ultimo_dia"))
+            .select(
+                F.lit(layer).alias("camada"), F.lit(name).alias("tabela"), F.lit(quality).alias("qualidade"),
+                F.array(*map(F.lit, months)).cast("array<string>").alias("particoes"), "linhas", "primeiro_dia", "ultimo_dia",
+            )
+        )
+    return reduce(DataFrame.unionByName, reports)
+
+
 def table_counts(spark: SparkSession, layout: Layout) -> DataFrame:
     """Row count per table of the layout, computed by Spark from the table files."""
-    from pyspark.sql import functions as F
-
     frames = [
         spark.read.parquet(layout.table(layer, name)).select(
             F.lit(layer).alias("camada"), F.lit(name).alias("tabela")
