@@ -31,8 +31,9 @@ from garoa.sources.tables import table_path
 WINDOW = 8
 #: Words in a window that must stand for themselves.
 PLAIN_WORDS = 4
-#: The same in a question shorter than a window, of which every word must agree.
-PLAIN_IN_SHORT = 2
+#: A question shorter than a window, of which every word must agree, counts with other values only if it has so many
+#: plain words, or fewer and at least two numbers. "How old is Ann?" is too common a phrase to be one with another name.
+PLAIN_IN_SHORT, PLAIN_WITH_NUMBERS = 5, 3
 #: Share of a question's windows that a document must have.
 SHARE = 0.5
 TABLE_BITS = 25
@@ -109,6 +110,7 @@ def windows(size: int = WINDOW, table: bytes = b"", short: tuple[int, ...] = ())
         begin, owner = np.arange(len(codes)), np.repeat(np.arange(len(texts)), counts)
         starts, stop = (ends - counts)[owner], ends[owner]
         plain = np.concatenate([[0], np.cumsum(~slot[codes])])
+        numbers = np.concatenate([[0], np.cumsum(np.array([w == b"<number>" for w, _ in template], bool)[codes])])
         grown = np.maximum(begin + size, np.searchsorted(plain, plain[:-1] + min(PLAIN_WORDS, (size + 1) // 2)))
         of = np.zeros(len(texts), int)
         out: list[list[dict]] = [[] for _ in range(len(texts))]
@@ -131,7 +133,10 @@ def windows(size: int = WINDOW, table: bytes = b"", short: tuple[int, ...] = ())
                 fits &= ok | ~np.isin(owner, owner[ok])
                 of = np.bincount(owner[fits], minlength=len(texts))
             end, whole = np.minimum(end, stop), np.minimum(whole, stop)
-            add(templates, end, ok & (plain[end] - plain[begin] >= np.minimum(PLAIN_IN_SHORT, length)))
+            own = plain[end] - plain[begin]
+            telling = (own >= PLAIN_IN_SHORT) | (own == end - begin)
+            telling |= (own >= PLAIN_WITH_NUMBERS) & (numbers[end] - numbers[begin] >= 2)
+            add(templates, end, ok & (telling | (length >= size)))
             # Without placeholders, both forms of a window are the same.
             add(as_told, whole, fits & (plain[whole] - plain[begin] < length))
         return out
@@ -162,8 +167,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, share:
     """Rows `doc_id`, `item_id`, `share` (of the question's windows found) and `changed` (placeholders with other values).
 
     A pair counts when one alignment, or several with consistent placeholders,
-    have at least `share` of the question. Null and empty texts match nothing;
-    repeated rows of `docs` or `benchmark` give the pair once.
+    have at least `share` of the question. Null and empty texts match nothing, nor
+    do empty tables; repeated rows of `docs` or `benchmark` give the pair once;
+    further columns do not matter. Texts are read to their end, in slices of whole
+    texts, so a very long one takes memory for its words in one task.
     """
     asked = benchmark.select("item_id", F.explode(windows(size)("text")).alias("w")).select(
         "item_id", "w.window", F.col("w.at").alias("item_at"), "w.of", F.col("w.fillers").alias("asked")
@@ -194,9 +201,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, share:
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of `docs` whose id has no benchmark question in its text; rows without an id stay."""
-    leaks = find_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """The rows of `docs` without a benchmark question in their text.
+
+    Each row is judged by its own text, also where ids are missing or repeated.
+    Null and empty texts stay, an empty table stays empty, and further columns are
+    kept whatever their names.
+    """
+    key = F.struct("row.doc_id", F.xxhash64("row.text").alias("text"))
+    rows = docs.select(corpus.whole_row(docs).alias("row")).withColumn("key", key)
+    leaks = find_leaks(rows.select(F.col("key").alias("doc_id"), "row.text"), benchmark).select(F.col("doc_id").alias("key"))
+    return rows.join(leaks.distinct(), "key", "left_anti").select("row.*")
 
 
 def leaked_questions(spark: SparkSession, folder: str) -> DataFrame:
