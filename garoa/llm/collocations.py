@@ -5,9 +5,9 @@ of text ends early, the window is padded. These windows are the only thing that
 is counted. A phrase is the beginning of a window wherever it occurs, so a rollup
 over the window's columns gives the counts of all shorter phrases.
 
-Most long windows occur once. A first pass counts neighbouring words in a fixed
-number of hashed cells. A pair in a cell that stays below the smallest phrase
-count cannot be part of any phrase, so windows are padded from there on. That
+Most long windows occur once. So runs of two words, then of three, are counted in a
+fixed number of hashed cells first. A run in a cell that stays below the smallest
+phrase count cannot be part of any phrase, so windows are padded from there on. That
 changes no count that matters, however full the cells are: it only saves rows.
 """
 
@@ -34,7 +34,7 @@ COVERED = 80
 #: Phrases listed per language.
 TOP = 2000
 SCALE = 2_000_000
-#: The cells of the first pass number 2 to this power; their bitmap takes 16 MB.
+#: Runs of one length are counted in 2 to this power of cells; a bitmap of them takes 16 MB.
 CELL_BITS = 27
 #: Bits in one value of Spark's bitmap functions.
 BITMAP_BITS = 8 * 4096
@@ -60,27 +60,44 @@ def words_in_pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.dictionary_encode(), np.append(piece[1:] == piece[:-1], [False] * min(1, len(piece)))
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.DictionaryArray, np.ndarray, np.ndarray]]:
-    """Words of parts of the texts of one language, whether the next one follows each, and the cell of that pair."""
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.DictionaryArray, np.ndarray]]:
+    """The words of parts of the texts of one language, and whether the next one follows each."""
     for batch in batches:
         for lang in batch.column("lang").unique().to_pylist():
             own = batch.filter(pc.equal(batch.column("lang"), lang)).column("text")
             for _, part in corpus.text_slices(own):
                 words, follows = words_in_pieces(part)
                 if len(words):
-                    seed = xxhash.xxh3_64_intdigest(lang)
-                    known = np.array([xxhash.xxh3_64_intdigest(w, seed) for w in words.dictionary.to_pylist()], np.uint64)
-                    word = known[words.indices.to_numpy()]
-                    mixed = (word * np.uint64(0x9E3779B97F4A7C15) ^ np.roll(word, -1)) * np.uint64(0xD6E8FEB86659FD93)
-                    yield lang, words, follows, (mixed >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+                    yield lang, words, follows
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """One bit for each cell: whether its pairs of neighbouring words occur `least` times or more in all."""
+def _runs(
+    lang: str, words: pa.DictionaryArray, follows: np.ndarray, longest: int, frequent: list[np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 2 words, then 3 and so on: whether the run from each word on may be frequent, and its cell.
+
+    `frequent` holds the bitmaps known so far, for the shortest runs.
+    """
+    seed = xxhash.xxh3_64_intdigest(lang)
+    known = np.array([xxhash.xxh3_64_intdigest(w, seed) for w in words.dictionary.to_pylist()], np.uint64)
+    word = run = known[words.indices.to_numpy()]
+    alive = np.ones(len(run), bool)
+    for size in range(2, longest + 1):
+        run = (run * np.uint64(0x9E3779B97F4A7C15) ^ np.roll(word, 1 - size)) * np.uint64(0xD6E8FEB86659FD93)
+        cell = (run >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+        alive = alive & follows & np.append(alive[1:], False)  # with both shorter runs inside it
+        if size - 2 < len(frequent):
+            alive &= (frequent[size - 2][cell >> 3] >> (cell & 7).astype(np.uint8) & 1).astype(bool)
+        yield alive, cell
+
+
+def frequent_cells(texts: DataFrame, size: int, least: int, shorter: list[Broadcast]) -> np.ndarray:
+    """One bit for each cell: whether its runs of `size` words occur `least` times or more in all."""
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, follows, cell in _slices(batches):
-            found, n = np.unique(cell[follows], return_counts=True)
+        for part in _slices(batches):
+            *_, (alive, cell) = _runs(*part, size, [b.value for b in shorter])
+            found, n = np.unique(cell[alive], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["cell", "n"])
 
     often = texts.mapInArrow(cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
@@ -94,7 +111,7 @@ def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
     return bits.ravel()
 
 
-def longest_windows(texts: DataFrame, longest: int, pairs: Broadcast) -> DataFrame:
+def longest_windows(texts: DataFrame, longest: int, frequent: list[Broadcast]) -> DataFrame:
     """A window for each word: the word and those after it, as columns `w1`, `w2` and so on, padded with ``""``.
 
     `n` is 1, or how many equal windows of a single word a slice of the texts has.
@@ -102,16 +119,16 @@ def longest_windows(texts: DataFrame, longest: int, pairs: Broadcast) -> DataFra
     leads = [f"w{k}" for k in range(1, longest + 1)]
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words, follows, cell in _slices(batches):
-            follows &= (pairs.value[cell >> 3] >> (cell & 7).astype(np.uint8) & 1).astype(bool)
+        for lang, words, follows in _slices(batches):
+            reached = [alive for alive, _ in _runs(lang, words, follows, longest, [b.value for b in frequent])]
             codes, padding = words.indices.to_numpy(), len(words.dictionary)
-            alone = np.bincount(codes[~follows], minlength=padding)
-            single, at = np.flatnonzero(alone), np.flatnonzero(follows)
+            alone = np.bincount(codes[~reached[0]], minlength=padding)
+            single, at = np.flatnonzero(alone), np.flatnonzero(reached[0])
             n = np.concatenate([alone[single], np.ones(len(at), np.int64)])
-            columns, inside = [np.concatenate([single, codes[at]])], np.ones(len(at), bool)
-            for _ in leads[1:]:
-                inside, at = inside & follows[at], np.minimum(at + 1, len(codes) - 1)
-                columns.append(np.concatenate([np.full(len(single), padding), np.where(inside, codes[at], padding)]))
+            columns = [np.concatenate([single, codes[at]])]
+            for ahead, inside in enumerate(reached, 1):
+                led = np.where(inside[at], np.roll(codes, -ahead)[at], padding)
+                columns.append(np.concatenate([np.full(len(single), padding), led]))
             known = pa.array([*words.dictionary.to_pylist(), ""], pa.string())
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(n), pa.string()), *[known.take(pa.array(c)) for c in columns], pa.array(n)],
@@ -127,9 +144,11 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
     `words` holds the phrase as a list; the empty phrase counts all words.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    pairs = docs.sparkSession.sparkContext.broadcast(frequent_pairs(texts, least))
+    frequent: list[Broadcast] = []
+    for size in range(2, longest):
+        frequent.append(docs.sparkSession.sparkContext.broadcast(frequent_cells(texts, size, least, frequent)))
     leads = [f"w{k}" for k in range(1, longest + 1)]
-    counted = longest_windows(texts, longest, pairs).groupBy("lang", *leads).agg(F.sum("n").alias("n"))
+    counted = longest_windows(texts, longest, frequent).groupBy("lang", *leads).agg(F.sum("n").alias("n"))
     # Summed-up columns are null, padding is not: prefixes that end in padding repeat a shorter one.
     words = F.array_compact(F.array(*leads))
     return (
