@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from garoa.llm import corpus
+from garoa.llm.corpus import split_words, text_bytes, text_slices
 
 #: Words of the longest phrase.
 LONGEST = 4
@@ -49,10 +50,10 @@ _PLAIN = bytes(32 if _BREAK[c] else c for c in bytes(range(256)).lower())
 
 def words_in_pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of all texts in a row, and whether the next one follows each in the same piece of text."""
-    data, ends = corpus.text_bytes(texts)
+    data, ends = text_bytes(texts)
     plain = pa.py_buffer(data.tobytes().translate(_PLAIN))
     spaced = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(ends.astype(np.int64)), plain)
-    words, _ = corpus.split_words(spaced)
+    words, _ = split_words(spaced)
     gap, edge = _GAP[data], np.zeros(len(data) + 1, bool)
     edge[ends] = True  # where a text begins, a word may begin without a gap before it
     begins = ~gap & (np.concatenate([[True], gap[:-1]]) | edge[:-1])
@@ -65,7 +66,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Diction
     for batch in batches:
         for lang in batch.column("lang").unique().to_pylist():
             own = batch.filter(pc.equal(batch.column("lang"), lang)).column("text")
-            for _, part in corpus.text_slices(own):
+            for _, part in text_slices(own):
                 words, follows = words_in_pieces(part)
                 if len(words):
                     yield lang, words, follows

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from garoa.llm import corpus
+from garoa.llm.corpus import split_words, text_bytes, text_slices
 from garoa.sources.tables import table_path
 
 #: Documents listed per question.
@@ -47,9 +48,9 @@ _TERMS = bytes(c if c >= 128 or bytes([c]).isalnum() else 32 for c in bytes(rang
 
 def split_terms(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The terms of all texts in a row, and the number of terms in each text."""
-    data, ends = corpus.text_bytes(texts)
+    data, ends = text_bytes(texts)
     plain = pa.py_buffer(data.tobytes().translate(_TERMS))
-    words, counts = corpus.split_words(pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(ends.astype(np.int64)), plain))
+    words, counts = split_words(pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(ends.astype(np.int64)), plain))
     return words.dictionary_encode(), counts
 
 
@@ -88,7 +89,7 @@ def build_index(docs: DataFrame, asked: list[str]) -> DataFrame:
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
-            for start, part in corpus.text_slices(batch.column("text")):
+            for start, part in text_slices(batch.column("text")):
                 words, counts = split_terms(part)
                 known = words.dictionary.to_pylist()
                 own = np.array([asked_at.get(t, -1) for t in known] or [-1])
@@ -221,7 +222,7 @@ def exact_scores(questions: Broadcast):
     def of(texts: pa.Array, wanted: pa.Array) -> pa.Array:
         asked, out = questions.value, []
         number = {t: i for i, t in enumerate(asked.terms)}
-        for start, part in corpus.text_slices(texts):
+        for start, part in text_slices(texts):
             words, counts = split_terms(part)
             own = np.array([number.get(t, len(number)) for t in words.dictionary.to_pylist()] or [0])
             codes, ends = own[words.indices.to_numpy()], np.cumsum(counts)

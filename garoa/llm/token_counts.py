@@ -24,6 +24,7 @@ from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
 from garoa.llm import corpus
+from garoa.llm.corpus import split_words, text_slices
 
 #: Texts with more tokens than this do not fit the model's context.
 LIMIT = 2048
@@ -83,8 +84,8 @@ def token_counts(spark: SparkSession, path: str):
     @F.arrow_udf(LongType())
     def of(texts: pa.Array) -> pa.Array:
         out = [np.zeros(0, np.int64)]
-        for _, part in corpus.text_slices(texts):
-            words, each = corpus.split_words(part)
+        for _, part in text_slices(texts):
+            words, each = split_words(part)
             coded = words.dictionary_encode()
             tokens = shared.value.counts(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
             ends = np.cumsum(each)
