@@ -17,6 +17,8 @@ from garoa.sources.tables import table_path
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Text handled at once inside a task, so that arrays over its words stay small.
 SLICE_BYTES = 4 << 20
+#: The same where a task needs many arrays over words or bytes at a time.
+SMALL_SLICE_BYTES = 1 << 20
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,5 +122,5 @@ def _words_each(texts: pa.Array) -> np.ndarray:
 @F.arrow_udf(LongType())
 def count_words(texts: pa.Array) -> pa.Array:
     """Runs of anything but ASCII white space; null texts have none."""
-    counts = [np.zeros(0, np.int64), *(_words_each(part) for _, part in text_slices(texts))]
+    counts = [np.zeros(0, np.int64), *(_words_each(part) for _, part in text_slices(texts, SMALL_SLICE_BYTES))]
     return pa.array(np.concatenate(counts), pa.int64())

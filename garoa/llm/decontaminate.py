@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from garoa.llm import corpus
-from garoa.llm.corpus import split_words, text_slices
+from garoa.llm.corpus import SMALL_SLICE_BYTES, split_words, text_slices
 from garoa.sources.tables import table_path
 
 WINDOW = 8
@@ -143,7 +143,7 @@ def windows(size: int = WINDOW, table: bytes = b"", short: tuple[int, ...] = ())
 
     @F.arrow_udf("array<struct<window: bigint, at: bigint, of: bigint, fillers: array<string>>>")
     def found(texts: pa.Array) -> pa.Array:
-        return pa.array([hits for _, part in text_slices(texts) for hits in of_slice(part)], pa.list_(_HIT))
+        return pa.array([hits for _, part in text_slices(texts, SMALL_SLICE_BYTES) for hits in of_slice(part)], pa.list_(_HIT))
 
     return found
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from garoa.llm import corpus
-from garoa.llm.corpus import split_words, text_slices
+from garoa.llm.corpus import SMALL_SLICE_BYTES, split_words, text_slices
 from garoa.sources.tables import table_path
 
 #: The classifier learns from labelled documents with about so many characters in all, picked by a hash of the text.
@@ -301,7 +301,7 @@ def toxicity(chain: Chain):
     @F.arrow_udf("struct<score: double, spans: array<struct<start: bigint, end: bigint>>>")
     def of(texts: pa.Array) -> pa.Array:
         out = []
-        for _, part in text_slices(texts):
+        for _, part in text_slices(texts, SMALL_SLICE_BYTES):
             words, counts = split_words(part)
             coded = words.dictionary_encode()
             weight = np.array([chain.weight(w.lower()) for w in coded.dictionary.to_pylist()])
