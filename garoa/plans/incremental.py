@@ -86,6 +86,13 @@ def update_extremes(
     touched.unpersist()
 
 
+def _by_location(rows: DataFrame, others: DataFrame, how: str = "inner", also: Column | None = None) -> DataFrame:
+    """`rows` joined with `others` by location, where a missing location equals a missing one."""
+    others = others.withColumnRenamed("codigo_ibge", "__place")
+    same = F.col("codigo_ibge").eqNullSafe(F.col("__place"))
+    return rows.join(others, same if also is None else same & also, how).drop("__place")
+
+
 def update_trends(
     spark: SparkSession,
     path: str,
@@ -129,25 +136,25 @@ def update_trends(
     )
     earliest = firsts.agg(F.min("__m0")).first()[0]
     if earliest is None:
-        candidates = flagged.join(firsts.select("codigo_ibge"), "codigo_ibge", "left_semi")
+        candidates = _by_location(flagged, firsts.select("codigo_ibge"), "left_semi")
     else:
         cut = earliest - dt.timedelta(days=lookback_days)
         cut_key = cut.year * 100 + cut.month
         recent = flagged.where((month_key >= cut_key) & (F.col("data") >= F.lit(cut)))
         context = (
-            recent.join(firsts.select("codigo_ibge", "__m0"), "codigo_ibge")
+            _by_location(recent, firsts.select("codigo_ibge", "__m0"))
             .where(~F.col("__new") & (F.col("data") < F.col("__m0")))
             .groupBy("codigo_ibge")
             .agg(F.count("*").alias("__ctx"))
         )
         bounded = (
-            firsts.join(context, "codigo_ibge", "left")
+            _by_location(firsts, context, "left")
             .where(F.col("__m0").isNotNull() & (F.coalesce(F.col("__ctx"), F.lit(0)) >= long - 1))
             .select("codigo_ibge")
         )
-        whole = firsts.select("codigo_ibge").join(bounded, "codigo_ibge", "left_anti")
-        candidates = recent.join(bounded, "codigo_ibge", "left_semi").unionByName(
-            flagged.join(whole, "codigo_ibge", "left_semi")
+        whole = _by_location(firsts.select("codigo_ibge"), bounded, "left_anti")
+        candidates = _by_location(recent, bounded, "left_semi").unionByName(
+            _by_location(flagged, whole, "left_semi")
         )
     recomputed = stage(
         spark, trends.gold_trends(candidates, long=long, carry=("__new",), position="__rn")
@@ -161,15 +168,9 @@ def update_trends(
         .distinct()
         .withColumn("__month_new", F.lit(True))
     )
-    reach = recomputed.join(spans, "codigo_ibge").join(
-        new_months,
-        [
-            recomputed["codigo_ibge"] == new_months["codigo_ibge"],
-            recomputed["ano"].eqNullSafe(new_months["ano"]),
-            recomputed["mes"].eqNullSafe(new_months["mes"]),
-        ],
-        "left",
-    ).select(recomputed["*"], "__first", "__last", "__month_new")
+    same_month = F.col("ano").eqNullSafe(F.col("__ano")) & F.col("mes").eqNullSafe(F.col("__mes"))
+    new_months = new_months.withColumnsRenamed({"ano": "__ano", "mes": "__mes"})
+    reach = _by_location(_by_location(recomputed, spans), new_months, "left", same_month)
     changed = reach.where(
         F.col("__rn").between(F.col("__first"), F.col("__last") + (long - 1))
         | F.coalesce(F.col("__month_new"), F.lit(False))
@@ -180,14 +181,13 @@ def update_trends(
     # Rows without a day lie before any month.
     from_start = F.col("__m0_key").isNull() | F.coalesce(month_key >= F.col("__m0_key"), F.lit(False))
     fresh = (
-        _in_partitions(recomputed, months)
-        .join(starts, "codigo_ibge")
+        _by_location(_in_partitions(recomputed, months), starts)
         .where(from_start)
         .select(*schemas.TRENDS_COLUMNS)
     )
     current = _in_partitions(read_table(spark, path, schemas.TRENDS_COLUMNS), months)
-    kept = current.join(starts, "codigo_ibge", "left_anti").unionByName(
-        current.join(starts, "codigo_ibge").where(~from_start).select(*schemas.TRENDS_COLUMNS)
+    kept = _by_location(current, starts, "left_anti").unionByName(
+        _by_location(current, starts).where(~from_start).select(*schemas.TRENDS_COLUMNS)
     )
     replace_partitions(spark, kept.unionByName(fresh), path)
     firsts.unpersist()

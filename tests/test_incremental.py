@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from garoa import schemas
-from garoa.operators import dedup, extremes, reports, trends
+from garoa.operators import dedup, extremes, gold, reports, trends
 from garoa.plans import incremental, layers
 from garoa.sources.tables import raw_daily
 from tests.oracle import rows
@@ -123,3 +123,18 @@ def test_late_rows_across_locations_and_sparse_context(spark, sf001, scratch):
     incremental.update_trends(spark, path, h_old, h_new)
     got = incremental.read_table(spark, path, schemas.TRENDS_COLUMNS)
     assert _bag(got) == _bag(trends.gold_trends(layers.gold_daily_history(source)))
+
+
+def test_late_rows_without_a_location_are_kept(spark, scratch):
+    """Made up for the test: rows whose location is missing form a history of their own."""
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=n) for n in range(100)]
+    places = [(code, day, float(n % 17), 1) for code in (None, 5) for n, day in enumerate(days)]
+    silver = _silver_rows(spark, places)
+    late = F.col("codigo_ibge").isNull() & (F.col("data") >= "2024-03-20") | (F.col("data") == "2024-02-10")
+    history = gold.gold_daily_history(silver).withColumn("late", late)
+    old, new = (history.where(F.col("late") == late_rows).drop("late") for late_rows in (False, True))
+    path = f"{scratch}/placeless"
+    incremental.write_table(trends.gold_trends(old), path)
+    incremental.update_trends(spark, path, old, new)
+    got = incremental.read_table(spark, path, schemas.TRENDS_COLUMNS)
+    assert got.count() == 200 and _bag(got) == _bag(trends.gold_trends(history.drop("late")))
