@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from garoa.operators import bronze, coverage, dedup, extremes, forecast, quality, reports, trends, yearly
+from garoa.operators import bronze, coverage, dedup, extremes, forecast, heat, quality, reports, trends, yearly
 from garoa.plans import layers
 from garoa.functions.states import STATE_CODES
 from garoa.session import work_dir
@@ -144,6 +144,11 @@ def backfill_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.backfill_ranges(raw_daily(spark, folder))
 
 
+def heat_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of three or more days that are hot for their location and month."""
+    return heat.heat_waves(raw_daily(spark, folder))
+
+
 def wind_rose_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Days per compass sector of the dominant wind, per location and month."""
     return reports.wind_rose_monthly(layers.silver_daily(raw_daily(spark, folder), fill_missing=False))
@@ -511,3 +516,23 @@ WITH d AS (
 SELECT a.*, b.observado AS persistencia FROM d a JOIN d b ON a.codigo_ibge = b.codigo_ibge AND a.data = b.data + 1
 WHERE a.data >= DATE '2025-09-01'
 """
+
+HEAT_WAVES_SQL = """
+WITH days AS (
+    SELECT codigo_ibge, try_cast(data AS DATE) AS dia, max(temp_max_c) AS maior
+    FROM clima_diario_bruto
+    WHERE regexp_full_match(data, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(data AS DATE) IS NOT NULL
+    GROUP BY ALL HAVING max(temp_max_c) IS NOT NULL
+), limits AS (
+    SELECT codigo_ibge, month(dia) AS mes, list_sort(list(maior)) AS sorted FROM days GROUP BY ALL
+), hot AS (
+    SELECT d.codigo_ibge, dia, maior, sorted[(len(sorted) * 9 + 9) // 10] AS limite
+    FROM days d JOIN limits l ON d.codigo_ibge = l.codigo_ibge AND month(dia) = mes
+    WHERE maior > sorted[(len(sorted) * 9 + 9) // 10]
+), marked AS (
+    SELECT *, dia - CAST(row_number() OVER (PARTITION BY codigo_ibge ORDER BY dia) AS INTEGER) AS onda FROM hot
+)
+SELECT codigo_ibge, min(dia) AS inicio, max(dia) AS fim, CAST(count(*) AS INTEGER) AS dias,
+    max(maior) AS pico_c, avg(maior - limite) AS excesso_medio_c
+FROM marked GROUP BY codigo_ibge, onda HAVING count(*) >= 3
+"""
