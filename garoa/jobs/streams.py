@@ -19,11 +19,22 @@ from garoa.sources.tables import locations, raw_daily, raw_hourly, responses
 from garoa.streaming import medallion
 from garoa.streaming.medallion import Layout
 
-DAILY_FILES = "clima_diario_bruto*.parquet"
-HOURLY_FILES = "clima_horario_bruto*.parquet"
 DATABASE = "garoa"
 
 
+def _landed(folder: str, name: str) -> str:
+    """The landed table as a stream source, whether it is one file or a folder of files."""
+    return f"{folder.rstrip('/')}/{name}*.parquet"
+
+
+def _daily_files(folder: str) -> str:
+    return _landed(folder, "clima_diario_bruto")
+
+
+def _hourly_files(folder: str) -> str:
+    return _landed(folder, "clima_horario_bruto")
+
+
 def _read(spark: SparkSession, layout: Layout, layer: str, name: str, shape: str) -> DataFrame:
     return medallion.read_table(spark, layout, layer, name, medallion.table_schemas(spark)[shape])
 
@@ -31,7 +42,7 @@ def _read(spark: SparkSession, layout: Layout, layer: str, name: str, shape: str
 def bronze_daily(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Raw daily files streamed into the all-text bronze daily table."""
     layout = Layout(root or work_dir(spark, "bronze-daily"))
-    medallion.stream_bronze_daily(spark, folder, layout, DAILY_FILES)
+    medallion.stream_bronze_daily(spark, _daily_files(folder), layout)
     medallion.register_daily_tables(spark, layout, DATABASE, medallion.table_schemas(spark), ("bronze",))
     return _read(spark, layout, "bronze", "clima_diario", "bronze_daily")
 
@@ -39,7 +50,7 @@ def bronze_daily(spark: SparkSession, folder: str, root: str | None = None) -> D
 def silver_daily(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Raw daily files streamed through bronze into silver daily."""
     layout = Layout(root or work_dir(spark, "silver-daily"))
-    medallion.stream_bronze_daily(spark, folder, layout, DAILY_FILES)
+    medallion.stream_bronze_daily(spark, _daily_files(folder), layout)
     medallion.stream_silver_daily(spark, layout)
     medallion.register_daily_tables(
         spark, layout, DATABASE, medallion.table_schemas(spark), ("bronze", "silver")
@@ -50,7 +61,7 @@ def silver_daily(spark: SparkSession, folder: str, root: str | None = None) -> D
 def daily_stream_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Raw daily files streamed through bronze, silver and gold history; returns gold history."""
     layout = medallion.refresh_daily(
-        spark, folder, root or work_dir(spark, "daily-stream"), DAILY_FILES, database=DATABASE
+        spark, _daily_files(folder), root or work_dir(spark, "daily-stream"), database=DATABASE
     )
     return _read(spark, layout, "gold", "clima_diario_historico", "gold_daily_history")
 
@@ -58,7 +69,7 @@ def daily_stream_refresh(spark: SparkSession, folder: str, root: str | None = No
 def bronze_hourly(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Raw hourly files streamed into the all-text bronze hourly table."""
     layout = Layout(root or work_dir(spark, "bronze-hourly"))
-    medallion.stream_bronze_hourly(spark, folder, layout, HOURLY_FILES)
+    medallion.stream_bronze_hourly(spark, _hourly_files(folder), layout)
     medallion.register_hourly_tables(spark, layout, DATABASE, medallion.table_schemas(spark), ("bronze",))
     return _read(spark, layout, "bronze", "clima_horario", "bronze_hourly")
 
@@ -66,7 +77,7 @@ def bronze_hourly(spark: SparkSession, folder: str, root: str | None = None) ->
 def silver_hourly(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Raw hourly files streamed through bronze into silver hourly."""
     layout = Layout(root or work_dir(spark, "silver-hourly"))
-    medallion.stream_bronze_hourly(spark, folder, layout, HOURLY_FILES)
+    medallion.stream_bronze_hourly(spark, _hourly_files(folder), layout)
     medallion.stream_silver_hourly(spark, layout)
     medallion.register_hourly_tables(
         spark, layout, DATABASE, medallion.table_schemas(spark), ("bronze", "silver")
@@ -77,7 +88,7 @@ def silver_hourly(spark: SparkSession, folder: str, root: str | None = None) ->
 def hourly_stream_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Raw hourly files streamed through bronze and silver, then hourly analytics rebuilt."""
     layout = medallion.refresh_hourly(
-        spark, folder, root or work_dir(spark, "hourly-stream"), HOURLY_FILES, database=DATABASE
+        spark, _hourly_files(folder), root or work_dir(spark, "hourly-stream"), database=DATABASE
     )
     return _read(spark, layout, "gold", "clima_horario_analitico", "gold_hourly")
 
@@ -107,8 +118,8 @@ def refresh_batch_tables(spark: SparkSession, folder: str) -> DataFrame:
     Returns the row count of every table of the refreshed layout.
     """
     root = work_dir(spark, "medallion")
-    layout = medallion.refresh_daily(spark, folder, root, DAILY_FILES, database=DATABASE)
-    medallion.refresh_hourly(spark, folder, root, HOURLY_FILES, database=DATABASE)
+    layout = medallion.refresh_daily(spark, _daily_files(folder), root, database=DATABASE)
+    medallion.refresh_hourly(spark, _hourly_files(folder), root, database=DATABASE)
     medallion.rebuild_batch_tables(spark, layout, DATABASE)
     return medallion.table_counts(spark, layout)
 

@@ -88,3 +88,12 @@ def test_a_job_started_again_on_its_root_reads_no_file_twice(spark, tmp_path):
     first = streams.silver_daily(spark, folder, str(tmp_path)).count()
     assert first > 0
     assert streams.silver_daily(spark, folder, str(tmp_path)).count() == first
+
+
+def test_tables_landed_as_folders_of_files_are_streamed_whole(spark, sf001, tmp_path):
+    days, hours = raw_daily(spark, sf001).limit(300), raw_hourly(spark, sf001).limit(500)
+    days.repartition(2).write.parquet(f"{tmp_path}/clima_diario_bruto.parquet")
+    hours.repartition(3).write.parquet(f"{tmp_path}/clima_horario_bruto.parquet")
+    counts = {(r.camada, r.tabela): r.linhas for r in streams.refresh_batch_tables(spark, str(tmp_path)).collect()}
+    assert counts["bronze", "clima_diario"] == counts["gold", "clima_tendencias"] == 300
+    assert counts["bronze", "clima_horario"] == counts["gold", "clima_horario_analitico"] == 500
