@@ -38,15 +38,18 @@ def daily_from_hourly(silver_hourly: DataFrame) -> DataFrame:
     Exact repeats (ingested_at aside) count once: rows are first reduced to
     their distinct contents, then grouped per day. Distinct hours are counted
     with a per-day set of timestamps, bounded by the minutes of a day, so no
-    COUNT(DISTINCT) expansion or extra per-hour shuffle is needed.
+    COUNT(DISTINCT) expansion is needed. Both steps share one shuffle by location
+    and day, in which the hours of a day stay together and compress well.
     """
-    cols = [c for c in schemas.SILVER_HOURLY_COLUMNS if c != "ingested_at"]
+    derived = ("ano", "mes", "dia", "ingested_at")  # the first three follow from data_hora
+    cols = [c for c in schemas.SILVER_HOURLY_COLUMNS if c not in derived]
     distinct = (
         silver_hourly.where(F.col("data_hora").isNotNull())
-        .select(*cols)
+        .select(*cols, F.col("data_hora").cast("date").alias("data"))
+        .repartition("municipio", "uf", "data")
         .distinct()
     )
-    return distinct.groupBy("municipio", "uf", F.col("data_hora").cast("date").alias("data")).agg(
+    return distinct.groupBy("municipio", "uf", "data").agg(
         F.size(F.collect_set("data_hora")).cast("bigint").alias("horas"),
         F.max("temperatura_c").alias("temp_max"),
         F.min("temperatura_c").alias("temp_min"),
