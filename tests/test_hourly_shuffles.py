@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from garoa import schemas
-from garoa.operators import hourly
+from garoa.operators import dedup, hourly
 
 
 @pytest.fixture(scope="module")
@@ -30,3 +30,13 @@ def test_days_are_derived_in_one_shuffle(silver):
     assert shuffles(days) == 1
     found = {(r.uf, r.data.day): (r.horas, r.temp_max, r.precipitacao_total) for r in days.collect()}
     assert found == {("SP", 1): (24, 20.0, 12.0), ("SP", 2): (24, 20.0, 12.0), (None, 1): (24, 30.0, 12.0), (None, 2): (24, 30.0, 12.0)}
+
+
+def test_latest_hours_are_sorted_once(silver):
+    latest = dedup.silver_hourly_latest(silver)
+    assert latest.columns == silver.columns
+    assert shuffles(latest) == 1
+    assert latest._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+    rows = latest.collect()
+    assert len(rows) == 96
+    assert {(r.uf, r.ingested_at.day) for r in rows} == {("SP", 2), (None, 1)}
