@@ -62,12 +62,15 @@ def daily_hourly_rain_check(silver_daily: DataFrame, hourly_days: DataFrame) ->
     """Daily precipitation against summed hourly precipitation, per location and day.
 
     Daily rows are taken once per distinct content (ingested_at aside); names
-    and states must match exactly and a null state matches nothing.
+    and states must match exactly and a null state matches nothing. They are dealt
+    by location and day, as the hourly days are, so the join needs no shuffle of its own.
     """
-    cols = [c for c in schemas.SILVER_DAILY_COLUMNS if c != "ingested_at"]
+    derived = ("ano", "mes", "dia", "ingested_at")  # the first three follow from data
+    cols = [c for c in schemas.SILVER_DAILY_COLUMNS if c not in derived]
     daily = (
         silver_daily.where(F.col("data").isNotNull())
         .select(*cols)
+        .repartition("municipio", "uf", "data")
         .distinct()
         .select("codigo_ibge", "municipio", "uf", "data", "precipitacao_total_mm")
     )

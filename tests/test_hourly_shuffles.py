@@ -40,3 +40,14 @@ def test_latest_hours_are_sorted_once(silver):
     rows = latest.collect()
     assert len(rows) == 96
     assert {(r.uf, r.ingested_at.day) for r in rows} == {("SP", 2), (None, 1)}
+
+
+def test_feeds_are_reconciled_in_one_shuffle_each(spark, silver):
+    """The daily rows are made up for the test."""
+    one = {c: 1.0 for c in schemas.DAILY_FILLED} | {"municipio": "A", "codigo_ibge": 7, "data": dt.date(2024, 3, 1)}
+    doubles = ", ".join(f"{c} double" for c in ["latitude", "longitude", *schemas.DAILY_FILLED])
+    kind = f"data date, codigo_ibge long, municipio string, uf string, {doubles}, codigo_tempo_wmo int, ano int, mes int, dia int"
+    daily = spark.createDataFrame([one | {"uf": "SP"}, one | {"uf": "SP"}, one | {"uf": None}], kind)
+    checked = hourly.daily_hourly_rain_check(daily.hint("merge"), hourly.daily_from_hourly(silver))
+    assert shuffles(checked) == 2
+    assert [(r.codigo_ibge, r.uf, r.precip_horaria, r.diferenca_mm) for r in checked.collect()] == [(7, "SP", 12.0, -11.0)]
