@@ -23,7 +23,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from garoa import schemas
 
 # Executors run this module's request code; shipping it by value means a worker
-# needs only pandas and xxhash, not this package on its path.
+# needs only pyarrow and xxhash, not this package on its path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _VARIABLES = {
@@ -44,6 +44,16 @@ Transport = Callable[[str, dict, float], tuple]
 
 TIMEZONE = "America/Sao_Paulo"
 
+#: Requests that a task holds with their answers at a time; bodies can be long.
+IN_HAND = 200
+
+_attempts = pa.schema(
+    [("resposta_id", pa.int64()), ("execucao_id", pa.int64()), ("modo", pa.string()), ("grao", pa.string())]
+    + [("endpoint", pa.string()), ("codigo_ibge", pa.int64()), ("latitude", pa.float64()), ("longitude", pa.float64())]
+    + [("data_pedida", pa.string()), ("tentativa", pa.int32()), ("status_http", pa.int32()), ("erro", pa.string())]
+    + [("corpo", pa.string()), ("recebido_em", pa.timestamp("us"))]
+)
+
 
 @dataclass(frozen=True)
 class Endpoints:
@@ -216,21 +226,26 @@ def fetch(
         reqs = reqs.join(_recorded_answers(recorded, grain), ["codigo_ibge", "data_pedida"], "left")
     reqs = reqs.repartition(partitions)
     live = transport or http_get
-    columns = schemas.RESPONSES.names
 
     def one(row: dict) -> list[dict]:
         t = _Recorded(row.get("archive"), row.get("forecast"), endpoints) if replay else live
         return list(_walk(row, grain, policy, t, sleep, run_id, mode, endpoints))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from concurrent.futures import ThreadPoolExecutor
 
         with ThreadPoolExecutor(max_workers=max(1, in_flight)) as pool:
-            for pdf in batches:
-                out = [a for attempts in pool.map(one, pdf.to_dict("records")) for a in attempts]
-                yield pd.DataFrame(out, columns=columns)
-
-    return reqs.mapInPandas(run, schema=schemas.RESPONSES)
+            for batch in batches:
+                for start in range(0, batch.num_rows, IN_HAND):
+                    rows = batch.slice(start, IN_HAND).to_pylist()
+                    out = [a for attempts in pool.map(one, rows) for a in attempts]
+                    yield pa.RecordBatch.from_pylist(out, schema=_attempts)
+
+    received = F.col("recebido_em").cast("timestamp")
+    kind = ", ".join(
+        f"{f.name} {'timestamp_ntz' if f.name == 'recebido_em' else f.dataType.simpleString()}" for f in schemas.RESPONSES
+    )
+    return reqs.mapInArrow(run, kind).withColumn("recebido_em", received)
 
 
 def _recorded_answers(log: DataFrame, grain: str) -> DataFrame:

@@ -289,3 +289,24 @@ def test_ledger_advances_only_after_landing(spark, scratch, monkeypatch):
     assert spark.read.parquet(path).count() == 1
     collection.land_runs(spark, answers, _places(spark), f"{scratch}/landed", path)
     assert sorted(r.last_date for r in spark.read.parquet(path).collect()) == ["2024-02-28", "2024-03-02"]
+
+
+def test_answers_are_handed_on_in_small_batches(spark, monkeypatch):
+    """A task never holds all its answers: it asks for the next few only when the last ones are taken."""
+    monkeypatch.setattr(fetching, "IN_HAND", 2)
+    sizes = []
+    frame = type(spark.range(0))
+    real = frame.mapInArrow
+
+    def counted(df, run, *args, **kwargs):
+        import pyarrow as pa
+
+        rows = [{"codigo_ibge": i, "latitude": -1.0, "longitude": -48.0, "data_pedida": "2024-03-01"} for i in range(5)]
+        sizes.extend(b.num_rows for b in run(iter([pa.RecordBatch.from_pylist(rows)])))
+        return real(df, run, *args, **kwargs)
+
+    monkeypatch.setattr(frame, "mapInArrow", counted)
+    answer = _transport({(-1.0, "archive"): [(200, _daily_body("2024-03-01"), None)]})
+    log = fetching.fetch(_requests(spark, [-1.0] * 5), "diario", fetching.DAILY, 1, transport=answer, sleep=lambda s: None)
+    assert sizes == [2, 2, 1]
+    assert log.count() == 5
