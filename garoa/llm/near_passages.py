@@ -1,27 +1,24 @@
 """Near-duplicate passages by compact windows.
 
-A text is a row of shingles, five words each. For a hash function, the smallest
-hash of any stretch of shingles is its signature. All stretches that share a
-signature at the same place make up one compact window: they lie between the next
-smaller hashes on either side. The windows are the nodes of the Cartesian tree
-over the hashes, and only few are as long as a passage, so a text has about two
-for each passage length.
-
-Windows of different documents meet where their signature is the same. Where
-windows of enough hash functions overlap in the same two documents, the shingles
-of both places are compared exactly.
-
-A window is tied to the first document with its signature and to the one before it.
-These need not be the ones it resembles, so every window also carries samples of the
-shingles around it. By these it is held against the earlier windows with its signature,
-one after the other, until one agrees over the length of a passage. A revised copy
-finds such a partner soon, so a passage that very many documents share costs each of
-them about the same. Windows that only share a common line mostly differ in the first
-samples beside it and never meet.
-
-Samples are taken at fixed distances, so they recognise changed words. Where words were
-added or left out close to a signature, only the ties to the first and the previous
-document count, and a copy that resembles neither of them can be missed.
+A text is a row of shingles, five words each. Two passages of 50 words or more that
+differ in at most a fifth of their shingles have a run of 25 words in common, whatever
+was changed, added or left out between such runs. So it is enough to let texts meet
+where they share such a run.
+
+Each run has a signature: the smallest hash among its strings of ten words. All runs that
+share a signature at the same place make up one compact window: they lie between the next
+smaller hashes on either side. The windows are the nodes of the Cartesian tree over the
+hashes, and only few are as long as a run, so a text has about one for every eight words.
+
+First the signatures alone are shuffled, to find those that several documents have. Then
+only windows with such a signature travel, each with a byte for every shingle around it,
+and are compared where they meet. Windows with the same surroundings form a class that is
+compared once. A window is held against every other one that no chain of near copies
+connects it to yet. So a passage that very many documents share costs each of them little,
+and still no two documents with a passage in common end up in different groups.
+
+Revisions that share a run of 25 words but no passage are compared pair by pair, so very
+large groups of much changed copies take time that grows with the square of their number.
 """
 
 from __future__ import annotations
@@ -29,63 +26,50 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from garoa.llm import corpus
+from garoa.llm.components import connected_components
 from garoa.llm.corpus import split_words
-from garoa.llm.repeated_text import dealt, sorted_texts
+from garoa.llm.repeated_text import ANCHORS, SHARED, dealt, find_shared, list_anchors, placed, sorted_texts
 
 SHINGLE = 5
 #: Shingles in a passage of 50 words, the shortest that counts.
 SHORTEST = 46
-FUNCTIONS = 4
-#: Hash functions that must agree before two places are compared.
-ENOUGH = 2
-SIMILARITY = 0.8
-#: Differing shingles in a row that end a passage.
-GAP = 12
+#: Words in the strings that give signatures, and strings in a run of 25 words.
+STRING = 10
+RUN = 16
+#: Shingles that a window takes along on either side.
+AROUND = 64
+#: The most words added or left out at one place that a passage of this size can bear.
+SHIFTS = 11
 PART_BYTES = 4 << 20
-#: Where shingles around a signature are sampled. One changed word spoils one sample.
-SAMPLES = np.arange(-45, 46, SHINGLE)
-#: Of nine samples in a row with the signature (at 9) among them, eight agree in a near
-#: copy. So all four of one of these sets do, however far the nine reach to either side.
-FOURS = [
-    (10, 11, 12, 13), (8, 7, 6, 5), (14, 15, 16, 17), (4, 3, 2, 1),
-    (14, 8, 7, 6), (14, 15, 8, 7), (14, 15, 16, 8), (4, 10, 11, 12), (4, 3, 10, 11), (4, 3, 2, 10),
-]
-
-
-#: Odd factors that turn samples into one number.
-_MIX = np.random.default_rng(1).integers(0, 1 << 63, len(SAMPLES), np.uint64) | np.uint64(1)
-_PLACE = [("doc", "i4"), ("left", "i4"), ("at", "i4"), ("right", "i4")]
-_WINDOW = np.dtype([("key", "u4"), ("function", "u1"), ("part", "i4"), ("id", "i8"), *_PLACE, ("after", "u1"), ("near", "u1", len(SAMPLES))])
-_LINK = np.dtype([("function", "u1"), ("part", "i4"), *_PLACE, ("to_part", "i4"), ("to_id", "i8"), ("shift", "i4"), ("to_doc", "i4")])
-_REGION = np.dtype(
-    [("part", "i4"), ("doc", "i4"), ("start", "i4"), ("end", "i4")]
-    + [("to_part", "i4"), ("to_doc", "i4"), ("to_start", "i4"), ("to_end", "i4"), ("to_id", "i8")]
+#: Windows compared at once.
+COMPARED = 4096
+LAST = (1 << 63) - 1
+
+_WINDOW = np.dtype(
+    [("block", "i4"), ("key", "u4"), ("part", "i4"), ("doc", "i4"), ("id", "i8"), ("tie", "i8")]
+    + [("none", "?"), ("at", "i4"), ("around", "u1", 2 * AROUND + 1)]
 )
-ROWS = "part int, first binary, second binary"
-_rows = pa.schema([("part", pa.int32()), ("first", pa.binary()), ("second", pa.binary())])
-FOUND = "doc_id bigint, start bigint, end bigint, other_id bigint, other_start bigint, similarity double"
-_found = pa.schema([(n, pa.int64()) for n in ("doc_id", "start", "end", "other_id", "other_start")] + [("similarity", pa.float64())])
+WINDOWS = "block int, windows binary"
+_windows_type = pa.schema([("block", pa.int32()), ("windows", pa.binary())])
+_PLACES = ["part", "doc", "id", "tie", "start", "other_part", "other_doc", "other_id", "other_tie", "other_start", "end"]
+MATCHES = "".join(f"{n} bigint, " for n in _PLACES) + "none boolean, similarity double"
+_matches_type = pa.schema([(n, pa.int64()) for n in _PLACES] + [("none", pa.bool_()), ("similarity", pa.float64())])
 
 
-def shingles(docs: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-    """A part's documents with the hashes of their shingles, 0 where none starts, and where each text's words start."""
-    docs, _, _ = sorted_texts(docs)
-    texts = docs["text"].combine_chunks()
-    words, counts = split_words(texts if isinstance(texts, pa.Array) else pa.array([], pa.string()), lower=True)
-    coded = words.dictionary_encode()
-    each = np.array([xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64)
-    each = each[coded.indices.to_numpy()]
-    value = np.zeros(len(each), np.uint64)
-    for i in range(SHINGLE):
+def _strings(words: np.ndarray, left: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the strings of `size` words, 0 where fewer are left in the text."""
+    value = np.zeros(len(words), np.uint64)
+    for i in range(size):
         value *= np.uint64(0x9E3779B97F4A7C15)
-        value[: max(0, len(each) - i)] += each[i:]
+        value[: max(0, len(words) - i)] += words[i:]
     value ^= value >> np.uint64(32)
-    ends = np.concatenate([[0], np.cumsum(counts)])
-    left = np.repeat(ends[1:], counts) - np.arange(len(each))
-    return docs, np.where(left >= SHINGLE, value | np.uint64(1), np.uint64(0)), ends
+    value *= np.uint64(0xE7037ED1A0B428DB)
+    value ^= value >> np.uint64(29)
+    return np.where(left >= size, value | np.uint64(1), np.uint64(0))
 
 
 def _spread(values: np.ndarray, pick: np.ufunc, width: int) -> np.ndarray:
@@ -98,7 +82,7 @@ def _spread(values: np.ndarray, pick: np.ufunc, width: int) -> np.ndarray:
     return values
 
 
-def compact_windows(hashes: np.ndarray, shortest: int = SHORTEST) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def compact_windows(hashes: np.ndarray, shortest: int = RUN) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Left end, place of the smallest hash and right end of the windows with at least `shortest` hashes; 0 parts texts."""
     if len(hashes) < shortest:
         return (np.zeros(0, int),) * 3
@@ -119,272 +103,252 @@ def compact_windows(hashes: np.ndarray, shortest: int = SHORTEST) -> tuple[np.nd
     return left[real], nodes[real], right[real]
 
 
-def _tied(windows: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Links from windows to others with the same signature, as far as both reach around it."""
-    out = np.zeros(len(windows), _LINK)
-    for name in ("function", "part", "doc", "at"):
-        out[name] = windows[name]
-    out["left"] = windows["at"] - np.minimum(windows["at"] - windows["left"], other["at"] - other["left"])
-    out["right"] = windows["at"] + np.minimum(windows["right"] - windows["at"], other["right"] - other["at"])
-    out["to_part"], out["to_doc"], out["to_id"] = other["part"], other["doc"], other["id"]
-    out["shift"] = other["at"] - windows["at"]
-    return out
-
-
-def _starts(windows: np.ndarray, *names: str) -> np.ndarray:
-    """Whether each of the sorted windows is the first with its values of `names`."""
-    new = np.ones(len(windows), bool)
-    if len(windows):
-        new[1:] = np.any([windows[name][1:] != windows[name][:-1] for name in names], axis=0)
-    return new
-
-
-def _in_order(windows: np.ndarray, *keys: np.ndarray) -> np.ndarray:
-    """The order by signature, then `keys`, then document and place."""
-    return np.lexsort(
-        (windows["at"], windows["doc"], windows["part"], windows["id"], *keys[::-1], windows["key"], windows["function"])
-    )
-
-
-def _ties(windows: np.ndarray) -> np.ndarray:
-    """Ties of sorted windows to the first and the previous document with their signature."""
-    new = _starts(windows, "key", "function")
-    first = np.flatnonzero(new)[np.cumsum(new) - 1] if len(windows) else np.zeros(0, int)
-    before = np.maximum(np.arange(len(windows)) - 1, first)
-    links = []
-    for other, wanted in ((first, ~new), (before, before != first)):
-        others = windows[other]
-        apart = wanted & ((others["part"] != windows["part"]) | (others["doc"] != windows["doc"]))
-        links.append(_tied(windows[apart], others[apart]))
-    return np.concatenate(links)
-
-
-def agreeing(near: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether samples may be those of near copies, and whether they surely are, for a whole passage around them."""
-    same = (near == other) & (near > 0)
-    total = np.zeros((len(same), same.shape[1] + 1), np.uint8)
-    np.cumsum(same, axis=1, out=total[:, 1:], dtype=np.uint8)
-    may = (total[:, 10:19] - total[:, 1:10] >= 8).any(axis=1)
-    sure = ((total[:, 10:] - total[:, :-10] >= 9) & same[:, :10] & same[:, 9:]).any(axis=1)
-    return may, sure
-
-
-def _revised(windows: np.ndarray, across: bool) -> np.ndarray:
-    """Ties of windows to earlier ones whose surroundings agree; `across` leaves out those inside one part.
-
-    Every earlier window is tried, nearest first, until one surely agrees.
-    """
-    pairs = [np.zeros((0, 2), np.int64)]
-    for four in FOURS:
-        known = np.flatnonzero(windows["near"][:, four].all(axis=1))
-        own = windows[known]
-        beside = np.ascontiguousarray(own["near"][:, four]).view(np.uint32).ravel()
-        by = _in_order(own, beside)
-        order, own, beside = known[by], own[by], beside[by]
-        new = _starts(own, "key", "function")
-        new[1:] |= beside[1:] != beside[:-1]
-        first = np.flatnonzero(new)[np.cumsum(new) - 1] if len(own) else np.zeros(0, int)
-        here = np.flatnonzero(new | _starts(own, "part", "doc"))
-        before = np.repeat(here, np.diff(here, append=len(own))) - 1  # the last window of an earlier document
-        near, part = own["near"], own["part"]
-        left, back = np.flatnonzero(before >= first), 0
-        while len(left):
-            other = before[left] - back
-            may, sure = agreeing(near[left], near[other])
-            tie = may & ~(across & (part[left] == part[other]))
-            pairs.append(np.stack([order[left[tie]], order[other[tie]]], axis=1))
-            left, back = left[~sure], back + 1
-            left = left[before[left] - back >= first[left]]
-    own, other = np.unique(np.concatenate(pairs), axis=0).T
-    own, other = windows[own], windows[other]
-    links = _tied(own, other)
-    links["function"] = FUNCTIONS
-    links["left"] = own["at"] - np.minimum(SHORTEST, np.minimum(own["at"], other["at"]))
-    links["right"] = own["at"] + np.minimum(SHORTEST, np.minimum(own["after"], other["after"]))
-    return links
-
-
-def _by(values: np.ndarray, keys: np.ndarray):
-    order = np.argsort(keys, kind="stable")
-    known, first = np.unique(keys[order], return_index=True)
-    return zip(known.tolist(), np.split(values[order], first[1:])) if len(known) else []
-
-
-def _read(table: pa.Table, name: str, kind: np.dtype) -> np.ndarray:
-    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(x, kind) for x in table[name].to_pylist())])
+def _signatures(docs: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A part's documents, the places, documents and hashes of their signatures, all shingles, and where texts start."""
+    docs, _, _ = sorted_texts(docs)
+    texts = docs["text"].combine_chunks()
+    words, counts = split_words(texts if isinstance(texts, pa.Array) else pa.array([], pa.string()), lower=True)
+    coded = words.dictionary_encode()
+    each = np.array([xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64)
+    each = each[coded.indices.to_numpy()]
+    ends = np.concatenate([[0], np.cumsum(counts)])
+    left = np.repeat(ends[1:], counts) - np.arange(len(each))
+    strings = _strings(each, left, STRING)
+    _, at, _ = compact_windows(strings)
+    doc = np.searchsorted(ends, at, "right") - 1
+    wanted = counts[doc] >= SHORTEST + SHINGLE - 1
+    # Where a text repeats one string over and over, its first and last place are enough.
+    same = (np.diff(strings[at]) == 0) & (np.diff(doc) == 0)
+    wanted[1:-1] &= ~(same[1:] & same[:-1])
+    at, doc = at[wanted], doc[wanted]
+    return docs, at, doc, strings[at], _strings(each, left, SHINGLE), ends
 
 
-def _find_windows(blocks: int):
-    """The windows of a part for the blocks where their signatures meet, and the ties inside the part."""
+def _list_signatures(blocks: int):
+    """The signatures of a part, and whether several of its documents have them."""
 
     def make(docs: pa.Table) -> pa.Table:
-        part = docs["part"][0].as_py()
-        docs, hashes, ends = shingles(docs)
-        ids, found = docs["id"].to_numpy(), []
-        for k in range(FUNCTIONS):
-            mixed = (hashes ^ np.uint64(0xA0761D6478BD642F * (k + 1) & 0xFFFFFFFFFFFFFFFF)) * np.uint64(0xE7037ED1A0B428DB)
-            mixed = np.where(hashes > 0, (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x8EBC6AF09C88C6E3) | np.uint64(1), np.uint64(0))
-            left, at, right = compact_windows(mixed)
-            own = np.zeros(len(at), _WINDOW)
-            doc = np.searchsorted(ends, at, "right") - 1
-            after = ends[doc + 1] - SHINGLE - at
-            there = at[:, None] + SAMPLES
-            inside = (there >= ends[doc][:, None]) & (SAMPLES <= after[:, None])
-            sampled = np.maximum(hashes[np.where(inside, there, 0)] >> np.uint64(56), np.uint64(1))
-            own["after"], own["near"] = np.minimum(after, 255), np.where(inside, sampled, 0)
-            own["key"], own["function"], own["part"] = (mixed[at] >> np.uint64(32)).astype(np.uint32), k, part
-            own["id"], own["doc"] = ids[doc], doc
-            own["left"], own["at"], own["right"] = left - ends[doc], at - ends[doc], right - ends[doc]
-            found.append(own)
-        windows = np.concatenate(found)
-        around = windows["near"].astype(np.uint64) @ _MIX
-        order = _in_order(windows, around)
-        one_each = order[_starts(windows[order], "key", "function") | np.diff(around[order], prepend=np.uint64(0)).astype(bool)]
-        links = np.concatenate([_ties(windows[_in_order(windows)]), _revised(windows, across=False)])
-        windows = windows[one_each]
-        rows = [{"part": b, "first": w.tobytes(), "second": b""} for b, w in _by(windows, windows["key"] % blocks)]
-        if len(links):
-            rows.append({"part": part, "first": b"", "second": links.tobytes()})
-        return pa.Table.from_pylist(rows, schema=_rows)
+        _, _, doc, signatures, _, _ = _signatures(docs)
+        return list_anchors(docs["part"][0].as_py(), signatures, doc, blocks)
 
     return make
 
 
-def _meet(table: pa.Table) -> pa.Table:
-    """Ties between the windows of one block, and those found before, by the part they start from."""
-    windows = _read(table, "first", _WINDOW)
-    leading = windows[np.lexsort((windows["at"], windows["doc"], windows["id"], windows["part"], windows["key"], windows["function"]))]
-    leading = leading[_starts(leading, "key", "function", "part")]
-    ties = _ties(leading[_in_order(leading)])
-    links = np.concatenate([ties, _revised(windows, across=True), _read(table, "second", _LINK)])
-    return pa.Table.from_pylist(
-        [{"part": p, "first": own.tobytes(), "second": b""} for p, own in _by(links, links["part"])], schema=_rows
-    )
-
-
-def _overlap(table: pa.Table) -> pa.Table:
-    """Places where windows of enough hash functions overlap in the same two documents."""
-    links = _read(table, "first", _LINK)
-    links = links[np.lexsort((links["left"], links["to_doc"], links["to_part"], links["doc"]))]
-    pair = np.ones(len(links), bool)
-    same = np.ones(max(0, len(links) - 1), bool)
-    for name in ("doc", "to_part", "to_doc"):
-        same &= links[name][1:] == links[name][:-1]
-    pair[1:] = ~same
-    number = np.cumsum(pair).astype(np.int64)
-    reach = np.maximum.accumulate(number << 32 | links["right"]) if len(links) else number
-    new = pair.copy()
-    new[1:] |= (number[1:] << 32 | links["left"][1:]) > reach[:-1]
-    first = np.flatnonzero(new)
-    if not len(first):
-        return _rows.empty_table()
-    agree = np.where(links["function"] == FUNCTIONS, (1 << FUNCTIONS) - 1, 1 << links["function"].astype(np.int64))
-    functions = np.bitwise_or.reduceat(agree, first)
-    regions = np.zeros(len(first), _REGION)
-    for name in ("part", "doc", "to_part", "to_doc", "to_id"):
-        regions[name] = links[name][first]
-    regions["start"], regions["end"] = links["left"][first], np.maximum.reduceat(links["right"], first) + 1
-    regions["to_start"] = np.minimum.reduceat(links["left"] + links["shift"], first)
-    regions["to_end"] = np.maximum.reduceat(links["right"] + links["shift"], first) + 1
-    regions = regions[np.bitwise_count(functions) >= ENOUGH]
-    return pa.Table.from_pylist(
-        [{"part": p, "first": own.tobytes(), "second": b""} for p, own in _by(regions, regions["to_part"])], schema=_rows
-    )
+def _cut(blocks: int):
+    """Windows of a part whose signature several documents have, with the shingles around it."""
 
+    def make(docs: pa.Table, shared: pa.Table) -> pa.Table:
+        if not docs.num_rows or not shared.num_rows:
+            return _windows_type.empty_table()
+        part = docs["part"][0].as_py()
+        docs, at, doc, signatures, shingles, ends = _signatures(docs)
+        block, key = placed(signatures, blocks)
+        wanted = [
+            np.frombuffer(k, np.uint32) | np.uint64(b) << np.uint64(32)
+            for b, k in zip(shared["block"].to_pylist(), shared["keys"].to_pylist())
+        ]
+        own = np.flatnonzero(np.isin(block.astype(np.uint64) << np.uint64(32) | key, np.concatenate(wanted)))
+        own = own[np.argsort(block[own], kind="stable")]
+        at, doc = at[own], doc[own]
+        out = np.zeros(len(own), _WINDOW)
+        out["block"], out["key"], out["part"], out["doc"], out["at"] = block[own], key[own], part, doc, at - ends[doc]
+        out["id"], out["tie"] = docs["id"].to_numpy()[doc], docs["tie"].to_numpy()[doc]
+        out["none"] = docs["doc_id"].is_null().to_numpy()[doc]
+        short = np.where(shingles > 0, np.maximum(shingles >> np.uint64(56), np.uint64(1)), 0).astype(np.uint8)
+        for i in range(2 * AROUND + 1):
+            there = at + (i - AROUND)
+            inside = (there >= ends[doc]) & (there < ends[doc + 1])
+            out["around"][:, i] = np.where(inside, short[np.where(inside, there, 0)], 0)
+        known, first = np.unique(out["block"], return_index=True)
+        rows = [x.tobytes() for x in np.split(out, first[1:])] if len(known) else []
+        return pa.table({"block": pa.array(known, pa.int32()), "windows": pa.array(rows, pa.binary())})
 
-def _answer(docs: pa.Table, asked: pa.Table) -> pa.Table:
-    """The shingles of the places that other parts ask for."""
-    if not asked.num_rows:
-        return _rows.empty_table()
-    _, hashes, ends = shingles(docs)
-    rows = []
-    for part, own in _by(regions := _read(asked, "first", _REGION), regions["part"]):
-        told = [hashes[ends[r["to_doc"]] + r["to_start"] : ends[r["to_doc"]] + r["to_end"]] for r in own]
-        rows.append({"part": part, "first": own.tobytes(), "second": np.concatenate(told).tobytes()})
-    return pa.Table.from_pylist(rows, schema=_rows)
+    return make
 
 
-def _alike(mine: np.ndarray, theirs: np.ndarray) -> float:
-    mine, theirs = np.unique(mine), np.unique(theirs)
-    common = len(np.intersect1d(mine, theirs, assume_unique=True))
-    return common / (len(mine) + len(theirs) - common)
+def common_passages(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The longest near copies around the middle of each pair of rows of shingles.
 
+    Returns the first and last shingle in `own`, the first in `other`, and the similarity:
+    the shared among all shingles of both places. It is 0 where no passage is similar enough.
+    """
+    n, width = own.shape
+    shift = np.zeros(own.shape, np.int16)
+    both = (own > 0) & (other > 0)
+    hit = both & (own == other)
+    row = np.arange(n)
+    # Where both ends of what is there agree, nothing was added or left out between them.
+    moved = np.flatnonzero(~(hit[row, np.argmax(both, axis=1)] & hit[row, width - 1 - np.argmax(both[:, ::-1], axis=1)]))
+    mine, theirs, found, by_place = own[moved], other[moved], hit[moved], shift[moved]
+    for by in (s for k in range(1, SHIFTS + 1) for s in (k, -k)):
+        here, there = slice(max(0, -by), width - max(0, by)), slice(max(0, by), width - max(0, -by))
+        same = (mine[:, here] == theirs[:, there]) & (mine[:, here] > 0)
+        # One byte can agree by chance, three in a row hardly ever do.
+        three = same[:, 2:] & same[:, 1:-1] & same[:, :-2]
+        rows = np.flatnonzero(three.any(axis=1))
+        same = np.zeros((len(rows), same.shape[1]), bool)
+        for i in range(3):
+            same[:, i : i + three.shape[1]] |= three[rows]
+        new, at = np.nonzero(same & ~found[rows][:, here])
+        by_place[rows[new], at + here.start] = by
+        found[rows[new], at + here.start] = True
+    hit[moved], shift[moved] = found, by_place
+    # Shared shingles must be 4/5 of all: 9 * shared >= 4 * (size here + size there).
+    total, place = np.cumsum(hit, axis=1, dtype=np.int16), np.arange(width, dtype=np.int16)
+    first = 9 * (total - hit) - 8 * place - 4 * shift
+    last = 9 * total - 8 * (place + 1) - 4 * shift
+    first, last = np.where(hit, first, 9999)[:, : AROUND + 1], np.where(hit, last, -9999)[:, AROUND:]
+    most = np.maximum.accumulate(last[:, ::-1], axis=1)[:, ::-1]
+    # Most pairs have no end far enough from any start, and are done here.
+    nearest = np.maximum(np.arange(AROUND + 1) + SHORTEST - 1 - SHIFTS - AROUND, 0)
+    able = np.flatnonzero((most[:, nearest] >= first).any(axis=1))
+    out = np.zeros(n, int), np.zeros(n, int), np.zeros(n, int), np.zeros(n)
+    first, most, total, shift, row = first[able], most[able], total[able], shift[able], np.arange(len(able))
+    reach = np.full(first.shape, -1)
+    for step in (64, 32, 16, 8, 4, 2, 1):  # the last place where `most` is no less than `first`
+        there = np.minimum(reach + step, AROUND)
+        reach = np.where(np.take_along_axis(most, there, axis=1) >= first, there, reach)
+    size = np.where(reach >= 0, reach + AROUND - place[: AROUND + 1] + 1, 0)
+    start = np.argmax(size, axis=1)
+    end = np.maximum(reach[row, start], 0) + AROUND
+    begin, stop = start + shift[row, start], end + shift[row, end]
+    shared = total[row, end] - total[row, start] + 1
+    similar = shared / np.maximum(1, end - start + stop - begin + 2 - shared)
+    enough = (size[row, start] >= SHORTEST) | ((size[row, start] > 0) & (stop - begin + 1 >= SHORTEST))
+    for values, own_values in zip(out, (start, end, begin, np.where(enough, similar, 0.0))):
+        values[able] = own_values
+    return out
 
-def longest_dense(hit: np.ndarray) -> slice:
-    """The longest stretch in which at least eight of nine shingles are shared: those of a similarity of 0.8."""
-    total = np.concatenate([[0], np.cumsum(np.where(hit, 1, -8))])
-    most_after = np.maximum.accumulate(total[::-1])[::-1]
-    last = np.searchsorted(-most_after, -total, "right") - 1
-    start = int(np.argmax(last - np.arange(len(total))))
-    return slice(start, int(last[start]))
 
+def _share_run(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether pairs of middles have a run in common that contains the string of their signature."""
+    same = (own == other) & (own > 0)
+    edge = np.zeros((len(own), 1), bool)
+    before = np.argmin(np.hstack([same[:, RUN - 2 :: -1], edge]), axis=1)
+    after = np.argmin(np.hstack([same[:, 1 - RUN :], edge]), axis=1)
+    return before + after >= RUN - 1
+
+
+def _roots(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """`parent`, where each place has the smallest of its group, after joining the groups of `a` and `b`."""
+    while len(a):
+        low, high = np.minimum(parent[a], parent[b]), np.maximum(parent[a], parent[b])
+        apart = low < high
+        a, b = a[apart], b[apart]
+        np.minimum.at(parent, high[apart], low[apart])
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+    return parent
+
+
+def _compare(table: pa.Table) -> pa.Table:
+    """Near copies among the windows of one block; enough of them to connect all that have any."""
+    windows = np.concatenate([np.frombuffer(x, _WINDOW) for x in table["windows"].to_pylist()])
+    windows = windows[np.lexsort([windows[n] for n in ("at", "doc", "part", "id", "key")])]
+    mix = np.random.default_rng(1).integers(0, 1 << 63, 2 * AROUND + 1, np.uint64) | np.uint64(1)
+    around = windows["key"].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for i, by in enumerate(mix):
+        around += windows["around"][:, i] * by
+    _, leads, member = np.unique(around, return_index=True, return_inverse=True)
+    copy = np.flatnonzero(leads[member] != np.arange(len(windows)))
+    leads_of = leads[member[copy]]
+    there = windows["around"][copy] > 0
+    full = np.argmax(there, axis=1), 2 * AROUND - np.argmax(there[:, ::-1], axis=1)
+    found = [(copy, leads_of, full[0], full[1], full[0], np.ones(len(copy)))]
+
+    leads = np.sort(leads)
+    key = windows["key"][leads]
+    starts = np.flatnonzero(np.diff(key, prepend=key[:1] ^ np.uint32(1)))
+    sizes = np.diff(starts, append=len(leads))
+    parent, turn = np.arange(len(leads)), 0
+    middle = np.ascontiguousarray(windows["around"][leads, AROUND - RUN + 1 : AROUND + STRING - SHINGLE + RUN])
+    while len(starts := starts[(open_ := sizes > turn + 1)]):
+        # Each group's next window is held against all that are not connected to it.
+        sizes = sizes[open_]
+        pivot = np.repeat(starts + turn, sizes)
+        each = np.arange(len(pivot)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(starts, sizes)
+        apart = parent[each] != parent[pivot]
+        some = np.logical_or.reduceat(parent[each] != np.repeat(parent[starts], sizes), np.cumsum(sizes) - sizes)
+        pivot, each = pivot[apart], each[apart]
+        run = _share_run(middle[pivot], middle[each])
+        pivot, each = pivot[run], each[run]
+        for i in range(0, len(each), COMPARED):
+            a, b = np.maximum(pivot[i : i + COMPARED], each[i : i + COMPARED]), np.minimum(pivot[i : i + COMPARED], each[i : i + COMPARED])
+            *places, similar = common_passages(windows["around"][leads[a]], windows["around"][leads[b]])
+            near = similar > 0
+            found.append((leads[a[near]], leads[b[near]], *(x[near] for x in places), similar[near]))
+            parent = _roots(parent, a[near], b[near])
+        starts, sizes, turn = starts[some], sizes[some], turn + 1
+
+    own, other, start, end, begin, similar = (np.concatenate(x) for x in zip(*found))
+    apart = (windows["part"][own] != windows["part"][other]) | (windows["doc"][own] != windows["doc"][other])
+    own, other, start, end, begin, similar = (x[apart] for x in (own, other, start, end, begin, similar))
+    own, other = windows[own], windows[other]
+    columns = {n: own[n] for n in ("part", "doc", "id", "tie", "none")} | {f"other_{n}": other[n] for n in ("part", "doc", "id", "tie")}
+    columns |= {"start": own["at"] + start - AROUND, "end": own["at"] + end - AROUND + SHINGLE}
+    columns |= {"other_start": other["at"] + begin - AROUND, "similarity": similar}
+    return pa.table([pa.array(columns[f.name]).cast(f.type) for f in _matches_type], schema=_matches_type)
+
+
+def _near_passages(docs: DataFrame) -> DataFrame:
+    rows, blocks = dealt(docs, PART_BYTES)
+    parts = rows.groupBy("part")
+    shared = parts.applyInArrow(_list_signatures(blocks), ANCHORS).groupBy("block").applyInArrow(find_shared, SHARED)
+    windows = parts.cogroup(shared.groupBy("part")).applyInArrow(_cut(blocks), WINDOWS)
+    matches = windows.groupBy("block").applyInArrow(_compare, MATCHES)
+    # Places found from several windows are one passage where they overlap.
+    pair = ["part", "doc", "id", "tie", "none", "other_part", "other_doc", "other_id", "other_tie"]
+    before = Window.partitionBy(*pair).orderBy("start", "end", "other_start")
+    reached = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        matches.withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+        .withColumn("passage", F.sum("new").over(before.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*pair, "passage")
+        .agg(
+            F.min("start").alias("start"), F.max("end").alias("end"),
+            F.min(F.struct("start", "other_start")).other_start.alias("other_start"), F.min("similarity").alias("similarity"),
+        )
+        .withColumn("doc_id", F.when(~F.col("none"), F.col("id")))
+    )
 
-def similar_passages(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int, int, float]]:
-    """Start, end, start in `other` and similarity of the passages of `own` that `other` has nearly alike.
 
-    Stretches of shared shingles are tried from the longest on. One that differs
-    too much is cut to its longest part with enough shared shingles, and what lies
-    beside that is tried too. If the part is no shorter, the stretch is split where most
-    shingles in a row differ, so what is left at last are unbroken copies.
+def find_near_passages(docs: DataFrame) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has nearly alike.
+
+    `start` and `end` count words of `doc_id`, `other_start` those of `other_id`, a
+    document with the same passage that comes earlier by id. `similarity` is the least
+    that was found along the passage, 0.8 or more. Of a passage that many documents share,
+    not all pairs are listed, but enough to connect all of them, and each document but
+    the first has one with an earlier one. Where a text repeats one string over and over,
+    only the ends of that stretch may be listed. Null and empty texts have no passages; rows
+    that share an id are documents of their own; rows without one come last, as
+    `other_id` with the largest long. Further columns are ignored.
     """
-    hits, found = np.flatnonzero(np.isin(own, other)), []
-    open_ = np.split(hits, np.flatnonzero(np.diff(hits) > GAP) + 1)
-    while open_:
-        run = open_.pop()
-        if not len(run) or (size := int(run[-1] - run[0]) + 1) < SHORTEST:
-            continue
-        mine = own[run[0] : run[-1] + 1]
-        starts = np.flatnonzero(other == mine[0])[0], max(0, np.flatnonzero(other == mine[-1])[-1] + 1 - size)
-        alike, start = max((_alike(mine, other[there : there + size]), -int(there)) for there in starts)
-        gaps = np.diff(run)
-        if alike >= SIMILARITY:
-            found.append((int(run[0]), int(run[-1]) + 1, -start, alike))
-        elif gaps.max() > 1:
-            hit = np.zeros(size, bool)
-            hit[run - run[0]] = True
-            dense = longest_dense(hit)
-            cuts = np.searchsorted(run - run[0], [dense.start, dense.stop])
-            if cuts[0] == 0 and cuts[1] == len(run):
-                cuts = np.flatnonzero(gaps == gaps.max()) + 1
-            open_ += np.split(run, cuts)
-    return sorted(found)
-
-
-def _verify(docs: pa.Table, answers: pa.Table) -> pa.Table:
-    """Passages of a part that are as similar to another document's as asked, by their shingles."""
-    if not answers.num_rows:
-        return _found.empty_table()
-    docs, hashes, ends = shingles(docs)
-    ids, out = docs["doc_id"].to_pylist(), set()
-    for row in answers.to_pylist():
-        regions, told = np.frombuffer(row["first"], _REGION), np.frombuffer(row["second"], np.uint64)
-        stops = np.cumsum(regions["to_end"] - regions["to_start"])
-        for r, other in zip(regions, np.split(told, stops[:-1])):
-            base = int(ends[r["doc"]] + r["start"])
-            for a, b, there, alike in similar_passages(hashes[base : int(ends[r["doc"]] + r["end"])], other):
-                start = int(r["start"])
-                out.add((ids[r["doc"]], start + a, start + b + SHINGLE - 1, int(r["to_id"]), int(r["to_start"]) + there, alike))
-    return pa.Table.from_pylist([dict(zip(_found.names, row)) for row in sorted(out, key=repr)], schema=_found)
+    return _near_passages(docs).select("doc_id", "start", "end", "other_id", "other_start", "similarity")
 
 
-def find_near_passages(docs: DataFrame) -> DataFrame:
-    """Passages of 50 words or more that another document has nearly alike.
+def group_by_passages(docs: DataFrame) -> DataFrame:
+    """Each document with its `passages` that an earlier one has nearly alike, and its `class_id`.
 
-    `start` and `end` count words of `doc_id`, `other_start` those of `other_id`,
-    a document with the same passage that comes earlier by id. Null and empty
-    texts have no passages; rows that share an id are documents of their own; rows
-    without one come last, as `other_id` with the largest long. Further columns
-    are ignored.
+    Documents that share a passage, directly or through others, are one class, named by
+    its smallest `doc_id`. A document without such a passage is a class of its own.
     """
-    rows, parts = dealt(docs, PART_BYTES)
-    texts = rows.groupBy("part")
-    windows = texts.applyInArrow(_find_windows(parts), ROWS)
-    links = windows.groupBy("part").applyInArrow(_meet, ROWS)
-    regions = links.groupBy("part").applyInArrow(_overlap, ROWS)
-    answers = texts.cogroup(regions.groupBy("part")).applyInArrow(_answer, ROWS)
-    return texts.cogroup(answers.groupBy("part")).applyInArrow(_verify, FOUND)
+    found = corpus.settle(_near_passages(docs), "near-passages")
+    node, other = F.xxhash64("id", "tie"), F.xxhash64("other_id", "other_tie")
+    classes = connected_components(found.select(node.alias("a"), other.alias("b")))
+    passages = found.groupBy(node.alias("node")).agg(
+        F.array_sort(F.collect_set(F.struct("start", "end", "other_id", "other_start", "similarity"))).alias("passages")
+    )
+    rows = docs.select("doc_id", F.xxhash64(F.coalesce("doc_id", F.lit(LAST)), F.xxhash64(F.coalesce("text", F.lit("")))).alias("node"))
+    members = rows.join(classes, "node")
+    names = members.groupBy("component").agg(F.min("doc_id").alias("class_id"))
+    classes = classes.join(names, "component").select("node", "class_id")
+    none = F.array().cast(passages.schema["passages"].dataType)
+    return rows.join(classes, "node", "left").join(passages, "node", "left").select(
+        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("passages", none).alias("passages")
+    )
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every passage that a document shares, nearly alike, with an earlier one."""
-    return find_near_passages(corpus.documents(spark, folder))
+    """Every document with the passages it shares, nearly alike, with earlier ones, and the class that these make."""
+    return group_by_passages(corpus.documents(spark, folder))

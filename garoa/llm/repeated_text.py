@@ -104,11 +104,27 @@ def _runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return starts, counts, doc[starts], low[starts]
 
 
-def _placed(anchors: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+def placed(anchors: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
     """The block of each anchor, and what tells it apart there."""
     return (anchors % np.uint64(blocks)).astype(np.int32), (anchors >> np.uint64(32)).astype(np.uint32)
 
 
+def list_anchors(part: int, anchors: np.ndarray, ids: np.ndarray, blocks: int) -> pa.Table:
+    """The distinct anchors of a part by block, and whether several of its documents, `ids`, have them."""
+    order = np.argsort(anchors, kind="stable")
+    known, first = np.unique(anchors[order], return_index=True)
+    several = np.minimum.reduceat(ids[order], first) < np.maximum.reduceat(ids[order], first) if len(known) else known
+    block, key = placed(known, blocks)
+    order = np.argsort(block, kind="stable")
+    edges = np.searchsorted(block[order], np.arange(blocks + 1))
+    rows = [
+        {"part": part, "block": b, "keys": key[own].tobytes(), "several": several[own].astype(bool).tobytes()}
+        for b in np.flatnonzero(np.diff(edges)).tolist()
+        for own in [order[edges[b] : edges[b + 1]]]
+    ]
+    return pa.Table.from_pylist(rows, schema=_anchor_type)
+
+
 def _list_anchors(blocks: int):
     """The anchors of a part, and whether several of its documents have them."""
 
@@ -116,24 +132,12 @@ def _list_anchors(blocks: int):
         part = docs["part"][0].as_py()
         docs, data, ends = sorted_texts(docs)
         _, _, doc, anchors = _runs(data, ends)
-        ids = docs["id"].to_numpy()[doc]
-        order = np.argsort(anchors, kind="stable")
-        known, first = np.unique(anchors[order], return_index=True)
-        several = np.minimum.reduceat(ids[order], first) < np.maximum.reduceat(ids[order], first) if len(known) else known
-        block, key = _placed(known, blocks)
-        order = np.argsort(block, kind="stable")
-        edges = np.searchsorted(block[order], np.arange(blocks + 1))
-        rows = [
-            {"part": part, "block": b, "keys": key[own].tobytes(), "several": several[own].astype(bool).tobytes()}
-            for b in np.flatnonzero(np.diff(edges)).tolist()
-            for own in [order[edges[b] : edges[b + 1]]]
-        ]
-        return pa.Table.from_pylist(rows, schema=_anchor_type)
+        return list_anchors(part, anchors, docs["id"].to_numpy()[doc], blocks)
 
     return make
 
 
-def _find_shared(table: pa.Table) -> pa.Table:
+def find_shared(table: pa.Table) -> pa.Table:
     """Of the anchors of one block, those that more than one document has, for each part."""
     parts = [np.frombuffer(x, np.uint32) for x in table["keys"].to_pylist()]
     several = np.concatenate([np.frombuffer(x, bool) for x in table["several"].to_pylist()])
@@ -153,7 +157,7 @@ def _cut(blocks: int):
         part = docs["part"][0].as_py()
         docs, data, ends = sorted_texts(docs)
         starts, counts, doc, anchors = _runs(data, ends)
-        block, key = _placed(anchors, blocks)
+        block, key = placed(anchors, blocks)
         full = block.astype(np.uint64) << np.uint64(32) | key
         wanted = [
             np.frombuffer(k, np.uint32) | np.uint64(b) << np.uint64(32)
@@ -325,7 +329,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     rows, blocks = dealt(docs, BLOCK_BYTES)
     # Each step below groups these rows in the same way, so Spark shuffles the texts once.
     parts = rows.groupBy("part")
-    anchors = parts.applyInArrow(_list_anchors(blocks), ANCHORS).groupBy("block").applyInArrow(_find_shared, SHARED)
+    anchors = parts.applyInArrow(_list_anchors(blocks), ANCHORS).groupBy("block").applyInArrow(find_shared, SHARED)
     passages = parts.cogroup(anchors.groupBy("part")).applyInArrow(_cut(blocks), PASSAGES)
     spans = passages.groupBy("block").applyInArrow(_compare, SPANS)
     return parts.cogroup(spans.groupBy("part")).applyInArrow(_remove, KEPT)

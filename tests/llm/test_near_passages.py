@@ -54,3 +54,26 @@ def test_every_revision_finds_an_earlier_copy(spark, families, monkeypatch, part
 
 def test_no_rows_have_no_passages(spark):
     assert near_passages.find_near_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_copies_with_added_or_missing_words_share_a_class(spark):
+    """Made up for the test: revisions with a word or two added, left out or changed, each in text of its own."""
+    rng = random.Random(3)
+    texts, rows = {}, []
+    for n in range(200):
+        words = [f"f{n % 10}w{i}" for i in range(100)]
+        for _ in range(rng.choice([1, 1, 2])):
+            at, new = rng.randrange(len(words)), [f"new{rng.randrange(10**6)}"]
+            words[at : at + rng.choice([0, 1])] = rng.choice([new, []])
+        texts[n] = shingles(" ".join(words))
+        own = [f"own{rng.randrange(10**6)}" for _ in range(60)]
+        rows.append((n, " ".join(own[:30] + words + own[30:])))
+    rows += [(200, None), (None, rows[0][1]), (None, "short")]
+    found = near_passages.group_by_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    classes = {r.doc_id: r.class_id for r in found if r.doc_id is not None}
+    assert len(found) == 203 and classes[200] == 200
+    assert {r.class_id for r in found if r.doc_id is None} == {classes[0], None}
+    alike = [(a, b) for a in texts for b in range(a) if len(texts[a] & texts[b]) >= 0.8 * len(texts[a] | texts[b])]
+    assert len(alike) > 1000 and all(classes[a] == classes[b] for a, b in alike)
+    assert {a for a, _ in alike} <= {r.doc_id for r in found if r.passages}
+    assert all(classes[a] % 10 == a % 10 for a in texts)
