@@ -15,7 +15,8 @@ only windows with such a signature travel, each with a byte for every shingle ar
 and are compared where they meet. Windows with the same surroundings form a class that is
 compared once. A window is held against every other one that no chain of near copies
 connects it to yet. So a passage that very many documents share costs each of them little,
-and still no two documents with a passage in common end up in different groups.
+and still no two documents with a passage in common end up in different groups. Where it
+has more windows than one task can hold, they are dealt into slices that meet two by two.
 
 Revisions that share a run of 25 words but no passage are compared pair by pair, so very
 large groups of much changed copies take time that grows with the square of their number.
@@ -47,6 +48,8 @@ SHIFTS = 11
 PART_BYTES = 4 << 20
 #: Windows compared at once.
 COMPARED = 4096
+#: Windows of a block that one task takes; those of larger blocks are dealt into slices.
+SLICE_BYTES = 16 << 20
 LAST = (1 << 63) - 1
 
 _WINDOW = np.dtype(
@@ -242,9 +245,11 @@ def _roots(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _compare(table: pa.Table) -> pa.Table:
-    """Near copies among the windows of one block; enough of them to connect all that have any."""
-    windows = np.concatenate([np.frombuffer(x, _WINDOW) for x in table["windows"].to_pylist()])
-    windows = windows[np.lexsort([windows[n] for n in ("at", "doc", "part", "id", "key")])]
+    """Near copies among the windows of one or two slices of a block; enough of them to connect all that have any."""
+    rows = [np.frombuffer(x, _WINDOW) for x in table["windows"].to_pylist()]
+    windows, piece = np.concatenate(rows), np.repeat(table["slice"].to_numpy(), [len(x) for x in rows])
+    order = np.lexsort([windows[n] for n in ("at", "doc", "part", "id", "key")])
+    windows, piece = windows[order], piece[order]
     mix = np.random.default_rng(1).integers(0, 1 << 63, 2 * AROUND + 1, np.uint64) | np.uint64(1)
     around = windows["key"].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     for i, by in enumerate(mix):
@@ -282,6 +287,8 @@ def _compare(table: pa.Table) -> pa.Table:
 
     own, other, start, end, begin, similar = (np.concatenate(x) for x in zip(*found))
     apart = (windows["part"][own] != windows["part"][other]) | (windows["doc"][own] != windows["doc"][other])
+    if table["low"][0].as_py() != table["high"][0].as_py():  # what a slice has in itself is found where it is alone
+        apart &= piece[own] != piece[other]
     own, other, start, end, begin, similar = (x[apart] for x in (own, other, start, end, begin, similar))
     own, other = windows[own], windows[other]
     columns = {n: own[n] for n in ("part", "doc", "id", "tie", "none")} | {f"other_{n}": other[n] for n in ("part", "doc", "id", "tie")}
@@ -290,12 +297,28 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.table([pa.array(columns[f.name]).cast(f.type) for f in _matches_type], schema=_matches_type)
 
 
+def _meetings(windows: DataFrame) -> DataFrame:
+    """Rows of windows with the slices, `low` and `high`, that meet in a task: each one alone, and every two of a block.
+
+    A passage that very many documents share fills its block, so only this bounds what a task holds.
+    """
+    sizes = windows.groupBy("block").agg(F.sum(F.octet_length("windows")).alias("size"))
+    large = sizes.select("block", F.ceil(F.col("size") / SLICE_BYTES).cast("int").alias("slices")).where("slices > 1")
+    slices = F.coalesce("slices", F.lit(1))
+    return (
+        windows.join(F.broadcast(large), "block", "left")
+        .select("block", "windows", slices.alias("slices"), F.pmod(F.xxhash64("windows"), slices).cast("int").alias("slice"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .select("block", "windows", "slice", F.least("slice", "other").alias("low"), F.greatest("slice", "other").alias("high"))
+    )
+
+
 def _near_passages(docs: DataFrame) -> DataFrame:
     rows, blocks = dealt(docs, PART_BYTES)
     parts = rows.groupBy("part")
     shared = parts.applyInArrow(_list_signatures(blocks), ANCHORS).groupBy("block").applyInArrow(find_shared, SHARED)
-    windows = parts.cogroup(shared.groupBy("part")).applyInArrow(_cut(blocks), WINDOWS)
-    matches = windows.groupBy("block").applyInArrow(_compare, MATCHES)
+    windows = corpus.settle(parts.cogroup(shared.groupBy("part")).applyInArrow(_cut(blocks), WINDOWS), "windows")
+    matches = _meetings(windows).groupBy("block", "low", "high").applyInArrow(_compare, MATCHES)
     # Places found from several windows are one passage where they overlap.
     pair = ["part", "doc", "id", "tie", "none", "other_part", "other_doc", "other_id", "other_tie"]
     before = Window.partitionBy(*pair).orderBy("start", "end", "other_start")

@@ -77,3 +77,21 @@ def test_copies_with_added_or_missing_words_share_a_class(spark):
     assert len(alike) > 1000 and all(classes[a] == classes[b] for a, b in alike)
     assert {a for a, _ in alike} <= {r.doc_id for r in found if r.passages}
     assert all(classes[a] % 10 == a % 10 for a in texts)
+
+
+def test_a_passage_of_very_many_documents_is_shared_out_among_tasks(spark, families, monkeypatch):
+    """No task holds more than two slices of a block, all rows of a block meet, and no revision loses its class."""
+    monkeypatch.setattr(near_passages, "SLICE_BYTES", 20_000)
+    windows = spark.createDataFrame([(n % 2, bytes([n]) * (1000 if n % 2 else 10)) for n in range(200)], "block int, windows binary")
+    tasks = {}
+    for row in near_passages._meetings(windows).collect():
+        tasks.setdefault((row.block, row.low, row.high), []).append(bytes(row.windows))
+    assert len(tasks) > 10 and max(sum(map(len, rows)) for rows in tasks.values()) < 70_000
+    assert len({(a, b) for rows in tasks.values() for a in rows for b in rows}) == 2 * 100 * 100
+
+    docs = spark.createDataFrame([(n, f"{own} {text}") for n, _, text, own in families], "doc_id long, text string")
+    sliced = near_passages.group_by_passages(docs).select("doc_id", "class_id", "passages.other_id").collect()
+    monkeypatch.setattr(near_passages, "SLICE_BYTES", 1 << 30)
+    whole = near_passages.group_by_passages(docs).select("doc_id", "class_id", "passages.other_id").collect()
+    assert {(r.doc_id, r.class_id, bool(r.other_id)) for r in sliced} == {(r.doc_id, r.class_id, bool(r.other_id)) for r in whole}
+    assert len({r.class_id for r in sliced}) < 100
