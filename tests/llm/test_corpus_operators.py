@@ -225,3 +225,14 @@ def test_workspace_deletes_only_what_was_written_inside(spark):
     folder = spark._jvm.org.apache.hadoop.fs.Path(file)
     assert not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
     assert (kept.count(), after.count()) == (3, 7)
+
+
+def test_the_language_model_tells_words_of_similar_count_apart(spark):
+    """Made up for the test: 1,200 words seen alike, far more than a small model has symbols for."""
+    rng = random.Random(4)
+    texts = [" ".join(f"a{n} b{n}" for n in rng.choices(range(600), k=40)) for _ in range(700)]
+    pairs = [rng.sample(range(600), 2) for _ in range(100)]
+    texts += [f"a{m} b{m} a{n} b{n}" for m, n in pairs] + [f"a{m} b{n} a{n} b{m}" for m, n in pairs]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    score = {r.doc_id: r.score for r in language_model.score_documents(docs, F.col("doc_id") >= 700).collect()}
+    assert all(abs(score[700 + i] - score[800 + i]) > 1e-6 for i in range(100))
