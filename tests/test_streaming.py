@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from garoa.jobs import streams
@@ -97,3 +98,32 @@ def test_tables_landed_as_folders_of_files_are_streamed_whole(spark, sf001, tmp_
     counts = {(r.camada, r.tabela): r.linhas for r in streams.refresh_batch_tables(spark, str(tmp_path)).collect()}
     assert counts["bronze", "clima_diario"] == counts["gold", "clima_tendencias"] == 300
     assert counts["bronze", "clima_horario"] == counts["gold", "clima_horario_analitico"] == 500
+
+
+def test_a_full_rebuild_writes_hourly_analytics_in_one_pass(spark, sf001, tmp_path):
+    """Silver already holds its rows by month, so they are neither moved nor sorted again."""
+    layout = medallion.Layout(str(tmp_path))
+    own = {name: spark.conf.get(name) for name in medallion.REBUILD_SETTINGS}
+    raw = raw_hourly(spark, sf001)
+    medallion.rebuild_everything(spark, raw_daily(spark, sf001), raw, layout, "garoa_rebuilt")
+    assert own == {name: spark.conf.get(name) for name in own}
+
+    shapes = medallion.table_schemas(spark)
+    spark.sparkContext.setJobGroup("one-pass", "hourly analytics from gathered rows")
+    medallion.rebuild_gold_hourly(spark, layout, shapes, gathered=True)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("one-pass")] == [1]
+    got = medallion.read_table(spark, layout, "gold", "clima_horario_analitico", shapes["gold_hourly"])
+    assert _as_rows(got) == _as_rows(layers.gold_hourly(raw).select(*got.columns))
+
+
+def test_a_failed_rebuild_raises_and_leaves_the_session_as_it_was(spark, sf001, tmp_path):
+    own = {name: spark.conf.get(name) for name in medallion.REBUILD_SETTINGS}
+    broken = raw_hourly(spark, sf001).withColumn("municipio", F.raise_error(F.lit("made up for the test")).cast("string"))
+    with pytest.raises(Exception, match="made up for the test"):
+        medallion.rebuild_everything(
+            spark, raw_daily(spark, sf001), broken, medallion.Layout(str(tmp_path)), "garoa_never_registered"
+        )
+    assert own == {name: spark.conf.get(name) for name in own}
+    assert not spark.catalog.databaseExists("garoa_never_registered")
